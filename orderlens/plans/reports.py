@@ -93,9 +93,10 @@ def product_order_report(tables: ShopTables, start, end, products: Sequence[str]
     return format_product_report(product_report_rows(tables, start, end, products, platforms))
 
 
-def channel_report_rows(tables: ShopTables, start, end) -> DataFrame:
+def channel_report_rows(tables: ShopTables, start, end,
+                        extra_keys: Sequence[tuple[str, str]] = ()) -> DataFrame:
     """Channel report rows before numbering: id, date_time, ord_category,
-    phone_number, name, total_order.
+    phone_number, name, total_order (and one column per ``extra_keys`` pair).
 
     Posts of any type qualify; a note in the period is required, an
     attribute row is not.
@@ -107,10 +108,11 @@ def channel_report_rows(tables: ShopTables, start, end) -> DataFrame:
     notes = one_row_per_order(keep_ids(notes, posts, "order_id", "id"))
     # Only the three pivoted keys matter here; the key filter reaches the scan.
     attributes = pivot_attributes(keep_ids(tables.postmeta.select("post_id", "meta_key", "meta_value"),
-                                           notes, "post_id", "order_id"), "post_id", only_keys=True)
+                                           notes, "post_id", "order_id"), "post_id",
+                                  keys=tuple(_KEYS) + tuple(extra_keys), only_keys=True)
     return (notes.join(attributes, notes["order_id"] == attributes["post_id"], "left")
             .select(F.col("order_id").alias("id"), "date_time", "ord_category",
-                    "phone_number", "name", "total_order"))
+                    "phone_number", "name", "total_order", *[alias for _, alias in extra_keys]))
 
 
 def format_channel_report(rows: DataFrame) -> DataFrame:
