@@ -57,9 +57,19 @@ def format_sheet_time(ts: Column | str) -> Column:
                     two(F.hour(ts)), F.lit(":"), two(F.minute(ts)), F.lit(":"), two(F.second(ts)))
 
 
+SHEET_TIME_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
+
+
 def parse_sheet_time(text: Column | str) -> Column:
-    """'MM/dd/yyyy HH:mm:ss' text as TIMESTAMP_NTZ; NULL when it does not parse."""
-    return F.try_to_timestamp(_col(text), F.lit(SHEET_TIME_FORMAT)).cast("timestamp_ntz")
+    """'MM/dd/yyyy HH:mm:ss' text as TIMESTAMP_NTZ; NULL when it does not parse
+    or names no real time.  Independent of the session time zone."""
+    text = _col(text)
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, SHEET_TIME_PATTERN, i).try_cast("int")
+
+    return F.when(text.rlike(SHEET_TIME_PATTERN),
+                  F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), part(6)))
 
 
 def month_start(ts: Column | str) -> Column:
