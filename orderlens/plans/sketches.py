@@ -1,6 +1,6 @@
 """Approximate answers with stated error bounds.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``) and quantiles
 the Greenwald-Khanna summary (``percentile_approx``); both merge partial
 sketches across tasks, so memory per task stays fixed however large a
 group gets.  Heavy hitters are counted exactly, which meets any error bound
@@ -26,14 +26,25 @@ from orderlens.sources.tables import ShopTables
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_phones_by_channel(tables: ShopTables, start, end, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_phones_by_channel(tables: ShopTables, start, end, lg_config_k: int = 14) -> DataFrame:
     """Channel report rows per note month and channel, with an estimate of
-    their distinct phone texts (relative standard error ``rsd``)."""
+    their distinct phone texts.
+
+    The HyperLogLog sketch with ``2**lg_config_k`` buckets has a relative
+    standard error of about 1.04 / sqrt(2**lg_config_k) (0.8% for 14); small
+    groups are held as exact coupon lists, so their counts are exact but for
+    rare hash collisions.  The sketch skips empty text, so an empty phone is
+    counted beside it.
+    """
     rows = channel_report_rows(tables, start, end)
     return (rows.groupBy(month_start("date_time").alias("note_month"),
                          channel_label("ord_category").alias("shop_sale"))
             .agg(F.count(F.lit(1)).alias("orders"),
-                 F.approx_count_distinct("phone_number", rsd).cast("double").alias("phones_estimate")))
+                 F.hll_sketch_agg("phone_number", lg_config_k).alias("_sketch"),
+                 F.max((F.col("phone_number") == "").cast("int")).alias("_empty"))
+            .select("note_month", "shop_sale", "orders",
+                    (F.hll_sketch_estimate("_sketch") + F.coalesce("_empty", F.lit(0)))
+                    .cast("double").alias("phones_estimate")))
 
 
 def approx_order_total_quantiles(tables: ShopTables, start, end, currency: str = "VND") -> DataFrame:
