@@ -26,7 +26,15 @@ from orderlens.sources.tables import ShopTables
 
 def duplicate_meta_keys(postmeta: DataFrame) -> DataFrame:
     """(post, key) pairs stored under two or more meta ids, with the value the
-    reports pick (text maximum) against the latest edit (greatest meta id)."""
+    reports pick (text maximum) against the latest edit (greatest meta id).
+
+    A cheap first pass (smallest and largest meta id per pair, a hash
+    aggregation on numbers) finds the repeated pairs; only their rows go
+    through the distinct counts.
+    """
+    ids = postmeta.groupBy("post_id", "meta_key").agg(F.min("meta_id").alias("_lo"), F.max("meta_id").alias("_hi"))
+    repeated = ids.where(F.col("_lo") != F.col("_hi")).select("post_id", "meta_key")
+    postmeta = postmeta.join(repeated, ["post_id", "meta_key"], "left_semi")
     grouped = postmeta.groupBy("post_id", "meta_key").agg(
         F.count_distinct("meta_id").alias("entries"),
         F.count_distinct("meta_value").alias("distinct_values"),
@@ -47,14 +55,15 @@ def attribute_key_profile(postmeta: DataFrame) -> DataFrame:
         F.count_if(F.col("meta_value").isNull()).alias("nulls"),
         F.count_if(F.col("meta_value") == "").alias("empties"),
         F.max(F.char_length("meta_value")).alias("longest"),
-        F.count_distinct("meta_id").alias("ids"))
+        # Two or more distinct meta ids exactly when the smallest and largest differ.
+        (F.min("meta_id") != F.max("meta_id")).alias("repeated"))
     return per_post.groupBy("meta_key").agg(
         F.sum("rows").cast("bigint").alias("attr_rows"),
         F.count(F.lit(1)).alias("posts"),
         F.sum("nulls").cast("bigint").alias("null_values"),
         F.sum("empties").cast("bigint").alias("empty_values"),
         F.max("longest").cast("int").alias("max_length"),
-        F.count_if(F.col("ids") >= 2).alias("repeated_posts"))
+        F.count_if("repeated").alias("repeated_posts"))
 
 
 def order_total_quarantine(postmeta: DataFrame) -> DataFrame:
