@@ -52,3 +52,58 @@ def left_join_order_details(posts: DataFrame, attributes: DataFrame, notes: Data
     attributes or notes, with NULL columns."""
     return (posts.join(attributes, posts["id"] == attributes["post_id"], "left").drop("post_id")
             .join(notes, F.col("id") == notes["order_id"], "left").drop("order_id"))
+
+
+# Largest id set broadcast to every task as a pre-filter: 8-byte ids, about 80 MB in a hash set.
+MAX_BROADCAST_IDS = 10_000_000
+
+
+class IdSet:
+    """A materialized set of entity ids with its checked size.
+
+    Restricting a large table (attributes, notes) to candidate entities and
+    then aggregating by entity must never shuffle raw rows by entity: one
+    entity may hold a tenth of the table and would land in one task.  So:
+
+    * a set of at most ``max_broadcast`` ids is broadcast and filters rows
+      before the map-side partial aggregation (no raw-row shuffle at all);
+    * a larger set is joined after the aggregation, whose output holds one
+      row per entity, so the join keys are unique on both sides.
+
+    The ids are written to the shared checkpoint folder once, so the plans
+    that use them do not recompute them.
+    """
+
+    def __init__(self, frame: DataFrame, size: int, max_broadcast: int | None = None):
+        self.frame = frame
+        self.size = size
+        self.max_broadcast = MAX_BROADCAST_IDS if max_broadcast is None else max_broadcast
+
+    @classmethod
+    def of(cls, df: DataFrame, column: str, max_broadcast: int | None = None) -> "IdSet":
+        from orderlens.session import shared_dir
+
+        shared_dir(df.sparkSession)
+        frame = df.select(F.col(column).alias("_id")).where(F.col("_id").isNotNull()).distinct() \
+            .checkpoint(eager=True)
+        return cls(frame, frame.count(), max_broadcast)
+
+    @property
+    def small(self) -> bool:
+        return self.size <= self.max_broadcast
+
+    def ids(self, name: str) -> DataFrame:
+        return self.frame.withColumnRenamed("_id", name)
+
+    def filter(self, rows: DataFrame, key: str) -> DataFrame:
+        """Rows whose key is in the set; for rows not aggregated by that key afterwards."""
+        ids = F.broadcast(self.frame) if self.small else self.frame
+        return rows.join(ids, rows[key] == ids["_id"], "left_semi")
+
+    def aggregate(self, rows: DataFrame, key: str, aggregate) -> DataFrame:
+        """``aggregate(rows)`` (grouped by ``key``) for the entities in the set."""
+        if self.small:
+            return aggregate(rows.join(F.broadcast(self.frame), rows[key] == F.col("_id"), "left_semi"))
+        grouped = aggregate(rows)
+        # An inner join on unique keys: Catalyst keeps it above the aggregation.
+        return grouped.join(self.frame, grouped[key] == F.col("_id"), "inner").drop("_id")

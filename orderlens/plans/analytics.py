@@ -19,7 +19,7 @@ from orderlens.functions.text import digits_to_long, month_start, plain_decimal
 from orderlens.operators.attributes import attribute_max, pivot_attributes
 from orderlens.operators.filters import (brand_prefixes, filter_products, normalize_products,
                                          valid_orders)
-from orderlens.operators.joins import keep_ids, line_items
+from orderlens.operators.joins import IdSet, keep_ids, line_items
 from orderlens.plans import params
 from orderlens.plans import sqltext as _sql
 from orderlens.plans.catalog import product_catalog
@@ -62,8 +62,8 @@ def order_status_monthly(posts: DataFrame) -> DataFrame:
 def payment_method_mix(tables: ShopTables, start, end) -> DataFrame:
     """Valid orders per month and payment method (NULL when absent)."""
     orders = valid_orders(tables.posts, start, end).select("id", "post_date")
-    meta = keep_ids(tables.postmeta, orders, "post_id", "id")
-    method = _attribute(meta, "_payment_method", "payment_method")
+    method = IdSet.of(orders, "id").aggregate(tables.postmeta, "post_id",
+                                              lambda m: _attribute(m, "_payment_method", "payment_method"))
     return (orders.join(method, orders["id"] == method["post_id"], "left")
             .groupBy(month_start("post_date").alias("order_month"), "payment_method")
             .agg(F.count(F.lit(1)).alias("orders")))
@@ -73,7 +73,8 @@ def refunds_per_order(tables: ShopTables) -> DataFrame:
     """Orders with refund posts: how many, the refunded amount, and refunds
     whose amount is not a plain decimal."""
     refunds = tables.posts.where(F.col("post_type") == REFUND_POST_TYPE).select("id", "post_parent")
-    amount = _attribute(keep_ids(tables.postmeta, refunds, "post_id", "id"), "_refund_amount", "amount")
+    amount = IdSet.of(refunds, "id").aggregate(tables.postmeta, "post_id",
+                                               lambda m: _attribute(m, "_refund_amount", "amount"))
     refunds = refunds.join(amount, refunds["id"] == amount["post_id"], "left") \
         .select("post_parent", plain_decimal("amount").alias("amount"))
     per_order = refunds.groupBy("post_parent").agg(
@@ -81,7 +82,8 @@ def refunds_per_order(tables: ShopTables) -> DataFrame:
         F.count_if(F.col("amount").isNull()).alias("bad_amounts"))
     orders = tables.posts.where(F.col("post_type") == "shop_order").select("id", "post_status")
     orders = orders.join(per_order, orders["id"] == per_order["post_parent"], "inner")
-    total = _attribute(keep_ids(tables.postmeta, orders, "post_id", "id"), "_order_total", "total_order")
+    total = IdSet.of(orders, "id").aggregate(tables.postmeta, "post_id",
+                                             lambda m: _attribute(m, "_order_total", "total_order"))
     return (orders.join(total, orders["id"] == total["post_id"], "left")
             .select(F.col("id").alias("order_id"), "post_status", "total_order", "refunds", "refunded",
                     "bad_amounts"))
@@ -90,7 +92,8 @@ def refunds_per_order(tables: ShopTables) -> DataFrame:
 def orders_per_phone(tables: ShopTables, start, end) -> DataFrame:
     """Billing phones (exact text) used on two or more valid orders of the period."""
     orders = valid_orders(tables.posts, start, end).select("id", "post_date")
-    phone = _attribute(keep_ids(tables.postmeta, orders, "post_id", "id"), "_billing_phone", "phone")
+    phone = IdSet.of(orders, "id").aggregate(tables.postmeta, "post_id",
+                                             lambda m: _attribute(m, "_billing_phone", "phone"))
     return (orders.join(phone, orders["id"] == phone["post_id"], "inner")
             .where(F.col("phone").isNotNull())
             .groupBy("phone").agg(F.count(F.lit(1)).alias("orders"), F.min("post_date").alias("first_order"),

@@ -16,7 +16,7 @@ from orderlens.functions.dictionaries import CHANNEL_LABELS, REPORT_ATTRIBUTE_KE
 from orderlens.functions.labels import channel_label, platform_label
 from orderlens.functions.text import PLAIN_DECIMAL_PATTERN
 from orderlens.operators.filters import valid_orders
-from orderlens.operators.joins import keep_ids, line_items
+from orderlens.operators.joins import IdSet, keep_ids, line_items
 from orderlens.operators.notes import first_note_key
 from orderlens.plans import params
 from orderlens.plans import sqltext as _sql
@@ -146,10 +146,10 @@ def orders_missing_report_fields(tables: ShopTables, start, end) -> DataFrame:
     """Valid orders missing a phone, name or total (a value with a visible
     character), or without any attribute row."""
     orders = valid_orders(tables.posts, start, end).select("id")
-    meta = keep_ids(tables.postmeta, orders, "post_id", "id")
     present = [F.max(F.when((F.col("meta_key") == k) & F.col("meta_value").rlike(r"\S"), 1)).alias(alias)
                for k, alias in REPORT_ATTRIBUTE_KEYS]
-    found = meta.groupBy("post_id").agg(*present)
+    found = IdSet.of(orders, "id").aggregate(tables.postmeta, "post_id",
+                                             lambda m: m.groupBy("post_id").agg(*present))
     joined = orders.join(found, orders["id"] == found["post_id"], "left")
     missing = F.filter(F.array(*[F.when(F.col(alias).isNull(), F.lit(k)) for k, alias in REPORT_ATTRIBUTE_KEYS]),
                        lambda x: x.isNotNull())

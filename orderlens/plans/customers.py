@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from orderlens.functions.text import month_start
 from orderlens.operators.attributes import pivot_attributes
 from orderlens.operators.filters import valid_orders
-from orderlens.operators.joins import keep_ids
 from orderlens.session import shared_dir
 from orderlens.sources.tables import ShopTables
 
@@ -30,9 +29,10 @@ def order_contacts(tables: ShopTables) -> tuple[DataFrame, DataFrame]:
     e-mail is trimmed and lower-cased; empty values are no contact.
     """
     orders = valid_orders(tables.posts, with_period=False).select(F.col("id").alias("order_id"))
-    meta = keep_ids(tables.postmeta.where(F.col("meta_key").isin("_billing_phone", "_billing_email")),
-                    orders, "post_id", "order_id")
-    attrs = pivot_attributes(meta, "post_id", (("_billing_phone", "phone"), ("_billing_email", "email")))
+    # Folded per post first (partial aggregation), then joined on unique keys.
+    attrs = pivot_attributes(tables.postmeta, "post_id", (("_billing_phone", "phone"), ("_billing_email", "email")),
+                             only_keys=True)
+    attrs = attrs.join(orders, attrs["post_id"] == orders["order_id"], "inner").drop("order_id")
     def strip(c: str):
         return F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
 
@@ -78,8 +78,7 @@ def new_vs_returning_phones(tables: ShopTables) -> DataFrame:
     orders from phones seen before, and phones buying for the first time."""
     orders = tables.posts.where(F.col("post_date").isNotNull())
     orders = valid_orders(orders, with_period=False).select("id", "post_date")
-    phone = pivot_attributes(keep_ids(tables.postmeta, orders, "post_id", "id"), "post_id",
-                             (("_billing_phone", "phone"),), only_keys=True)
+    phone = pivot_attributes(tables.postmeta, "post_id", (("_billing_phone", "phone"),), only_keys=True)
     with_phone = orders.join(phone, orders["id"] == phone["post_id"]).where(F.col("phone").isNotNull()) \
         .select("id", "post_date", "phone")
     first = with_phone.groupBy("phone").agg(F.min(F.struct("post_date", "id")).alias("_first")) \

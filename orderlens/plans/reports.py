@@ -33,7 +33,7 @@ from orderlens.functions.text import format_sheet_time
 from orderlens.operators.attributes import pivot_attributes
 from orderlens.operators.filters import (filter_platforms, filter_time_range, normalize_products,
                                          period_bounds, valid_orders)
-from orderlens.operators.joins import keep_ids, orders_containing
+from orderlens.operators.joins import IdSet, keep_ids, orders_containing
 from orderlens.operators.notes import one_row_per_order
 from orderlens.operators.ordering import address_rows
 from orderlens.functions.dictionaries import REPORT_ATTRIBUTE_KEYS as _KEYS
@@ -61,13 +61,15 @@ def product_report_rows(tables: ShopTables, start, end, products: Sequence[str]
     orders = valid_orders(tables.posts, lo, hi).select("id")
     orders = keep_ids(orders, orders_containing(tables.order_items, tables.order_itemmeta, products),
                       "id", "order_id")
+    candidates = IdSet.of(orders, "id")
+    orders = candidates.ids("id")
 
     notes = filter_platforms(tables.order_notes.select("order_id", "date_time", "ord_category"), codes)
-    notes = one_row_per_order(keep_ids(notes, orders, "order_id", "id"))
+    notes = candidates.aggregate(notes, "order_id", one_row_per_order)
 
     # Any attribute row qualifies an order, so all keys are read for candidates.
-    meta = keep_ids(tables.postmeta.select("post_id", "meta_key", "meta_value"), orders, "post_id", "id")
-    attributes = pivot_attributes(meta, "post_id")
+    meta = tables.postmeta.select("post_id", "meta_key", "meta_value")
+    attributes = candidates.aggregate(meta, "post_id", lambda m: pivot_attributes(m, "post_id"))
 
     return (orders.join(notes, orders["id"] == notes["order_id"], "inner")
             .join(attributes, F.col("id") == attributes["post_id"], "inner")
@@ -105,11 +107,15 @@ def channel_report_rows(tables: ShopTables, start, end,
     posts = valid_orders(tables.posts, any_type=True, with_period=False).select("id")
     notes = filter_time_range(tables.order_notes.select("order_id", "date_time", "ord_category"),
                               "date_time", lo, hi)
-    notes = one_row_per_order(keep_ids(notes, posts, "order_id", "id"))
-    # Only the three pivoted keys matter here; the key filter reaches the scan.
-    attributes = pivot_attributes(keep_ids(tables.postmeta.select("post_id", "meta_key", "meta_value"),
-                                           notes, "post_id", "order_id"), "post_id",
-                                  keys=tuple(_KEYS) + tuple(extra_keys), only_keys=True)
+    # Notes are folded to one per order before meeting the posts, so the join keys are unique.
+    notes = one_row_per_order(notes)
+    notes = notes.join(posts, notes["order_id"] == posts["id"], "inner").drop("id")
+    noted = IdSet.of(notes, "order_id")
+    # Only the pivoted keys matter here; the key filter reaches the scan.
+    keys = tuple(_KEYS) + tuple(extra_keys)
+    meta = tables.postmeta.select("post_id", "meta_key", "meta_value")
+    attributes = noted.aggregate(meta, "post_id",
+                                 lambda m: pivot_attributes(m, "post_id", keys=keys, only_keys=True))
     return (notes.join(attributes, notes["order_id"] == attributes["post_id"], "left")
             .select(F.col("order_id").alias("id"), "date_time", "ord_category",
                     "phone_number", "name", "total_order", *[alias for _, alias in extra_keys]))

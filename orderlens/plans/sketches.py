@@ -16,7 +16,7 @@ from orderlens.functions.labels import channel_label, platform_label
 from orderlens.functions.text import month_start, plain_decimal
 from orderlens.operators.attributes import pivot_attributes
 from orderlens.operators.filters import valid_orders
-from orderlens.operators.joins import keep_ids, line_items
+from orderlens.operators.joins import IdSet, keep_ids, line_items
 from orderlens.operators.notes import one_row_per_order
 from orderlens.plans import params
 from orderlens.plans.reports import channel_report_rows
@@ -51,13 +51,13 @@ def approx_order_total_quantiles(tables: ShopTables, start, end, currency: str =
     """Median, 90th and 99th percentile of plain-decimal totals of valid orders
     in ``currency``, per platform of the first note (NULL without one)."""
     orders = valid_orders(tables.posts, start, end).select("id")
-    meta = keep_ids(tables.postmeta.where(F.col("meta_key").isin("_order_total", "_order_currency")),
-                    orders, "post_id", "id")
-    attrs = pivot_attributes(meta, "post_id", (("_order_total", "total_order"), ("_order_currency", "currency")))
+    keys = (("_order_total", "total_order"), ("_order_currency", "currency"))
+    attrs = IdSet.of(orders, "id").aggregate(tables.postmeta, "post_id",
+                                             lambda m: pivot_attributes(m, "post_id", keys, only_keys=True))
     typed = (attrs.where(F.col("currency") == currency)
              .select("post_id", plain_decimal("total_order").alias("total"))
              .where(F.col("total").isNotNull()))
-    notes = one_row_per_order(keep_ids(tables.order_notes, typed, "order_id", "post_id"))
+    notes = IdSet.of(typed, "post_id").aggregate(tables.order_notes, "order_id", one_row_per_order)
     labelled = typed.join(notes, typed["post_id"] == notes["order_id"], "left") \
         .select("total", platform_label("ord_category").alias("platform"))
     q = F.percentile_approx("total", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
@@ -72,8 +72,8 @@ def approx_note_delay_quantiles(tables: ShopTables) -> DataFrame:
     note, per sales channel of that note."""
     orders = tables.posts.where((F.col("post_type") == "shop_order") & F.col("post_date").isNotNull()) \
         .select("id", "post_date")
-    notes = keep_ids(tables.order_notes.where(F.col("date_time").isNotNull()), orders, "order_id", "id")
-    first = one_row_per_order(notes)
+    # Notes are folded per order first, then meet the orders on unique keys.
+    first = one_row_per_order(tables.order_notes.where(F.col("date_time").isNotNull()))
     delays = first.join(orders, first["order_id"] == orders["id"]).select(
         channel_label("ord_category").alias("shop_sale"),
         F.timestamp_diff("SECOND", F.col("post_date"), F.col("date_time")).alias("delay"))

@@ -20,7 +20,7 @@ from orderlens.functions.labels import channel_label, expand_platforms, platform
 from orderlens.functions.text import digits_to_long, format_sheet_time, month_start, plain_decimal
 from orderlens.operators.attributes import pivot_attributes
 from orderlens.operators.filters import normalize_products
-from orderlens.operators.joins import keep_ids, line_items, orders_containing
+from orderlens.operators.joins import IdSet, keep_ids, line_items, orders_containing
 from orderlens.operators.notes import one_row_per_order
 from orderlens.plans import params
 from orderlens.plans import sqltext as _sql
@@ -36,10 +36,10 @@ WIDE_ORDER_KEYS = (("_billing_phone", "phone_number"), ("_shipping_first_name",
 def orders_wide_snapshot(tables: ShopTables) -> DataFrame:
     """Every order post (any status) with attributes, first note, labels and typed total."""
     orders = tables.posts.where(F.col("post_type") == "shop_order").select("id", "post_date", "post_status")
-    meta = keep_ids(tables.postmeta.where(F.col("meta_key").isin([k for k, _ in WIDE_ORDER_KEYS])),
-                    orders, "post_id", "id")
-    attrs = pivot_attributes(meta, "post_id", WIDE_ORDER_KEYS)
-    notes = one_row_per_order(keep_ids(tables.order_notes, orders, "order_id", "id"))
+    # Every order is wanted, so attributes and notes are folded per order first
+    # (partial aggregation before the shuffle) and joined on unique keys.
+    attrs = pivot_attributes(tables.postmeta, "post_id", WIDE_ORDER_KEYS, only_keys=True)
+    notes = one_row_per_order(tables.order_notes)
     return (orders.join(attrs, orders["id"] == attrs["post_id"], "left")
             .join(notes, F.col("id") == notes["order_id"], "left")
             .select("id", "post_date", "post_status", "phone_number", "name", "total_order", "email",
@@ -131,10 +131,11 @@ def month_report_rows(tables: ShopTables, products, platforms="All") -> DataFram
               .select("id", month.alias("report_month")))
     orders = keep_ids(orders, orders_containing(tables.order_items, tables.order_itemmeta, products),
                       "id", "order_id")
-    notes = tables.order_notes.where(F.col("ord_category").isin(codes))
-    notes = one_row_per_order(keep_ids(notes.select("order_id", "date_time", "ord_category"), orders,
-                                       "order_id", "id"))
-    attrs = pivot_attributes(keep_ids(tables.postmeta, orders, "post_id", "id"), "post_id")
+    candidates = IdSet.of(orders, "id")
+    notes = tables.order_notes.where(F.col("ord_category").isin(codes)).select("order_id", "date_time",
+                                                                               "ord_category")
+    notes = candidates.aggregate(notes, "order_id", one_row_per_order)
+    attrs = candidates.aggregate(tables.postmeta, "post_id", lambda m: pivot_attributes(m, "post_id"))
     rows = (orders.join(notes, orders["id"] == notes["order_id"])
             .join(attrs, F.col("id") == attrs["post_id"]))
     return format_product_report(rows).join(rows.select("id", "report_month"), "id") \

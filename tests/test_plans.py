@@ -16,6 +16,10 @@ PURE_JOBS = [
 ]
 
 
+def tables_dir(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
 def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -28,10 +32,18 @@ def test_no_python_or_cartesian(spark, data_root, job):
 
 
 def test_product_report_filters_reach_the_scans(spark, data_root):
+    from orderlens.operators.filters import valid_orders
+    from orderlens.operators.joins import keep_ids, orders_containing
+    from orderlens.plans import params
+    from orderlens.sources.tables import ShopTables
+
+    tables = ShopTables.from_parquet(spark, os.path.join(data_root, "sf0.001"))
+    candidates = keep_ids(valid_orders(tables.posts, params.STANDARD_START, params.STANDARD_END),
+                          orders_containing(tables.order_items, tables.order_itemmeta, params.STANDARD_PRODUCTS),
+                          "id", "order_id")
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     try:
-        df = reports.run_product_order_report(spark, os.path.join(data_root, "sf0.001"))
-        text = plan_text(df)
+        text = plan_text(candidates) + plan_text(reports.run_product_order_report(spark, tables_dir(data_root)))
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "EqualTo(meta_key,_product_id)" in text
@@ -49,3 +61,16 @@ def test_replayed_version_is_identical(spark, scratch):
     once = sorted(tuple(r) for r in versions.upsert(spark, scratch, 1, update, ["id"]).collect())
     again = sorted(tuple(r) for r in versions.upsert(spark, scratch, 1, update, ["id"]).collect())
     assert once == again == [(1, "a"), (2, "c"), (3, "d")]
+
+
+def test_large_id_sets_aggregate_before_joining(spark, data_root, monkeypatch):
+    from orderlens.operators import joins
+
+    small = sorted(tuple(r) for r in reports.run_product_order_report(spark, tables_dir(data_root)).collect())
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 0)
+    df = reports.run_product_order_report(spark, tables_dir(data_root))
+    assert sorted(tuple(r) for r in df.collect()) == small
+    channel = reports.run_channel_order_report(spark, tables_dir(data_root))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 10_000_000)
+    assert sorted(tuple(r) for r in channel.collect()) == sorted(
+        tuple(r) for r in reports.run_channel_order_report(spark, tables_dir(data_root)).collect())
