@@ -39,6 +39,8 @@ from orderlens.operators.ordering import address_rows
 from orderlens.functions.dictionaries import REPORT_ATTRIBUTE_KEYS as _KEYS
 from orderlens.plans import params
 from orderlens.plans import sqltext as _sql
+from orderlens.session import new_work_dir
+from orderlens.sources import sheet
 from orderlens.sources.tables import ShopTables
 
 PRODUCT_REPORT_COLUMNS = ("id", "create_time", "ord_category", "phone_number", "name", "total_order")
@@ -149,15 +151,40 @@ def brand_order_report(tables: ShopTables, start, end, brand: str | None, platfo
     return product_order_report(tables, start, end, selection, platforms)
 
 
+def report_from_range(range_table: DataFrame, label_column: str, with_row_no: bool = False) -> DataFrame:
+    """Report rows read back from the sheet range they were written to (rows 2 on)."""
+    body = range_table.where(F.col("row_no") >= 2)
+    cols = [F.col("col_a").cast("bigint").alias("id"), F.col("col_b").alias("create_time"),
+            F.col("col_c").alias(label_column), F.col("col_d").alias("phone_number"),
+            F.col("col_e").alias("name"), F.col("col_f").alias("total_order")]
+    if with_row_no:
+        cols.insert(0, (F.col("row_no") - 1).alias("row_no"))
+    return body.select(*cols)
+
+
 def run_product_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard product report, written to a sheet range table from row 2
+    (note time, then id order) and returned as read back from it."""
+    from orderlens.plans.exports import product_report_grid
+
     tables = ShopTables.from_parquet(spark, data_dir)
-    return product_order_report(tables, params.STANDARD_START, params.STANDARD_END,
-                                params.STANDARD_PRODUCTS, params.STANDARD_PLATFORMS)
+    grid = product_report_grid(tables, params.STANDARD_START, params.STANDARD_END,
+                               params.STANDARD_PRODUCTS, params.STANDARD_PLATFORMS)
+    folder = new_work_dir(spark, "product-report-range")
+    sheet.write_grid_table(grid, folder)
+    return report_from_range(sheet.read_grid_table(spark, folder), "ord_category")
 
 
 def run_channel_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard channel report, written to a sheet range table from row 2
+    and returned as read back from it."""
+    from orderlens.plans.exports import channel_report_grid
+
     tables = ShopTables.from_parquet(spark, data_dir)
-    return channel_order_report(tables, params.STANDARD_START, params.STANDARD_END)
+    grid = channel_report_grid(tables, params.STANDARD_START, params.STANDARD_END)
+    folder = new_work_dir(spark, "channel-report-range")
+    sheet.write_grid_table(grid, folder)
+    return report_from_range(sheet.read_grid_table(spark, folder), "shop_sale", with_row_no=True)
 
 
 def run_brand_order_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,8 +111,9 @@ def ingest_snapshots(tables: ShopTables, target: str, names=SHOP_TABLES) -> Data
     return result
 
 
-def month_report_rows(tables: ShopTables, products, platforms="All") -> DataFrame:
-    """Product report rows of every month, tagged with ``report_month``.
+def month_report_rows(tables: ShopTables, products, platforms="All", months=None) -> DataFrame:
+    """Product report rows of every month (or of ``months``, first days as
+    'YYYY-MM-01' text or dates), tagged with ``report_month``.
 
     Each month's period ends at 23:59:00 of its last day, as the form sends
     it, so an order placed later that minute falls in no month.  One pass
@@ -126,6 +127,9 @@ def month_report_rows(tables: ShopTables, products, platforms="All") -> DataFram
     month = month_start("post_date")
     month_end = F.to_timestamp_ntz(F.concat(F.last_day("post_date").cast("string"), F.lit(" 23:59:00")))
     posts = tables.posts.where(F.col("post_date").isNotNull() & (F.col("post_date") <= month_end))
+    if months is not None:
+        wanted = [str(m)[:7] for m in months]
+        posts = posts.where(F.date_format("post_date", "yyyy-MM").isin(wanted))
     orders = (posts.where(F.col("post_type") == "shop_order")
               .where(F.col("post_status").isNotNull() & ~F.col("post_status").isin("trash", "wc-cancelled"))
               .select("id", month.alias("report_month")))

@@ -106,3 +106,28 @@ def test_product_sheet_sync_and_stale_cells(spark):
     assert (3, "D", "0900", "null_in_report") in stale
     assert (6, "A", "11", "beyond_report") in stale
     assert all(r[0] >= 2 for r in stale)
+
+
+def test_month_rerun_replaces_only_its_partition(spark, data_root, scratch):
+    import os
+
+    from orderlens.plans import params, snapshots
+    from orderlens.sources.tables import ShopTables
+
+    tables = ShopTables.from_parquet(spark, os.path.join(data_root, "sf0.001"))
+    folder = scratch + "/months"
+    rows = snapshots.month_report_rows(tables, params.STANDARD_PRODUCTS)
+    snapshots.write_month_partitions(rows, folder)
+    before = {r.report_month: r.n for r in spark.read.parquet(folder).groupBy("report_month")
+              .agg(F.count(F.lit(1)).alias("n")).collect()}
+    month = sorted(before)[len(before) // 2]
+    # Re-run one month with a product list that matches nothing there.
+    rerun = snapshots.month_report_rows(tables, ["no-such-product"], months=[month])
+    assert rerun.count() == 0
+    snapshots.write_month_partitions(snapshots.month_report_rows(tables, params.STANDARD_PRODUCTS[:1],
+                                                                 months=[month]), folder)
+    after = {r.report_month: r.n for r in spark.read.parquet(folder).groupBy("report_month")
+             .agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert {m: n for m, n in after.items() if m != month} == {m: n for m, n in before.items() if m != month}
+    one = snapshots.month_report_rows(tables, params.STANDARD_PRODUCTS[:1], months=[month]).count()
+    assert after.get(month, 0) == one
