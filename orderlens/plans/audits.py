@@ -198,6 +198,36 @@ def item_name_drift(tables: ShopTables) -> DataFrame:
             .select("order_item_id", "product_id", "order_item_name", "stock_names"))
 
 
+def product_report_drop_reasons(tables: ShopTables, start, end, products, platforms="All") -> DataFrame:
+    """Why valid orders of the period are or are not in the product report.
+
+    Each valid order gets the first test it fails, in the report's order:
+    'no_chosen_product' (no line item for a chosen product),
+    'no_platform_note' (no note on the chosen platforms), 'no_attributes'
+    (no attribute row at all), else 'reported'.  One row per reason with its
+    order count.  Each side is reduced to distinct order ids before the
+    joins, so every join key is unique.
+    """
+    from orderlens.functions.labels import expand_platforms
+    from orderlens.operators.joins import orders_containing
+
+    codes = expand_platforms(platforms)
+    orders = valid_orders(tables.posts, start, end).select("id")
+    with_product = orders_containing(tables.order_items, tables.order_itemmeta, products) \
+        .select(F.col("order_id").alias("p_id"))
+    noted = tables.order_notes.where(F.col("ord_category").isin(codes)).select(F.col("order_id").alias("n_id")) \
+        .distinct()
+    attributed = tables.postmeta.select(F.col("post_id").alias("a_id")).distinct()
+    joined = (orders.join(with_product, orders["id"] == with_product["p_id"], "left")
+              .join(noted, F.col("id") == noted["n_id"], "left")
+              .join(attributed, F.col("id") == attributed["a_id"], "left"))
+    reason = (F.when(F.col("p_id").isNull(), "no_chosen_product")
+              .when(F.col("n_id").isNull(), "no_platform_note")
+              .when(F.col("a_id").isNull(), "no_attributes")
+              .otherwise("reported"))
+    return joined.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("orders"))
+
+
 def run_duplicate_meta_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_meta_keys(ShopTables.from_parquet(spark, data_dir).postmeta)
 
@@ -247,6 +277,11 @@ def run_item_name_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_name_drift(ShopTables.from_parquet(spark, data_dir))
 
 
+def run_product_report_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product_report_drop_reasons(ShopTables.from_parquet(spark, data_dir), params.STANDARD_START,
+                                       params.STANDARD_END, params.STANDARD_PRODUCTS, params.STANDARD_PLATFORMS)
+
+
 # Reference SQL of the standard runs.
 DUPLICATE_META_KEYS_SQL = """
 WITH g AS (
@@ -379,3 +414,17 @@ SELECT ip.order_item_id, n.product_id, ip.order_item_name, n.stock_names
 FROM ip JOIN names n ON CAST(n.product_id AS VARCHAR) = ip.product_text
 WHERE NOT list_contains(n.stock_names, ip.order_item_name)
 """
+
+PRODUCT_REPORT_DROP_REASONS_SQL = f"""
+SELECT CASE
+         WHEN p.id NOT IN (SELECT i.order_id FROM order_items i JOIN order_itemmeta m ON m.order_item_id = i.order_item_id
+                           WHERE i.order_item_type = 'line_item' AND m.meta_key = '_product_id'
+                             AND m.meta_value IN {_sql.in_list(params.STANDARD_PRODUCTS)}) THEN 'no_chosen_product'
+         WHEN p.id NOT IN (SELECT order_id FROM order_notes
+                           WHERE ord_category IN ('0', '10', '20', '36', '46', '48', '58')) THEN 'no_platform_note'
+         WHEN p.id NOT IN (SELECT post_id FROM postmeta) THEN 'no_attributes'
+         ELSE 'reported' END AS reason,
+       count(*) AS orders
+FROM posts p WHERE {_PERIOD}
+GROUP BY 1
+"""
