@@ -132,19 +132,29 @@ def _items_with_products(tables: ShopTables, start, end) -> DataFrame:
 
 
 def daily_product_quantity(tables: ShopTables, start, end) -> DataFrame:
-    """Units and orders per order day and product id text."""
+    """Units and orders per order day and product id text.
+
+    Folded per (day, product, order) first, so distinct orders are a plain
+    count of the second aggregation and no row is expanded.
+    """
     rows = _items_with_products(tables, start, end)
-    return (rows.groupBy(F.to_date("post_date").alias("order_day"), "product_id")
-            .agg(F.sum("qty").cast("bigint").alias("quantity"),
-                 F.count_distinct("order_id").alias("orders")))
+    per_order = (rows.groupBy(F.to_date("post_date").alias("order_day"), "product_id", "order_id")
+                 .agg(F.sum("qty").alias("qty")))
+    return (per_order.groupBy("order_day", "product_id")
+            .agg(F.sum("qty").cast("bigint").alias("quantity"), F.count(F.lit(1)).alias("orders")))
 
 
 def product_order_counts(tables: ShopTables, start, end) -> DataFrame:
-    """Per product id text: valid orders, line items and units sold."""
+    """Per product id text: valid orders, line items and units sold.
+
+    Rows are one per (item, product), so a fold per (product, order) counts
+    items exactly and the second fold counts orders.
+    """
     rows = _items_with_products(tables, start, end)
-    return (rows.groupBy("product_id")
-            .agg(F.count_distinct("order_id").alias("orders"),
-                 F.count_distinct("order_item_id").alias("items"),
+    per_order = rows.groupBy("product_id", "order_id").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("qty").alias("qty"))
+    return (per_order.groupBy("product_id")
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("items").cast("bigint").alias("items"),
                  F.sum("qty").cast("bigint").alias("quantity")))
 
 

@@ -28,18 +28,18 @@ def duplicate_meta_keys(postmeta: DataFrame) -> DataFrame:
     """(post, key) pairs stored under two or more meta ids, with the value the
     reports pick (text maximum) against the latest edit (greatest meta id).
 
-    A cheap first pass (smallest and largest meta id per pair, a hash
-    aggregation on numbers) finds the repeated pairs; only their rows go
-    through the distinct counts.
+    Two aggregations, both folded map-side before their shuffles: first per
+    (post, key, value) the distinct meta ids and the greatest one, then per
+    (post, key).  A post holding millions of rows under one key (a bulk
+    order rewritten by a sync job) never meets in one task as raw rows.
     """
-    ids = postmeta.groupBy("post_id", "meta_key").agg(F.min("meta_id").alias("_lo"), F.max("meta_id").alias("_hi"))
-    repeated = ids.where(F.col("_lo") != F.col("_hi")).select("post_id", "meta_key")
-    postmeta = postmeta.join(repeated, ["post_id", "meta_key"], "left_semi")
-    grouped = postmeta.groupBy("post_id", "meta_key").agg(
-        F.count_distinct("meta_id").alias("entries"),
-        F.count_distinct("meta_value").alias("distinct_values"),
+    per_value = postmeta.groupBy("post_id", "meta_key", "meta_value").agg(
+        F.count_distinct("meta_id").alias("_ids"), F.max("meta_id").alias("_top"))
+    grouped = per_value.groupBy("post_id", "meta_key").agg(
+        F.sum("_ids").cast("bigint").alias("entries"),
+        F.count("meta_value").alias("distinct_values"),
         F.max("meta_value").alias("max_value"),
-        F.max(F.struct("meta_id", "meta_value")).alias("_latest"))
+        F.max(F.struct("_top", "meta_value")).alias("_latest"))
     return (grouped.where(F.col("entries") >= 2)
             .select("post_id", "meta_key", "entries", "distinct_values", "max_value",
                     F.col("_latest.meta_value").alias("latest_value"),
@@ -94,11 +94,13 @@ def orphan_rows_audit(tables: ShopTables) -> DataFrame:
     ]
     parts = []
     for child_table, column, child, parent, parent_key in relations:
-        keys = child.select(F.col(column).alias("_k"))
+        # Child rows are counted per key first, so a key on millions of rows is one row
+        # by the time it meets the parents.
+        keys = child.groupBy(F.col(column).alias("_k")).agg(F.count(F.lit(1)).alias("_rows"))
         parent_keys = parent.select(F.col(parent_key).alias("_p"))
         orphans = keys.join(parent_keys, keys["_k"] == parent_keys["_p"], "left_anti")
-        parts.append(orphans.agg(F.count(F.lit(1)).alias("orphan_rows"),
-                                 F.count_distinct("_k").alias("orphan_keys"))
+        parts.append(orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("orphan_rows"),
+                                 F.count("_k").alias("orphan_keys"))
                      .select(F.lit(child_table).alias("child_table"), F.lit(column).alias("child_column"),
                              "orphan_rows", "orphan_keys"))
     result = parts[0]
