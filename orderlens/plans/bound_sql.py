@@ -70,6 +70,22 @@ def _array(values: Sequence[str]):
     return F.array(*[F.lit(str(v)) for v in values])
 
 
+def bind_value(value):
+    """A parameter value as Spark binds it: lists and tuples become arrays."""
+    if isinstance(value, (list, tuple)):
+        return _array(list(value))
+    return value
+
+
+def parameterized_query(spark: SparkSession, sql: str, args: dict | list) -> DataFrame:
+    """Run SQL text with parameters bound by name (``:name``, a dict) or by
+    position (``?``, a list).  Values are never spliced into the text; test
+    list parameters with ``array_contains(:name, column)``."""
+    if isinstance(args, dict):
+        return spark.sql(sql, args={k: bind_value(v) for k, v in args.items()})
+    return spark.sql(sql, args=[bind_value(v) for v in args])
+
+
 def register_tables(tables: ShopTables, names=("posts", "postmeta", "order_notes", "order_items",
                                                 "order_itemmeta")) -> None:
     """Expose the tables to SQL text under their own names (session-scoped views)."""
@@ -91,10 +107,9 @@ def sql_bound_order_report(tables: ShopTables, start, end, products, platforms="
     register_tables(tables)
     args = bound_arguments(start, end, products, platforms)
     if positional:
-        values = [args["startDate"], args["endDate"], _array(args["productList"]), _array(args["platform"])]
-        return spark.sql(BOUND_REPORT_POSITIONAL, args=values)
-    named = dict(args, productList=_array(args["productList"]), platform=_array(args["platform"]))
-    return spark.sql(BOUND_REPORT_NAMED, args=named)
+        values = [args["startDate"], args["endDate"], args["productList"], args["platform"]]
+        return parameterized_query(spark, BOUND_REPORT_POSITIONAL, values)
+    return parameterized_query(spark, BOUND_REPORT_NAMED, args)
 
 
 def run_sql_bound_order_report(spark: SparkSession, data_dir: str) -> DataFrame:

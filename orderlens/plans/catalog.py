@@ -157,9 +157,9 @@ def stock_duplicate_products(stock: DataFrame) -> DataFrame:
 def product_catalog_json(stock: DataFrame, brand: str | None = None) -> DataFrame:
     """Catalog rows as JSON records keyed by column name; NULL fields are
     written as null, never left out."""
-    catalog = product_catalog(stock, brand)
-    return catalog.select(F.to_json(F.struct(*CATALOG_COLUMNS), {"ignoreNullFields": "false"})
-                          .alias("record"))
+    from orderlens.sources.sheet import json_records
+
+    return json_records(product_catalog(stock, brand))
 
 
 def write_json_records(records: DataFrame, folder: str) -> None:

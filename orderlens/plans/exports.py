@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dictionaries import REPORT_ATTRIBUTE_KEYS
 from orderlens.functions.labels import expand_platforms, platform_label
-from orderlens.functions.text import format_sheet_time, parse_sheet_time, plain_decimal
+from orderlens.functions.text import format_sheet_time, parse_sheet_time
+from orderlens.operators.coerce import coerce_cells
 from orderlens.operators.ordering import address_rows
 from orderlens.plans import params
 from orderlens.plans import sqltext as _sql
@@ -90,10 +91,10 @@ def report_cell_coercion(tables: ShopTables, start, end, products, platforms="Al
     """Typed values for the declared columns only: the time and the total.
     Phones and names stay text, so leading zeros, '+' and '=' survive."""
     report = format_product_report(product_report_rows(tables, start, end, products, platforms))
-    total = plain_decimal("total_order")
-    return report.select("id", parse_sheet_time("create_time").alias("create_ts"), "ord_category",
-                         "phone_number", "name", total.alias("total"),
-                         (F.col("total_order").isNotNull() & total.isNull()).alias("bad_total"))
+    typed = coerce_cells(report.withColumn("total", F.col("total_order")).withColumn("create_ts", F.col("create_time")),
+                         {"total": "decimal", "create_ts": "sheet_time"})
+    return typed.select("id", "create_ts", "ord_category", "phone_number", "name", "total",
+                        (F.col("total_order").isNotNull() & F.col("total").isNull()).alias("bad_total"))
 
 
 def export_report_csv(report: DataFrame, folder: str) -> None:

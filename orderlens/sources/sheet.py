@@ -96,6 +96,12 @@ def grid_payloads(report: DataFrame, row_col: str, number_cell: str, text_cells:
                           payload.alias("payload"))
 
 
+def json_records(df: DataFrame) -> DataFrame:
+    """Rows as JSON objects keyed by column name (``record``); NULL fields are
+    written as null rather than left out."""
+    return df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("record"))
+
+
 def write_grid_table(grid: DataFrame, folder: str, rows_per_block: int = 1000) -> None:
     """Store a sheet grid as a Parquet table partitioned by fixed row blocks,
     so a retried write rewrites exactly the same blocks."""

@@ -119,3 +119,47 @@ def test_catalog_json_keeps_nulls(tables):
 
     records = [json.loads(r.record) for r in catalog.product_catalog_json(tables.stock, "EG").collect()]
     assert records == [{"product_id": 103, "product_name": "Blur Powder", "sku": "EG03-R"}]
+
+
+def test_order_detail_joins(tables):
+    from orderlens.operators.attributes import pivot_attributes
+    from orderlens.operators.joins import join_order_details, left_join_order_details
+    from orderlens.operators.notes import one_row_per_order
+
+    posts = tables.posts.where("id IN (1, 8, 11)").select("id")
+    attrs = pivot_attributes(tables.postmeta, "post_id")
+    notes = one_row_per_order(tables.order_notes)
+    inner = sorted(r.id for r in join_order_details(posts, attrs, notes).collect())
+    outer = sorted(r.id for r in left_join_order_details(posts, attrs, notes).collect())
+    assert inner == [1] and outer == [1, 8, 11]
+
+
+def test_sort_by_time_puts_null_last(spark):
+    from orderlens.operators.ordering import sort_by_time
+
+    df = spark.createDataFrame([(2, None), (1, "2023-01-02 00:00:00"), (3, "2023-01-01 00:00:00")],
+                               "id bigint, date_time string")
+    assert [r.id for r in sort_by_time(df).collect()] == [3, 1, 2]
+
+
+def test_coerce_cells_types_declared_columns_only(spark):
+    from orderlens.operators.coerce import coerce_cells
+
+    # Made-up cells: a phone with a leading zero, a formula-looking name, odd totals.
+    df = spark.createDataFrame([("0909", "=1+1", " 99.50 ", "05/14/2023 09:00:00", "12"),
+                                ("+84 9", "An", "1.250.000", "13/45/2023 09:00:00", "1e5")],
+                               "phone string, name string, total string, t string, qty string")
+    got = coerce_cells(df, {"total": "decimal", "t": "sheet_time", "qty": "digits"}).collect()
+    assert (got[0].phone, got[0].name, str(got[0].total), str(got[0].t), got[0].qty) == (
+        "0909", "=1+1", "99.50", "2023-05-14 09:00:00", 12)
+    assert (got[1].total, got[1].t, got[1].qty) == (None, None, None)
+
+
+def test_parameterized_query_binds_lists_and_quotes(spark):
+    from orderlens.plans.bound_sql import parameterized_query
+
+    rows = parameterized_query(spark, "SELECT x FROM VALUES ('a'), ('b''c'), ('%') t(x) WHERE array_contains(:xs, x)",
+                               {"xs": ["b'c", "%", "1') OR ('1'='1"]}).collect()
+    assert sorted(r.x for r in rows) == ["%", "b'c"]
+    rows = parameterized_query(spark, "SELECT x FROM VALUES (1), (2) t(x) WHERE x > ?", [1]).collect()
+    assert [r.x for r in rows] == [2]

@@ -8,7 +8,7 @@ from orderlens.plans import analytics, audits, catalog, orders, reports, sketche
 from orderlens.streaming import versions
 
 PURE_JOBS = [
-    reports.run_product_order_report, reports.run_channel_order_report, reports.run_brand_order_report,
+    reports.run_brand_order_report,
     catalog.run_product_catalog, orders.run_first_note_per_order, orders.run_order_attribute_pivot,
     analytics.run_channel_monthly_revenue, analytics.run_product_pair_orders, analytics.run_top_products_by_brand,
     analytics.run_brand_reports_all_brands, audits.run_duplicate_meta_keys, audits.run_attribute_key_profile,
@@ -43,7 +43,9 @@ def test_product_report_filters_reach_the_scans(spark, data_root):
                           "id", "order_id")
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     try:
-        text = plan_text(candidates) + plan_text(reports.run_product_order_report(spark, tables_dir(data_root)))
+        report = reports.product_order_report(tables, params.STANDARD_START, params.STANDARD_END,
+                                              params.STANDARD_PRODUCTS, params.STANDARD_PLATFORMS)
+        text = plan_text(candidates) + plan_text(report)
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "EqualTo(meta_key,_product_id)" in text
@@ -74,3 +76,16 @@ def test_large_id_sets_aggregate_before_joining(spark, data_root, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 10_000_000)
     assert sorted(tuple(r) for r in channel.collect()) == sorted(
         tuple(r) for r in reports.run_channel_order_report(spark, tables_dir(data_root)).collect())
+
+
+def test_core_reports_have_no_python_or_cartesian(spark, data_root):
+    from orderlens.plans import params
+    from orderlens.sources.tables import ShopTables
+
+    tables = ShopTables.from_parquet(spark, tables_dir(data_root))
+    for df in (reports.product_order_report(tables, params.STANDARD_START, params.STANDARD_END,
+                                            params.STANDARD_PRODUCTS),
+               reports.channel_order_report(tables, params.STANDARD_START, params.STANDARD_END)):
+        text = plan_text(df)
+        for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert bad not in text
