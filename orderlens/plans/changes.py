@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from orderlens.operators.filters import ntz_literal, to_timestamp_bound
 from orderlens.operators.joins import drop_ids, keep_ids
 from orderlens.plans import params
-from orderlens.plans.reports import product_order_report
+from orderlens.plans import sqltext as _sql
+from orderlens.plans.reports import PRODUCT_ORDER_REPORT_SQL, product_order_report
 from orderlens.session import new_work_dir
 from orderlens.sources import sheet
 from orderlens.sources.tables import ShopTables
@@ -140,3 +141,18 @@ GROUP BY order_id
 """
 
 CHANGE_FEED_DEDUP_SQL = "SELECT DISTINCT change_id, order_id, source_table, change_kind, changed_at FROM order_changes"
+
+REPORT_UPSERT_CHANGED_ORDERS_SQL = f"""
+WITH s AS (
+  SELECT TRY_CAST(col_a AS BIGINT) AS id, row_no, col_b, col_c, col_d, col_e, col_f FROM sheet_rows
+  WHERE row_no >= 2 AND col_a IS NOT NULL
+), e AS (
+  SELECT id, col_b AS create_time, col_c AS ord_category, col_d AS phone_number, col_e AS name, col_f AS total_order
+  FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY row_no) AS rn FROM s WHERE id IS NOT NULL) WHERE rn = 1
+), changed AS (
+  SELECT DISTINCT order_id FROM order_changes WHERE changed_at > {_sql.ts(params.STANDARD_SINCE)}
+)
+SELECT * FROM e WHERE id NOT IN (SELECT order_id FROM changed)
+UNION ALL
+SELECT * FROM ({PRODUCT_ORDER_REPORT_SQL}) r WHERE id IN (SELECT order_id FROM changed)
+"""

@@ -63,13 +63,13 @@ def sheet_as_report(sheet: DataFrame, first_row: int = 2) -> DataFrame:
     several rows counts by its lowest row.  Columns as in the report, with
     ``id`` as BIGINT.
     """
-    rows = sheet.where((F.col("row_no") >= first_row) & F.col("col_a").isNotNull())
-    first = rows.groupBy("col_a").agg(F.min(F.struct("row_no", *SHEET_COLUMNS[1:])).alias("r"))
-    return (first.select(F.col("col_a").try_cast("bigint").alias("id"),
-                         F.col("r.col_b").alias("create_time"), F.col("r.col_c").alias("ord_category"),
-                         F.col("r.col_d").alias("phone_number"), F.col("r.col_e").alias("name"),
-                         F.col("r.col_f").alias("total_order"))
-            .where(F.col("id").isNotNull()))
+    rows = (sheet.where((F.col("row_no") >= first_row) & F.col("col_a").isNotNull())
+            .withColumn("_id", F.col("col_a").try_cast("bigint")).where(F.col("_id").isNotNull()))
+    first = rows.groupBy("_id").agg(F.min(F.struct("row_no", *SHEET_COLUMNS[1:])).alias("r"))
+    return first.select(F.col("_id").alias("id"),
+                        F.col("r.col_b").alias("create_time"), F.col("r.col_c").alias("ord_category"),
+                        F.col("r.col_d").alias("phone_number"), F.col("r.col_e").alias("name"),
+                        F.col("r.col_f").alias("total_order"))
 
 
 def grid_payloads(report: DataFrame, row_col: str, number_cell: str, text_cells: list[str],
