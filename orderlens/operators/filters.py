@@ -77,6 +77,10 @@ def filter_kind(df: DataFrame, **equals) -> DataFrame:
     return df.where(cond)
 
 
+# Partition column of post snapshots: the month of post_date as 'yyyy-MM'.
+MONTH_PARTITION = "post_month"
+
+
 def valid_orders(posts: DataFrame, start=None, end=None, *, any_type: bool = False,
                  with_period: bool = True) -> DataFrame:
     """Order posts that pass the shared status test, optionally in a period.
@@ -88,6 +92,10 @@ def valid_orders(posts: DataFrame, start=None, end=None, *, any_type: bool = Fal
         df = filter_kind(df, post_type=ORDER_POST_TYPE)
     if with_period:
         df = filter_time_range(df, "post_date", start, end)
+        if MONTH_PARTITION in df.columns:
+            # Snapshots partitioned by month: the same period prunes whole partitions.
+            lo, hi = period_bounds(start, end)
+            df = df.where(F.col(MONTH_PARTITION).between(lo.strftime("%Y-%m"), hi.strftime("%Y-%m")))
     return df
 
 

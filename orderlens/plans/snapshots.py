@@ -25,7 +25,7 @@ from orderlens.operators.notes import one_row_per_order
 from orderlens.plans import params
 from orderlens.plans import sqltext as _sql
 from orderlens.session import new_work_dir
-from orderlens.sources.schemas import KEY_COLUMNS, SHOP_TABLES
+from orderlens.sources.schemas import ENTITY_COLUMNS, KEY_COLUMNS, SHOP_TABLES
 from orderlens.sources.tables import ShopTables
 
 WIDE_ORDER_KEYS = (("_billing_phone", "phone_number"), ("_shipping_first_name", "name"),
@@ -70,10 +70,17 @@ def order_lines_wide(tables: ShopTables) -> DataFrame:
 
 
 def write_by_month(df: DataFrame, folder: str, time_col: str = "post_date",
-                   partition_col: str = "post_month") -> None:
-    """Store a table partitioned by the month of ``time_col``."""
+                   partition_col: str = "post_month", order_col: str | None = None) -> None:
+    """Store a table partitioned by the month of ``time_col``.
+
+    Rows are range-partitioned on (month, ``order_col``) before writing, so
+    a busy month is split across tasks instead of landing in one, and each
+    task writes a few large files sorted by ``order_col``.
+    """
+    order_col = order_col or df.columns[0]
     (df.withColumn(partition_col, F.date_format(month_start(time_col), "yyyy-MM"))
-     .repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(folder))
+     .repartitionByRange(partition_col, order_col).sortWithinPartitions(partition_col, order_col)
+     .write.mode("overwrite").partitionBy(partition_col).parquet(folder))
 
 
 def read_by_month(spark: SparkSession, folder: str, columns) -> DataFrame:
@@ -95,9 +102,12 @@ def ingest_snapshots(tables: ShopTables, target: str, names=SHOP_TABLES) -> Data
         key = F.col(KEY_COLUMNS[name])
         good = df.where(key.isNotNull())
         if name == "posts":
-            write_by_month(good, f"{target}/{name}")
+            write_by_month(good, f"{target}/{name}", order_col="id")
         else:
-            good.write.mode("overwrite").parquet(f"{target}/{name}")
+            # Sorted by the entity column, so id filters skip whole row groups when read.
+            entity = ENTITY_COLUMNS[name]
+            good.repartitionByRange(entity).sortWithinPartitions(entity) \
+                .write.mode("overwrite").parquet(f"{target}/{name}")
         df.where(key.isNull()).write.mode("overwrite").parquet(f"{target}/_quarantine/{name}")
         counts = df.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(key.isNull()).alias("null_keys"))
         distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
@@ -149,7 +159,7 @@ def month_report_rows(tables: ShopTables, products, platforms="All", months=None
 def write_month_partitions(rows: DataFrame, folder: str) -> None:
     """Store rows partitioned by ``report_month``, replacing only the months
     present in ``rows`` (dynamic partition overwrite)."""
-    (rows.withColumn("month", F.date_format("report_month", "yyyy-MM")).repartition("month")
+    (rows.withColumn("month", F.date_format("report_month", "yyyy-MM")).repartitionByRange("month", "id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(folder))
 
 

@@ -57,3 +57,10 @@ SHOP_TABLES = ("posts", "postmeta", "order_notes", "order_items", "order_itemmet
 
 # The first column of each table is its key column.
 KEY_COLUMNS = {name: schema.fields[0].name for name, schema in SCHEMAS.items()}
+
+# The column each table is joined and grouped on; snapshots are sorted by it.
+ENTITY_COLUMNS = {
+    "posts": "id", "postmeta": "post_id", "order_notes": "order_id", "order_items": "order_id",
+    "order_itemmeta": "order_item_id", "stock": "product_id", "order_changes": "order_id",
+    "sheet_rows": "row_no",
+}

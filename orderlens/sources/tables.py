@@ -32,6 +32,13 @@ class ShopTables:
         base = folder.rstrip("/")
         return cls(spark, lambda name: read_parquet_table(spark, f"{base}/{name}.parquet", name))
 
+    @classmethod
+    def from_snapshots(cls, spark: SparkSession, folder: str) -> "ShopTables":
+        """Snapshots written by ``ingest_snapshots``: ``<folder>/<name>``, posts
+        partitioned by month (``post_month``), the others sorted by entity."""
+        base = folder.rstrip("/")
+        return cls(spark, lambda name: read_parquet_table(spark, f"{base}/{name}", name))
+
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "ShopTables":
         """Tables given as DataFrames (tests, or tables read elsewhere)."""

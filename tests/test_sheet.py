@@ -131,3 +131,26 @@ def test_month_rerun_replaces_only_its_partition(spark, data_root, scratch):
     assert {m: n for m, n in after.items() if m != month} == {m: n for m, n in before.items() if m != month}
     one = snapshots.month_report_rows(tables, params.STANDARD_PRODUCTS[:1], months=[month]).count()
     assert after.get(month, 0) == one
+
+
+def test_snapshots_read_back_and_prune_months(spark, data_root, scratch):
+    import os
+
+    from orderlens.plans import params, reports, snapshots
+    from orderlens.sources.tables import ShopTables
+
+    source = ShopTables.from_parquet(spark, os.path.join(data_root, "odd"))
+    stats = {r.table_name: tuple(r)[1:] for r in snapshots.ingest_snapshots(source, scratch + "/snap").collect()}
+    assert set(stats) == {"posts", "postmeta", "order_notes", "order_items", "order_itemmeta", "stock"}
+    copied = ShopTables.from_snapshots(spark, scratch + "/snap")
+    for name in ("postmeta", "order_notes", "stock"):
+        quarantined = spark.read.parquet(f"{scratch}/snap/_quarantine/{name}").count()
+        assert copied.table(name).count() + quarantined == stats[name][0]
+    start, end = "2023-05-01T00:00", "2023-06-30T23:59"
+    direct = reports.product_order_report(source, start, end, params.STANDARD_PRODUCTS)
+    from_snap = reports.product_order_report(copied, start, end, params.STANDARD_PRODUCTS)
+    assert sorted(tuple(r) for r in from_snap.collect()) == sorted(tuple(r) for r in direct.collect())
+    from orderlens.operators.filters import valid_orders
+
+    plan = valid_orders(copied.posts, start, end)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(post_month" in plan
