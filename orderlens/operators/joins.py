@@ -56,20 +56,18 @@ def left_join_order_details(posts: DataFrame, attributes: DataFrame, notes: Data
 
 # Largest id set broadcast to every task as a pre-filter: 8-byte ids, about 80 MB in a hash set.
 MAX_BROADCAST_IDS = 10_000_000
-# Largest id set written into the plan as a literal IN list (about 400 KB), which reaches the
-# scan: Parquet skips row groups outside the ids' range, JDBC sends the list in WHERE.
-MAX_LITERAL_IDS = 50_000
 
 
 class IdSet:
-    """A materialized set of entity ids with its checked size.
+    """A materialized set of entity ids with its checked size and range.
 
     Restricting a large table (attributes, notes) to candidate entities and
     then aggregating by entity must never shuffle raw rows by entity: one
     entity may hold a tenth of the table and would land in one task.  So:
 
-    * a set of at most ``MAX_LITERAL_IDS`` ids becomes an IN filter at the
-      scan, so sorted snapshots skip row groups and databases filter rows;
+    * the ids' smallest and largest values become a range filter at the
+      scan, so snapshots sorted by entity skip row groups and databases
+      filter rows;
     * a set of at most ``max_broadcast`` ids is broadcast and filters rows
       before the map-side partial aggregation (no raw-row shuffle at all);
     * a larger set is joined after the aggregation, whose output holds one
@@ -79,9 +77,11 @@ class IdSet:
     that use them do not recompute them.
     """
 
-    def __init__(self, frame: DataFrame, size: int, max_broadcast: int | None = None):
+    def __init__(self, frame: DataFrame, size: int, lo=None, hi=None, max_broadcast: int | None = None):
         self.frame = frame
         self.size = size
+        self.lo = lo
+        self.hi = hi
         self.max_broadcast = MAX_BROADCAST_IDS if max_broadcast is None else max_broadcast
 
     @classmethod
@@ -91,7 +91,8 @@ class IdSet:
         shared_dir(df.sparkSession)
         frame = df.select(F.col(column).alias("_id")).where(F.col("_id").isNotNull()).distinct() \
             .checkpoint(eager=True)
-        return cls(frame, frame.count(), max_broadcast)
+        stats = frame.agg(F.count(F.lit(1)).alias("n"), F.min("_id").alias("lo"), F.max("_id").alias("hi")).first()
+        return cls(frame, stats["n"], stats["lo"], stats["hi"], max_broadcast)
 
     @property
     def small(self) -> bool:
@@ -100,30 +101,23 @@ class IdSet:
     def ids(self, name: str) -> DataFrame:
         return self.frame.withColumnRenamed("_id", name)
 
-    def _literal(self) -> list | None:
-        if self.size > min(MAX_LITERAL_IDS, self.max_broadcast):
-            return None
-        if not hasattr(self, "_values"):
-            # Bounded by the checked size above.
-            self._values = [row["_id"] for row in self.frame.collect()]
-        return self._values
-
-    def _prefilter(self, rows: DataFrame, key: str) -> DataFrame:
-        values = self._literal()
-        if values is not None:
-            return rows.where(F.col(key).isin(values))
-        return rows.join(F.broadcast(self.frame), rows[key] == F.col("_id"), "left_semi")
+    def in_range(self, rows: DataFrame, key: str) -> DataFrame:
+        """Rows whose key lies between the smallest and largest id (none for an empty set)."""
+        if self.size == 0:
+            return rows.where(F.lit(False))
+        return rows.where(F.col(key).between(F.lit(self.lo), F.lit(self.hi)))
 
     def filter(self, rows: DataFrame, key: str) -> DataFrame:
         """Rows whose key is in the set; for rows not aggregated by that key afterwards."""
-        if self.small:
-            return self._prefilter(rows, key)
-        return rows.join(self.frame, rows[key] == self.frame["_id"], "left_semi")
+        rows = self.in_range(rows, key)
+        ids = F.broadcast(self.frame) if self.small else self.frame
+        return rows.join(ids, rows[key] == ids["_id"], "left_semi")
 
     def aggregate(self, rows: DataFrame, key: str, aggregate) -> DataFrame:
         """``aggregate(rows)`` (grouped by ``key``) for the entities in the set."""
+        rows = self.in_range(rows, key)
         if self.small:
-            return aggregate(self._prefilter(rows, key))
+            return aggregate(rows.join(F.broadcast(self.frame), rows[key] == F.col("_id"), "left_semi"))
         grouped = aggregate(rows)
         # An inner join on unique keys: Catalyst keeps it above the aggregation.
         return grouped.join(self.frame, grouped[key] == F.col("_id"), "inner").drop("_id")

@@ -28,18 +28,17 @@ def duplicate_meta_keys(postmeta: DataFrame) -> DataFrame:
     """(post, key) pairs stored under two or more meta ids, with the value the
     reports pick (text maximum) against the latest edit (greatest meta id).
 
-    Two aggregations, both folded map-side before their shuffles: first per
-    (post, key, value) the distinct meta ids and the greatest one, then per
-    (post, key).  A post holding millions of rows under one key (a bulk
-    order rewritten by a sync job) never meets in one task as raw rows.
+    Copies are dropped by meta id first (a shuffle on unique ids).  The one
+    distinct count is then planned as a fold per (post, key, value) before
+    the fold per (post, key), both partial before their shuffles, so a post
+    holding millions of rows under one key never meets in one task.
     """
-    per_value = postmeta.groupBy("post_id", "meta_key", "meta_value").agg(
-        F.count_distinct("meta_id").alias("_ids"), F.max("meta_id").alias("_top"))
-    grouped = per_value.groupBy("post_id", "meta_key").agg(
-        F.sum("_ids").cast("bigint").alias("entries"),
-        F.count("meta_value").alias("distinct_values"),
+    rows = postmeta.dropDuplicates(["meta_id"])
+    grouped = rows.groupBy("post_id", "meta_key").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count_distinct("meta_value").alias("distinct_values"),
         F.max("meta_value").alias("max_value"),
-        F.max(F.struct("_top", "meta_value")).alias("_latest"))
+        F.max(F.struct("meta_id", "meta_value")).alias("_latest"))
     return (grouped.where(F.col("entries") >= 2)
             .select("post_id", "meta_key", "entries", "distinct_values", "max_value",
                     F.col("_latest.meta_value").alias("latest_value"),
