@@ -77,9 +77,11 @@ def order_total_quarantine(postmeta: DataFrame) -> DataFrame:
             .dropDuplicates(["meta_id"]))
 
 
-def write_quarantine(rows: DataFrame, folder: str) -> None:
-    """Store quarantined rows as a Parquet table, replacing an earlier run."""
-    rows.write.mode("overwrite").parquet(folder)
+def write_quarantine(rows: DataFrame, folder: str) -> str:
+    """Store quarantined rows as the new version of the quarantine table."""
+    from orderlens.sources import store
+
+    return store.save_parquet(rows, folder)
 
 
 def orphan_rows_audit(tables: ShopTables) -> DataFrame:
@@ -240,9 +242,8 @@ def run_attribute_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_order_total_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the quarantine table to a fresh work folder and returns it, read back."""
     rows = order_total_quarantine(ShopTables.from_parquet(spark, data_dir).postmeta)
-    folder = new_work_dir(spark, "total-quarantine")
-    write_quarantine(rows, folder)
-    return spark.read.parquet(folder)
+    path = write_quarantine(rows, new_work_dir(spark, "total-quarantine"))
+    return spark.read.parquet(path)
 
 
 def run_orphan_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:

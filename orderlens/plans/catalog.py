@@ -162,9 +162,12 @@ def product_catalog_json(stock: DataFrame, brand: str | None = None) -> DataFram
     return json_records(product_catalog(stock, brand))
 
 
-def write_json_records(records: DataFrame, folder: str) -> None:
-    """Write records as JSON lines (one text file per partition) to ``folder``."""
-    records.select("record").write.mode("overwrite").text(folder)
+def write_json_records(records: DataFrame, folder: str) -> str:
+    """Write records as JSON lines (one text file per partition) as a new
+    version of ``folder``; returns the version path."""
+    from orderlens.sources import store
+
+    return store.save_version(lambda path: records.select("record").write.mode("errorifexists").text(path), folder)
 
 
 def run_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,9 +220,8 @@ def run_product_catalog_json(spark: SparkSession, data_dir: str) -> DataFrame:
     from orderlens.session import new_work_dir
 
     records = product_catalog_json(ShopTables.from_parquet(spark, data_dir).stock, params.STANDARD_BRAND)
-    folder = new_work_dir(spark, "catalog-json")
-    write_json_records(records, folder)
-    return spark.read.text(folder).select(F.col("value").alias("record"))
+    path = write_json_records(records, new_work_dir(spark, "catalog-json"))
+    return spark.read.text(path).select(F.col("value").alias("record"))
 
 
 # Reference SQL of the standard runs.

@@ -20,7 +20,7 @@ from orderlens.plans import params
 from orderlens.plans import sqltext as _sql
 from orderlens.plans.reports import PRODUCT_ORDER_REPORT_SQL, product_order_report
 from orderlens.session import new_work_dir
-from orderlens.sources import sheet
+from orderlens.sources import sheet, store
 from orderlens.sources.tables import ShopTables
 
 
@@ -68,11 +68,10 @@ def change_feed_dedup(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"])
 
 
-def write_clean_feed(feed: DataFrame, folder: str) -> None:
-    """Store the feed in arrival order: range-partitioned and sorted on
-    ``change_id`` so files follow one another."""
-    (feed.repartitionByRange("change_id").sortWithinPartitions("change_id")
-     .write.mode("overwrite").parquet(folder))
+def write_clean_feed(feed: DataFrame, folder: str) -> str:
+    """Store the feed in arrival order as a new version of ``folder``:
+    range-partitioned and sorted on ``change_id`` so files follow one another."""
+    return store.save_parquet(feed.repartitionByRange("change_id").sortWithinPartitions("change_id"), folder)
 
 
 def report_upsert_changed_orders(tables: ShopTables, earlier: DataFrame, since, start, end, products,
@@ -102,9 +101,8 @@ def run_changed_orders_since(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_change_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the clean feed to a fresh work folder and returns it, read back."""
     feed = change_feed_dedup(ShopTables.from_parquet(spark, data_dir).order_changes)
-    folder = new_work_dir(spark, "clean-feed")
-    write_clean_feed(feed, folder)
-    return spark.read.parquet(folder)
+    path = write_clean_feed(feed, new_work_dir(spark, "clean-feed"))
+    return spark.read.parquet(path)
 
 
 def run_report_upsert_changed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +113,8 @@ def run_report_upsert_changed_orders(spark: SparkSession, data_dir: str) -> Data
     earlier = sheet.sheet_as_report(tables.sheet_rows)
     merged = report_upsert_changed_orders(tables, earlier, params.STANDARD_SINCE, params.STANDARD_START,
                                           params.STANDARD_END, params.STANDARD_PRODUCTS, params.STANDARD_PLATFORMS)
-    folder = new_work_dir(spark, "stored-report")
-    merged.write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+    path = store.save_parquet(merged, new_work_dir(spark, "stored-report"))
+    return spark.read.parquet(path)
 
 
 # Reference SQL of the standard runs.

@@ -28,7 +28,7 @@ from orderlens.plans import sqltext as _sql
 from orderlens.plans.reports import (CHANNEL_ORDER_REPORT_SQL, channel_order_report, format_product_report,
                                      product_report_rows)
 from orderlens.session import new_work_dir
-from orderlens.sources import sheet
+from orderlens.sources import sheet, store
 from orderlens.sources.tables import ShopTables
 
 REPORT_CSV_SCHEMA = ("row_no bigint, id bigint, create_time string, shop_sale string, "
@@ -97,15 +97,21 @@ def report_cell_coercion(tables: ShopTables, start, end, products, platforms="Al
                         (F.col("total_order").isNotNull() & F.col("total").isNull()).alias("bad_total"))
 
 
-def export_report_csv(report: DataFrame, folder: str) -> None:
-    """Write a report as CSV with a header, replacing the folder's content.
-    NULL is written as an empty field and empty text as a quoted empty
-    field, so the two stay apart."""
-    report.orderBy("row_no").write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(folder)
+def export_report_csv(report: DataFrame, folder: str) -> str:
+    """Write a report as CSV with a header as the new version of the export in
+    ``folder``; readers see only this version's rows.  NULL is written as an
+    empty field and empty text as a quoted empty field, so the two stay apart."""
+    return store.save_version(
+        lambda path: report.orderBy("row_no").write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path),
+        folder)
 
 
 def read_report_csv(spark: SparkSession, folder: str, schema: str = REPORT_CSV_SCHEMA) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("nullValue", None).csv(folder)
+    """The latest CSV export in ``folder``, with the report's column types."""
+    return store.read_latest(
+        spark, folder,
+        lambda path: spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("nullValue", None).csv(path),
+        lambda: spark.createDataFrame([], schema))
 
 
 def report_file_export(tables: ShopTables, start, end, folder: str) -> DataFrame:

@@ -25,6 +25,7 @@ from orderlens.operators.notes import one_row_per_order
 from orderlens.plans import params
 from orderlens.plans import sqltext as _sql
 from orderlens.session import new_work_dir
+from orderlens.sources import store
 from orderlens.sources.schemas import ENTITY_COLUMNS, KEY_COLUMNS, SHOP_TABLES
 from orderlens.sources.tables import ShopTables
 
@@ -70,21 +71,23 @@ def order_lines_wide(tables: ShopTables) -> DataFrame:
 
 
 def write_by_month(df: DataFrame, folder: str, time_col: str = "post_date",
-                   partition_col: str = "post_month", order_col: str | None = None) -> None:
-    """Store a table partitioned by the month of ``time_col``.
+                   partition_col: str = "post_month", order_col: str | None = None) -> str:
+    """Store a table as a new version of ``folder``, partitioned by the month
+    of ``time_col``.  Returns the version path.
 
     Rows are range-partitioned on (month, ``order_col``) before writing, so
     a busy month is split across tasks instead of landing in one, and each
     task writes a few large files sorted by ``order_col``.
     """
     order_col = order_col or df.columns[0]
-    (df.withColumn(partition_col, F.date_format(month_start(time_col), "yyyy-MM"))
-     .repartitionByRange(partition_col, order_col).sortWithinPartitions(partition_col, order_col)
-     .write.mode("overwrite").partitionBy(partition_col).parquet(folder))
+    rows = (df.withColumn(partition_col, F.date_format(month_start(time_col), "yyyy-MM"))
+            .repartitionByRange(partition_col, order_col).sortWithinPartitions(partition_col, order_col))
+    return store.save_parquet(rows, folder, [partition_col])
 
 
 def read_by_month(spark: SparkSession, folder: str, columns) -> DataFrame:
-    return spark.read.parquet(folder).select(*columns)
+    """The latest stored version of a month-partitioned table."""
+    return spark.read.parquet(store.latest_version(spark, folder)).select(*columns)
 
 
 def ingest_snapshots(tables: ShopTables, target: str, names=SHOP_TABLES) -> DataFrame:
@@ -95,7 +98,6 @@ def ingest_snapshots(tables: ShopTables, target: str, names=SHOP_TABLES) -> Data
     and rows quarantined.  The source decides how reads are split: JDBC
     sources read by id ranges in parallel, files by splits.
     """
-    spark = tables.spark
     stats = []
     for name in names:
         df = tables.table(name)
@@ -106,9 +108,8 @@ def ingest_snapshots(tables: ShopTables, target: str, names=SHOP_TABLES) -> Data
         else:
             # Sorted by the entity column, so id filters skip whole row groups when read.
             entity = ENTITY_COLUMNS[name]
-            good.repartitionByRange(entity).sortWithinPartitions(entity) \
-                .write.mode("overwrite").parquet(f"{target}/{name}")
-        df.where(key.isNull()).write.mode("overwrite").parquet(f"{target}/_quarantine/{name}")
+            store.save_parquet(good.repartitionByRange(entity).sortWithinPartitions(entity), f"{target}/{name}")
+        store.save_parquet(df.where(key.isNull()), f"{target}/_quarantine/{name}")
         counts = df.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(key.isNull()).alias("null_keys"))
         distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
         stats.append(counts.join(distinct.withColumn("table_name", F.lit(name)),
@@ -156,11 +157,59 @@ def month_report_rows(tables: ShopTables, products, platforms="All", months=None
         .select("report_month", "id", "create_time", "ord_category", "phone_number", "name", "total_order")
 
 
-def write_month_partitions(rows: DataFrame, folder: str) -> None:
-    """Store rows partitioned by ``report_month``, replacing only the months
-    present in ``rows`` (dynamic partition overwrite)."""
-    (rows.withColumn("month", F.date_format("report_month", "yyyy-MM")).repartitionByRange("month", "id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(folder))
+def write_month_partitions(rows: DataFrame, folder: str, months: list[str]) -> str:
+    """Store report rows of ``months`` ('YYYY-MM') as a new version of
+    ``folder``, partitioned by month, with a manifest of the months it
+    covers.  Readers take each month from the latest version covering it,
+    so a re-run of one month replaces only that month, even when it is now
+    empty.  Returns the version path."""
+    spark = rows.sparkSession
+    path = store.save_parquet(
+        rows.withColumn("month", F.date_format("report_month", "yyyy-MM")).repartitionByRange("month", "id"),
+        folder, ["month"])
+    manifest = path.replace("/" + store.VERSION_PREFIX, "/" + MANIFEST_PREFIX)
+    spark.createDataFrame([(m,) for m in months], "month string").coalesce(1) \
+        .write.mode("errorifexists").json(manifest)
+    return path
+
+
+MANIFEST_PREFIX = "m="
+MONTH_REPORT_SCHEMA = ("report_month date, id bigint, create_time string, ord_category string, "
+                       "phone_number string, name string, total_order string")
+
+
+def read_month_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's rows from the latest version whose manifest covers it."""
+    folder = folder.rstrip("/")
+    manifests = set(store.complete_children(spark, folder, MANIFEST_PREFIX))
+    owner: dict[str, str] = {}
+    for version in store.complete_children(spark, folder, store.VERSION_PREFIX):
+        manifest = MANIFEST_PREFIX + version[len(store.VERSION_PREFIX):]
+        if manifest not in manifests:
+            continue
+        # A manifest lists months, so it stays small.
+        for row in spark.read.schema("month string").json(f"{folder}/{manifest}").collect():
+            owner[row["month"]] = version
+    columns = [c.split(" ")[0] for c in MONTH_REPORT_SCHEMA.split(", ")]
+    result = spark.createDataFrame([], MONTH_REPORT_SCHEMA)
+    for version in sorted(set(owner.values())):
+        months = [m for m, v in owner.items() if v == version]
+        part = spark.read.schema(MONTH_REPORT_SCHEMA + ", month string").parquet(f"{folder}/{version}")
+        result = result.unionByName(part.where(F.col("month").isin(months)).select(*columns))
+    return result
+
+
+def months_between(spark: SparkSession, posts: DataFrame) -> list[str]:
+    """Every calendar month from the earliest to the latest non-NULL post_date."""
+    bounds = posts.agg(F.min("post_date").alias("lo"), F.max("post_date").alias("hi")).first()
+    if bounds["lo"] is None:
+        return []
+    year, month = bounds["lo"].year, bounds["lo"].month
+    out = []
+    while (year, month) <= (bounds["hi"].year, bounds["hi"].month):
+        out.append(f"{year:04d}-{month:02d}")
+        year, month = (year + 1, 1) if month == 12 else (year, month + 1)
+    return out
 
 
 def _std(spark, data_dir):
@@ -175,13 +224,13 @@ ORDER_LINES_COLUMNS = ("order_item_id", "order_id", "post_date", "post_status",
 
 def run_orders_wide_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "orders-wide")
-    write_by_month(orders_wide_snapshot(_std(spark, data_dir)), folder)
+    write_by_month(orders_wide_snapshot(_std(spark, data_dir)), folder, order_col="id")
     return read_by_month(spark, folder, ORDERS_WIDE_COLUMNS)
 
 
 def run_order_lines_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "order-lines-wide")
-    write_by_month(order_lines_wide(_std(spark, data_dir)), folder)
+    write_by_month(order_lines_wide(_std(spark, data_dir)), folder, order_col="order_item_id")
     return read_by_month(spark, folder, ORDER_LINES_COLUMNS)
 
 
@@ -192,11 +241,12 @@ def run_shop_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_monthly_product_order_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = _std(spark, data_dir)
     folder = new_work_dir(spark, "monthly-reports")
-    write_month_partitions(month_report_rows(_std(spark, data_dir), params.STANDARD_PRODUCTS,
-                                             params.STANDARD_PLATFORMS), folder)
-    return spark.read.parquet(folder).select("report_month", "id", "create_time", "ord_category",
-                                             "phone_number", "name", "total_order")
+    months = months_between(spark, tables.posts)
+    write_month_partitions(month_report_rows(tables, params.STANDARD_PRODUCTS, params.STANDARD_PLATFORMS),
+                           folder, months)
+    return read_month_partitions(spark, folder)
 
 
 # Reference SQL of the standard runs.

@@ -102,15 +102,26 @@ def json_records(df: DataFrame) -> DataFrame:
     return df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("record"))
 
 
-def write_grid_table(grid: DataFrame, folder: str, rows_per_block: int = 1000) -> None:
-    """Store a sheet grid as a Parquet table partitioned by fixed row blocks,
-    so a retried write rewrites exactly the same blocks."""
-    (grid.withColumn("row_block", F.floor(F.col("row_no") / rows_per_block).cast("bigint"))
-     .write.mode("overwrite").partitionBy("row_block").parquet(folder))
+def write_grid_table(grid: DataFrame, folder: str, rows_per_block: int = 1000) -> str:
+    """Store a sheet grid as a new version of the table in ``folder``,
+    partitioned by fixed row blocks (a retried task rewrites exactly its
+    blocks).  Returns the version path."""
+    from orderlens.sources import store
+
+    blocks = grid.withColumn("row_block", F.floor(F.col("row_no") / rows_per_block).cast("bigint"))
+    return store.save_parquet(blocks, folder, ["row_block"])
+
+
+GRID_SCHEMA = ("row_no bigint, col_a string, col_b string, col_c string, col_d string, col_e string, "
+               "col_f string")
 
 
 def read_grid_table(spark, folder: str) -> DataFrame:
-    return spark.read.parquet(folder).select("row_no", *SHEET_COLUMNS)
+    """The latest stored version of the sheet grid in ``folder``."""
+    from orderlens.sources import store
+
+    return store.read_latest(spark, folder, lambda p: spark.read.parquet(p).select("row_no", *SHEET_COLUMNS),
+                             lambda: spark.createDataFrame([], GRID_SCHEMA))
 
 
 class FolderSheetClient:

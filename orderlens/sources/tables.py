@@ -36,8 +36,10 @@ class ShopTables:
     def from_snapshots(cls, spark: SparkSession, folder: str) -> "ShopTables":
         """Snapshots written by ``ingest_snapshots``: ``<folder>/<name>``, posts
         partitioned by month (``post_month``), the others sorted by entity."""
+        from orderlens.sources import store
+
         base = folder.rstrip("/")
-        return cls(spark, lambda name: read_parquet_table(spark, f"{base}/{name}", name))
+        return cls(spark, lambda name: read_parquet_table(spark, store.latest_version(spark, f"{base}/{name}"), name))
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "ShopTables":

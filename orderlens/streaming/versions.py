@@ -1,13 +1,15 @@
 """Result tables kept as one version per micro-batch.
 
-Version ``n`` lives in ``<folder>/version=<n>`` and is complete once its
-``_SUCCESS`` marker exists.  A batch derives its version from the latest
-complete version before it, so re-running batch ``n`` after a failure
-produces the same version again.
+Version ``n`` lives in ``<folder>/version=<n>-<random>`` and is complete
+once its ``_SUCCESS`` marker exists.  A batch derives its version from the
+latest complete version before it, so re-running batch ``n`` after a
+failure produces the same rows again, in a fresh folder: nothing written
+earlier is overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,12 @@ from pyspark.sql.types import StructType
 
 
 def version_path(folder: str, batch_id: int) -> str:
-    return f"{folder}/version={batch_id:012d}"
+    """A fresh folder for version ``batch_id``."""
+    return f"{folder}/version={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+
+
+def _batch_of(name: str) -> int:
+    return int(name.split("=", 1)[1].split("-", 1)[0])
 
 
 def _filesystem(spark: SparkSession, folder: str):
@@ -29,20 +36,30 @@ def complete_versions(spark: SparkSession, folder: str) -> list[int]:
     fs, path, jvm = _filesystem(spark, folder)
     if not fs.exists(path):
         return []
-    found = []
+    found = {}
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
+            found.setdefault(_batch_of(name), name)
     return sorted(found)
 
 
+def _complete_path(spark: SparkSession, folder: str, batch_id: int) -> str:
+    fs, path, jvm = _filesystem(spark, folder)
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if (name.startswith("version=") and _batch_of(name) == batch_id
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
+            return f"{folder}/{name}"
+    raise FileNotFoundError(f"no complete version {batch_id} in {folder}")
+
+
 def read_latest(spark: SparkSession, folder: str, schema: StructType, before: int | None = None) -> DataFrame:
     """The latest complete version (before batch ``before``), or an empty table."""
     versions = [v for v in complete_versions(spark, folder) if before is None or v < before]
     if not versions:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(folder, versions[-1]))
+    return spark.read.schema(schema).parquet(_complete_path(spark, folder, versions[-1]))
 
 
 def replace_keys(spark: SparkSession, folder: str, batch_id: int, touched: DataFrame, rows: DataFrame,
@@ -53,7 +70,7 @@ def replace_keys(spark: SparkSession, folder: str, batch_id: int, touched: DataF
     kept = previous.join(touched.select(*keys).distinct(), list(keys), "left_anti")
     current = kept.unionByName(rows)
     target = version_path(folder, batch_id)
-    current.write.mode("overwrite").parquet(target)
+    current.write.mode("errorifexists").parquet(target)
     return spark.read.schema(rows.schema).parquet(target)
 
 

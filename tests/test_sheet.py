@@ -116,21 +116,28 @@ def test_month_rerun_replaces_only_its_partition(spark, data_root, scratch):
 
     tables = ShopTables.from_parquet(spark, os.path.join(data_root, "sf0.001"))
     folder = scratch + "/months"
-    rows = snapshots.month_report_rows(tables, params.STANDARD_PRODUCTS)
-    snapshots.write_month_partitions(rows, folder)
-    before = {r.report_month: r.n for r in spark.read.parquet(folder).groupBy("report_month")
-              .agg(F.count(F.lit(1)).alias("n")).collect()}
+    months = snapshots.months_between(spark, tables.posts)
+    snapshots.write_month_partitions(snapshots.month_report_rows(tables, params.STANDARD_PRODUCTS), folder, months)
+
+    def counts():
+        return {r.report_month: r.n for r in snapshots.read_month_partitions(spark, folder).groupBy("report_month")
+                .agg(F.count(F.lit(1)).alias("n")).collect()}
+
+    before = counts()
     month = sorted(before)[len(before) // 2]
-    # Re-run one month with a product list that matches nothing there.
-    rerun = snapshots.month_report_rows(tables, ["no-such-product"], months=[month])
-    assert rerun.count() == 0
-    snapshots.write_month_partitions(snapshots.month_report_rows(tables, params.STANDARD_PRODUCTS[:1],
-                                                                 months=[month]), folder)
-    after = {r.report_month: r.n for r in spark.read.parquet(folder).groupBy("report_month")
-             .agg(F.count(F.lit(1)).alias("n")).collect()}
+    month_text = month.strftime("%Y-%m")
+    # Re-run one month with one product, then with a product list that matches nothing.
+    one = snapshots.month_report_rows(tables, params.STANDARD_PRODUCTS[:1], months=[month_text])
+    expected_one = one.count()
+    snapshots.write_month_partitions(one, folder, [month_text])
+    after = counts()
     assert {m: n for m, n in after.items() if m != month} == {m: n for m, n in before.items() if m != month}
-    one = snapshots.month_report_rows(tables, params.STANDARD_PRODUCTS[:1], months=[month]).count()
-    assert after.get(month, 0) == one
+    assert after.get(month, 0) == expected_one
+    empty = snapshots.month_report_rows(tables, ["no-such-product"], months=[month_text])
+    snapshots.write_month_partitions(empty, folder, [month_text])
+    final = counts()
+    assert month not in final
+    assert {m: n for m, n in final.items()} == {m: n for m, n in before.items() if m != month}
 
 
 def test_snapshots_read_back_and_prune_months(spark, data_root, scratch):
