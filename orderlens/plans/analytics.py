@@ -158,15 +158,19 @@ def product_order_counts(tables: ShopTables, start, end) -> DataFrame:
                  F.sum("qty").cast("bigint").alias("quantity")))
 
 
+# Products per salt group when a large basket forms its pairs.
+PAIR_SPLIT = 500
+
+
 def product_pair_orders(tables: ShopTables, start, end, min_orders: int = 20) -> DataFrame:
     """Unordered product pairs found together in at least ``min_orders`` valid orders.
 
     A pair can only reach ``min_orders`` if both products do, so products
     are first pruned to those in at least ``min_orders`` orders, and orders
     keeping fewer than two of them drop out before pairs are formed.  The
-    pairs of one order come from a self-join on the order id; adaptive
-    skew handling splits an order with very many products across tasks,
-    and partial aggregation folds pairs before the shuffle.
+    pairs of one order come from a self-join on the order id, salted so an
+    order with very many products is split over several tasks, and partial
+    aggregation folds pairs before the shuffle.
     """
     items = _valid_line_items(tables, start, end)
     meta = keep_ids(tables.order_itemmeta.where(F.col("meta_key") == "_product_id"),
@@ -175,12 +179,18 @@ def product_pair_orders(tables: ShopTables, start, end, min_orders: int = 20) ->
     frequent = (baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") >= min_orders).select("product_id"))
     baskets = baskets.join(frequent, "product_id", "left_semi")
-    multi = (baskets.groupBy("order_id").agg(F.count(F.lit(1)).alias("k"))
-             .where(F.col("k") >= 2).select("order_id"))
-    baskets = baskets.join(multi, "order_id", "left_semi")
-    left = baskets.select("order_id", F.col("product_id").alias("product_a"))
-    right = baskets.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = left.join(right, "order_id").where(F.col("product_a") < F.col("product_b"))
+    sizes = (baskets.groupBy("order_id").agg(F.count(F.lit(1)).alias("k"))
+             .where(F.col("k") >= 2)
+             .select("order_id", F.greatest(F.lit(1), F.ceil(F.col("k") / PAIR_SPLIT)).cast("int").alias("_s")))
+    baskets = baskets.join(sizes, "order_id")
+    # A large basket is split into _s salt groups: each first product goes to one group by
+    # its hash, each second product to every group, so every pair is formed exactly once
+    # and a huge order's pairs spread over _s tasks.
+    left = baskets.select("order_id", F.col("product_id").alias("product_a"),
+                          F.pmod(F.xxhash64("product_id"), F.col("_s")).cast("int").alias("_salt"))
+    right = baskets.select("order_id", F.col("product_id").alias("product_b"),
+                           F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_salt"))
+    pairs = left.join(right, ["order_id", "_salt"]).where(F.col("product_a") < F.col("product_b"))
     return (pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
             .where(F.col("orders") >= min_orders))
 

@@ -161,3 +161,15 @@ def test_address_rows_equals_global_row_number(spark):
     got = address_rows(df, order, first_row=2).select("id", "sheet_row")
     want = df.select("id", (F.row_number().over(Window.orderBy(*order)) + 1).alias("sheet_row"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_product_pairs_with_salted_baskets(spark, data_root, monkeypatch):
+    from orderlens.plans import analytics, params
+
+    tables = ShopTables.from_parquet(spark, os.path.join(data_root, "sf0.01"))
+    plain = sorted(tuple(r) for r in analytics.product_pair_orders(
+        tables, params.STANDARD_START, params.STANDARD_END, 3).collect())
+    monkeypatch.setattr(analytics, "PAIR_SPLIT", 2)
+    salted = sorted(tuple(r) for r in analytics.product_pair_orders(
+        tables, params.STANDARD_START, params.STANDARD_END, 3).collect())
+    assert salted == plain and len(plain) > 0
