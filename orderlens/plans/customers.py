@@ -81,12 +81,18 @@ def new_vs_returning_phones(tables: ShopTables) -> DataFrame:
     phone = pivot_attributes(tables.postmeta, "post_id", (("_billing_phone", "phone"),), only_keys=True)
     with_phone = orders.join(phone, orders["id"] == phone["post_id"]).where(F.col("phone").isNotNull()) \
         .select("id", "post_date", "phone")
-    first = with_phone.groupBy("phone").agg(F.min(F.struct("post_date", "id")).alias("_first")) \
-        .select("phone", F.col("_first.id").alias("first_id"))
-    marked = with_phone.join(first, "phone").withColumn("is_new", F.col("id") == F.col("first_id"))
-    return (marked.groupBy(month_start("post_date").alias("order_month"))
-            .agg(F.count_if("is_new").alias("new_orders"), F.count_if(~F.col("is_new")).alias("returning_orders"),
-                 F.count_distinct(F.when(F.col("is_new"), F.col("phone"))).alias("new_phones")))
+    # Each phone has exactly one first order, so per month: new orders = new phones =
+    # phones whose first order falls in it, and returning = all orders minus new ones.
+    # No order meets its phone's first order in a join, so a phone on a third of all
+    # orders costs nothing extra.
+    first = (with_phone.groupBy("phone").agg(F.min(F.struct("post_date", "id")).alias("_first"))
+             .groupBy(month_start("_first.post_date").alias("order_month"))
+             .agg(F.count(F.lit(1)).alias("new_orders")))
+    total = with_phone.groupBy(month_start("post_date").alias("order_month")).agg(F.count(F.lit(1)).alias("all"))
+    joined = total.join(first, "order_month", "left").fillna(0, ["new_orders"])
+    return joined.select("order_month", F.col("new_orders").cast("bigint").alias("new_orders"),
+                         (F.col("all") - F.col("new_orders")).cast("bigint").alias("returning_orders"),
+                         F.col("new_orders").cast("bigint").alias("new_phones"))
 
 
 def run_customer_contact_components(spark: SparkSession, data_dir: str) -> DataFrame:
