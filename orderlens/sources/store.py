@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VERSION_PREFIX = "v="
 
@@ -83,3 +84,57 @@ def read_parquet(spark: SparkSession, folder: str, schema=None) -> DataFrame:
         return reader.parquet(path)
 
     return read_latest(spark, folder, read, lambda: spark.createDataFrame([], schema))
+
+
+MANIFEST_PREFIX = "m="
+
+
+def save_covering_version(df: DataFrame, folder: str, partition_col: str, covered: list,
+                          version_key: str | None = None) -> str:
+    """Store ``df`` partitioned by ``partition_col`` as a new version that
+    covers the partition values ``covered`` (listed in a manifest beside it).
+
+    Readers take each partition value from the latest version covering it,
+    so a version replaces exactly the partitions it covers, including ones
+    it leaves empty.  ``version_key`` orders versions (default: the time).
+    """
+    key = version_key or f"{time.time_ns():020d}"
+    suffix = f"{key}-{uuid.uuid4().hex[:8]}"
+    path = f"{folder.rstrip('/')}/{VERSION_PREFIX}{suffix}"
+    df.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+    df.sparkSession.createDataFrame([(str(v),) for v in covered], "value string").coalesce(1) \
+        .write.mode("errorifexists").json(f"{folder.rstrip('/')}/{MANIFEST_PREFIX}{suffix}")
+    return path
+
+
+def covering_owners(spark: SparkSession, folder: str, before_key: str | None = None) -> dict[str, str]:
+    """Partition value -> name of the latest complete version covering it."""
+    folder = folder.rstrip("/")
+    manifests = set(complete_children(spark, folder, MANIFEST_PREFIX))
+    owner: dict[str, str] = {}
+    for version in complete_children(spark, folder, VERSION_PREFIX):
+        suffix = version[len(VERSION_PREFIX):]
+        if MANIFEST_PREFIX + suffix not in manifests:
+            continue
+        if before_key is not None and suffix.split("-", 1)[0] >= before_key:
+            continue
+        # A manifest lists partition values, so it stays small.
+        for row in spark.read.schema("value string").json(f"{folder}/{MANIFEST_PREFIX}{suffix}").collect():
+            owner[row["value"]] = version
+    return owner
+
+
+def read_covering(spark: SparkSession, folder: str, schema: str, partition_col: str,
+                  before_key: str | None = None, values: list | None = None) -> DataFrame:
+    """Rows of every partition value (or of ``values``) from the latest version
+    covering it.  ``schema`` includes ``partition_col``."""
+    owner = covering_owners(spark, folder, before_key)
+    if values is not None:
+        wanted = {str(v) for v in values}
+        owner = {v: o for v, o in owner.items() if v in wanted}
+    result = spark.createDataFrame([], schema)
+    for version in sorted(set(owner.values())):
+        mine = [v for v, o in owner.items() if o == version]
+        part = spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{version}")
+        result = result.unionByName(part.where(F.col(partition_col).cast("string").isin(mine)))
+    return result
