@@ -159,44 +159,22 @@ def month_report_rows(tables: ShopTables, products, platforms="All", months=None
 
 def write_month_partitions(rows: DataFrame, folder: str, months: list[str]) -> str:
     """Store report rows of ``months`` ('YYYY-MM') as a new version of
-    ``folder``, partitioned by month, with a manifest of the months it
-    covers.  Readers take each month from the latest version covering it,
-    so a re-run of one month replaces only that month, even when it is now
+    ``folder``, partitioned by month, covering exactly those months.
+    Readers take each month from the latest version covering it, so a
+    re-run of one month replaces only that month, even when it is now
     empty.  Returns the version path."""
-    spark = rows.sparkSession
-    path = store.save_parquet(
+    return store.save_covering_version(
         rows.withColumn("month", F.date_format("report_month", "yyyy-MM")).repartitionByRange("month", "id"),
-        folder, ["month"])
-    manifest = path.replace("/" + store.VERSION_PREFIX, "/" + MANIFEST_PREFIX)
-    spark.createDataFrame([(m,) for m in months], "month string").coalesce(1) \
-        .write.mode("errorifexists").json(manifest)
-    return path
+        folder, "month", months)
 
 
-MANIFEST_PREFIX = "m="
 MONTH_REPORT_SCHEMA = ("report_month date, id bigint, create_time string, ord_category string, "
                        "phone_number string, name string, total_order string")
 
 
 def read_month_partitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each month's rows from the latest version whose manifest covers it."""
-    folder = folder.rstrip("/")
-    manifests = set(store.complete_children(spark, folder, MANIFEST_PREFIX))
-    owner: dict[str, str] = {}
-    for version in store.complete_children(spark, folder, store.VERSION_PREFIX):
-        manifest = MANIFEST_PREFIX + version[len(store.VERSION_PREFIX):]
-        if manifest not in manifests:
-            continue
-        # A manifest lists months, so it stays small.
-        for row in spark.read.schema("month string").json(f"{folder}/{manifest}").collect():
-            owner[row["month"]] = version
-    columns = [c.split(" ")[0] for c in MONTH_REPORT_SCHEMA.split(", ")]
-    result = spark.createDataFrame([], MONTH_REPORT_SCHEMA)
-    for version in sorted(set(owner.values())):
-        months = [m for m, v in owner.items() if v == version]
-        part = spark.read.schema(MONTH_REPORT_SCHEMA + ", month string").parquet(f"{folder}/{version}")
-        result = result.unionByName(part.where(F.col("month").isin(months)).select(*columns))
-    return result
+    """Each month's rows from the latest version covering it."""
+    return store.read_covering(spark, folder, MONTH_REPORT_SCHEMA + ", month string", "month").drop("month")
 
 
 def months_between(spark: SparkSession, posts: DataFrame) -> list[str]:
