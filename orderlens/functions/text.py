@@ -72,6 +72,28 @@ def parse_sheet_time(text: Column | str) -> Column:
                   F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), part(6)))
 
 
+def hour_start(ts: Column | str) -> Column:
+    """A zone-less time truncated to its hour, as TIMESTAMP_NTZ.
+
+    Built from the time's fields: truncating through the session time zone
+    would move times inside a daylight-saving gap.
+    """
+    ts = _col(ts)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def format_short_time(ts: Column | str) -> Column:
+    """A zone-less time as 'M/d/yyyy H:mm:ss' (no leading zeros on month, day, hour)."""
+    ts = _col(ts)
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    return F.concat(F.month(ts).cast("string"), F.lit("/"), F.dayofmonth(ts).cast("string"), F.lit("/"),
+                    F.year(ts).cast("string"), F.lit(" "), F.hour(ts).cast("string"), F.lit(":"),
+                    two(F.minute(ts)), F.lit(":"), two(F.second(ts)))
+
+
 def month_start(ts: Column | str) -> Column:
     """First day of the time's month, as DATE."""
     return F.trunc(_col(ts).cast("date"), "month")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dictionaries import REPORT_ATTRIBUTE_KEYS
 from orderlens.functions.labels import expand_platforms, platform_label
-from orderlens.functions.text import format_sheet_time, parse_sheet_time
+from orderlens.functions.text import format_sheet_time, format_short_time, parse_sheet_time
 from orderlens.operators.coerce import coerce_cells
 from orderlens.operators.ordering import address_rows
 from orderlens.plans import params
@@ -185,7 +185,7 @@ def sheet_user_entered_values(tables: ShopTables, start, end, products, platform
             .when(as_time.isNotNull(), F.lit("date_time"))
             .otherwise(F.lit("text")))
     shown = (F.when(kind == "number", F.regexp_replace(F.regexp_replace(number.cast("string"), r"0+$", ""), r"\.$", ""))
-             .when(kind == "date_time", F.date_format(as_time, "M/d/yyyy H:mm:ss"))
+             .when(kind == "date_time", format_short_time(as_time))
              .when(kind == "formula", text)
              .otherwise(text))
     return cells.select("row_no", "sheet_column", "sent", kind.alias("shown_type"), shown.alias("shown_value"))

@@ -140,7 +140,7 @@ def month_report_rows(tables: ShopTables, products, platforms="All", months=None
     posts = tables.posts.where(F.col("post_date").isNotNull() & (F.col("post_date") <= month_end))
     if months is not None:
         wanted = [str(m)[:7] for m in months]
-        posts = posts.where(F.date_format("post_date", "yyyy-MM").isin(wanted))
+        posts = posts.where(F.date_format(month_start("post_date"), "yyyy-MM").isin(wanted))
     orders = (posts.where(F.col("post_type") == "shop_order")
               .where(F.col("post_status").isNotNull() & ~F.col("post_status").isin("trash", "wc-cancelled"))
               .select("id", month.alias("report_month")))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.labels import channel_label, expand_platforms, platform_label
+from orderlens.functions.text import hour_start
 from orderlens.operators.filters import filter_platforms
 from orderlens.operators.notes import first_note_key
 from orderlens.plans import params
@@ -63,7 +64,7 @@ def first_note_updates(notes: DataFrame, codes: Sequence[str] | None) -> DataFra
 def hourly_note_updates(notes: DataFrame) -> DataFrame:
     """Streaming distinct notes per hour and channel; timeless notes are left out."""
     timed = notes.where(F.col("date_time").isNotNull()).dropDuplicates(["note_id"])
-    return (timed.groupBy(F.date_trunc("hour", "date_time").cast("timestamp_ntz").alias("hour_start"),
+    return (timed.groupBy(hour_start("date_time").alias("hour_start"),
                           channel_label("ord_category").alias("shop_sale"))
             .agg(F.count(F.lit(1)).alias("notes")))
 

@@ -34,3 +34,21 @@ def test_versions_never_overwrite(spark, scratch):
     assert [r.a for r in store.read_parquet(spark, folder, "a int").collect()] == [2]
     assert [r.a for r in spark.read.parquet(one).collect()] == [1]
     assert store.read_parquet(spark, scratch + "/none", "a int").count() == 0
+
+
+def test_time_functions_ignore_the_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from orderlens.functions.text import format_sheet_time, format_short_time, hour_start, parse_sheet_time
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on this day does not exist in New York; zone-less times must not move.
+        df = spark.sql("SELECT timestamp_ntz'2023-03-12 02:30:05' AS t")
+        row = df.select(format_sheet_time("t").alias("a"), format_short_time("t").alias("b"),
+                        hour_start("t").cast("string").alias("c"),
+                        parse_sheet_time(F.lit("03/12/2023 02:30:05")).cast("string").alias("d")).first()
+        assert tuple(row) == ("03/12/2023 02:30:05", "3/12/2023 2:30:05", "2023-03-12 02:00:00",
+                              "2023-03-12 02:30:05")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
