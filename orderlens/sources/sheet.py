@@ -27,13 +27,15 @@ SHEET_LETTERS = ("A", "B", "C", "D", "E", "F")
 DEFAULT_SHEET = "raw-data"
 
 
-def report_grid(report: DataFrame, row_col: str, cells: list[Column | str], offset: int = 0) -> DataFrame:
-    """Report rows as sheet rows: ``row_no = row_col + offset`` and six text cells."""
+def report_grid(report: DataFrame, row_col: str, cells: list[Column | str], offset: int = 0,
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """Report rows as sheet rows: ``row_no = row_col + offset`` and six text
+    cells, plus the ``keep`` columns unchanged."""
     out = [(F.col(row_col) + F.lit(offset)).alias("row_no")]
     for name, cell in zip(SHEET_COLUMNS, cells):
         c = F.col(cell) if isinstance(cell, str) else cell
         out.append(c.cast("string").alias(name))
-    return report.select(*out)
+    return report.select(*out, *keep)
 
 
 def write_range(new: DataFrame, old: DataFrame, mode: str = "overlay", first_row: int = 2) -> DataFrame:
