@@ -14,10 +14,11 @@ brand_order_report
 Plan shape of the product report: every selective test runs first and
 reaches the Parquet scans (status, type and period on posts; item type;
 key and product ids on item attributes; platform codes on notes).  The
-surviving order ids then semi-join the notes and attributes, so those
-tables are aggregated only for candidate orders; adaptive execution
-broadcasts the candidate ids when it has measured them to be small and
-shuffles otherwise.  No item row is ever joined in, so no order row is
+surviving order ids are written once and counted (an ``IdSet``): their
+range filters the note and attribute scans, and up to a checked size they
+are broadcast to drop other orders' rows before the partial aggregation;
+a larger set joins after aggregating.  Either way no order's raw rows are
+shuffled to one task.  No item row is ever joined in, so no order row is
 multiplied and no de-duplication pass is needed.
 """
 
