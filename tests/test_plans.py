@@ -89,3 +89,22 @@ def test_core_reports_have_no_python_or_cartesian(spark, data_root):
         text = plan_text(df)
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in text
+
+
+def test_id_sets_filter_by_range_and_fold_before_shuffling(spark):
+    from pyspark.sql import functions as F
+
+    from orderlens.operators.joins import IdSet
+
+    rows = spark.range(0, 10_000).select((F.col("id") % 500).alias("k"), F.col("id").alias("v"))
+    ids = IdSet.of(spark.range(100, 110).withColumnRenamed("id", "k"), "k")
+    assert (ids.size, ids.lo, ids.hi) == (10, 100, 109)
+    folded = ids.aggregate(rows, "k", lambda r: r.groupBy("k").agg(F.count(F.lit(1)).alias("n")))
+    text = plan_text(folded)
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text
+    assert sorted(tuple(r) for r in folded.collect()) == [(k, 20) for k in range(100, 110)]
+    big = IdSet(ids.frame, ids.size, ids.lo, ids.hi, max_broadcast=0)
+    again = big.aggregate(rows, "k", lambda r: r.groupBy("k").agg(F.count(F.lit(1)).alias("n")))
+    assert sorted(tuple(r) for r in again.collect()) == [(k, 20) for k in range(100, 110)]
+    empty = IdSet.of(spark.range(0).withColumnRenamed("id", "k"), "k")
+    assert empty.aggregate(rows, "k", lambda r: r.groupBy("k").count()).count() == 0
