@@ -15,6 +15,8 @@ sheet_stale_cells, report_version_diff, sheet_user_entered_values
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -253,7 +255,7 @@ def run_sheet_user_entered_values(spark: SparkSession, data_dir: str) -> DataFra
 def run_remote_sheet_push(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pushes to the offline folder client and returns the pushed ranges read back."""
     folder = new_work_dir(spark, "remote-sheet")
-    payloads = remote_sheet_push(*_std(spark, data_dir), lambda: sheet.FolderSheetClient(folder))
+    payloads = remote_sheet_push(*_std(spark, data_dir), functools.partial(sheet.FolderSheetClient, folder))
     sent = spark.read.option("multiLine", "true").json(folder.replace("file:", "", 1) if folder.startswith("file:") else folder)
     return payloads.join(sent.select(F.col("range").alias("a1_range")), "a1_range", "left_semi")
 

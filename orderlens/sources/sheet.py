@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 import time
 from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -152,6 +154,10 @@ def push_payloads(payloads: DataFrame, client_factory: Callable[[], object], max
     repeated send (a retry, or a re-run task) writes the same cells again.
     """
 
+    # Tasks unpickle the client code from the task itself, so workers need not
+    # have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
     def send(rows):
         client = client_factory()
         for row in rows:
