@@ -73,7 +73,7 @@ class IdSet:
     * a larger set is joined after the aggregation, whose output holds one
       row per entity, so the join keys are unique on both sides.
 
-    The ids are written to the shared checkpoint folder once, so the plans
+    The ids are written to a table in the shared folder once, so the plans
     that use them do not recompute them.
     """
 
@@ -86,11 +86,10 @@ class IdSet:
 
     @classmethod
     def of(cls, df: DataFrame, column: str, max_broadcast: int | None = None) -> "IdSet":
-        from orderlens.session import shared_dir
+        from orderlens.sources.store import materialize
 
-        shared_dir(df.sparkSession)
-        frame = df.select(F.col(column).alias("_id")).where(F.col("_id").isNotNull()).distinct() \
-            .checkpoint(eager=True)
+        frame = materialize(df.select(F.col(column).alias("_id")).where(F.col("_id").isNotNull()).distinct(),
+                            "ids")
         stats = frame.agg(F.count(F.lit(1)).alias("n"), F.min("_id").alias("lo"), F.max("_id").alias("hi")).first()
         return cls(frame, stats["n"], stats["lo"], stats["hi"], max_broadcast)
 

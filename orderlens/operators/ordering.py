@@ -12,9 +12,9 @@ distributed steps instead:
    give each partition its starting offset by a running sum, and that
    small table is joined back by broadcast.
 
-The sorted rows are checkpointed to the shared checkpoint folder first, so
-the ids the counts are taken from are the ids that get numbered, even if
-an executor is lost and work is redone.
+The sorted rows and their positions are written once to a table in the
+shared folder, so the positions the counts are taken from are the
+positions that get numbered, even if an executor is lost and work is redone.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.session import shared_dir
+from orderlens.sources.store import materialize
 
 _POSITION_BITS = 33
 
@@ -42,8 +42,7 @@ def address_rows(df: DataFrame, order_by: Sequence[Column], first_row: int = 2,
     """
     ordered = df.orderBy(*order_by).withColumn("_mono", F.monotonically_increasing_id())
     if checkpoint:
-        shared_dir(df.sparkSession)
-        ordered = ordered.checkpoint(eager=True)
+        ordered = materialize(ordered, "row-positions")
     located = (ordered.withColumn("_part", F.shiftright(F.col("_mono"), _POSITION_BITS))
                .withColumn("_pos", F.col("_mono").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))))
     # One row per partition: bounded by the partition count, not by the data.

@@ -6,8 +6,8 @@ of orders and contacts: each round, every contact takes the smallest label
 of its orders and every order the smallest label of its contacts, until no
 label changes.  Each round is two aggregations (partial aggregation folds
 a contact shared by millions of orders before the shuffle) and the labels
-are checkpointed to the shared checkpoint folder, so lineage stays short
-and a lost executor only repeats the current round.
+are written to a table in the shared folder, so lineage stays short and a
+lost executor only repeats the current round.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.text import month_start
 from orderlens.operators.attributes import pivot_attributes
 from orderlens.operators.filters import valid_orders
-from orderlens.session import shared_dir
+from orderlens.sources.store import materialize
 from orderlens.sources.tables import ShopTables
 
 
@@ -47,15 +47,13 @@ def order_contacts(tables: ShopTables) -> tuple[DataFrame, DataFrame]:
 
 def contact_components(orders: DataFrame, edges: DataFrame) -> DataFrame:
     """``order_id, component`` (the smallest order id linked to it)."""
-    spark = orders.sparkSession
-    shared_dir(spark)
-    edges = edges.checkpoint(eager=True)
-    labels = edges.groupBy("order_id").agg(F.min("order_id").alias("label")).checkpoint(eager=True)
+    edges = materialize(edges, "contact-edges")
+    labels = materialize(edges.groupBy("order_id").agg(F.min("order_id").alias("label")), "contact-labels")
     while True:
         contact_label = (edges.join(labels, "order_id").groupBy("contact")
                          .agg(F.min("label").alias("c_label")))
-        new_labels = (edges.join(contact_label, "contact").groupBy("order_id")
-                      .agg(F.min("c_label").alias("label"))).checkpoint(eager=True)
+        new_labels = materialize(edges.join(contact_label, "contact").groupBy("order_id")
+                                 .agg(F.min("c_label").alias("label")), "contact-labels")
         changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "order_id")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = new_labels

@@ -198,7 +198,7 @@ def remote_sheet_push(tables: ShopTables, start, end, client_factory, rows_per_b
     """Send the channel report's blocks to the spreadsheet service and return
     the blocks that were sent."""
     payloads = report_grid_payloads(tables, start, end, rows_per_block)
-    payloads = payloads.checkpoint(eager=True)
+    payloads = store.materialize(payloads, "payloads")
     sheet.push_payloads(payloads, client_factory, max_parallel=max_parallel)
     return payloads
 

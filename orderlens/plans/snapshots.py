@@ -215,7 +215,7 @@ def run_order_lines_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_shop_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "snapshots")
     stats = ingest_snapshots(_std(spark, data_dir), folder)
-    return stats.checkpoint(eager=True)
+    return store.materialize(stats, "ingest-stats")
 
 
 def run_monthly_product_order_reports(spark: SparkSession, data_dir: str) -> DataFrame:

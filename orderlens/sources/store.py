@@ -138,3 +138,17 @@ def read_covering(spark: SparkSession, folder: str, schema: str, partition_col:
         part = spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{version}")
         result = result.unionByName(part.where(F.col(partition_col).cast("string").isin(mine)))
     return result
+
+
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared folder and read it back.
+
+    This cuts the lineage like a checkpoint, but computes the plan only once
+    (an eager checkpoint computes it for its count and again for its write),
+    and stores it columnar.  A lost executor re-reads the files.
+    """
+    from orderlens.session import new_work_dir
+
+    path = f"{new_work_dir(df.sparkSession, purpose)}/data"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
