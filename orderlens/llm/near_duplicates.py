@@ -160,6 +160,20 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5,
+                         percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` with all columns, one of each group of near duplicates (the smallest id).
+
+    Of rows that repeat an id one stays; rows without an id all stay.
+    """
+    groups = materialize(group_near_duplicates(docs, id_column, text_column, shingle_words, percent).where("doc_id is not null")
+                         .groupBy(F.col("doc_id").alias("__id")).agg(F.count("*").alias("rows"), F.max("kept").alias("kept"))
+                         .where("rows > 1 or not kept"), "near-duplicate-groups")
+    same = F.col(id_column) == F.col("__id")
+    repeated = docs.join(groups.where("kept"), same, "left_semi").dropDuplicates([id_column])
+    return docs.join(groups, same, "left_anti").unionByName(repeated)
+
+
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 percent of their three-word shingles."""
     return group_near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), shingle_words=3, percent=85)
