@@ -24,7 +24,7 @@ BLOCK = 2048
 #: Probabilities are shares of 2**15; magnitudes keep at least 2**12 of them.
 _TOTAL_BITS, _CLASS_BITS = 15, 12
 _PREDICTED = (1 << _TOTAL_BITS) - (1 << _CLASS_BITS)
-_TABLE_BITS = 11
+_TABLE_BITS = 10
 _REFRESH = 32
 _LOW32 = np.int64((1 << 32) - 1)
 
@@ -35,7 +35,7 @@ class _Mixture:
     def __init__(self, blocks: int, classes: int):
         self.lane = np.arange(blocks)
         self.classes = classes
-        self.tables = [np.zeros(blocks << _TABLE_BITS, dtype=np.int64) for _ in range(2)]
+        self.tables = [np.zeros(blocks << _TABLE_BITS, dtype=np.int32) for _ in range(2)]
         self.success = [np.full(blocks * 4, 1024, dtype=np.int64) for _ in range(2)]
         self.counts = np.ones(blocks * classes, dtype=np.int64)
         self.last = np.zeros(blocks, dtype=np.int64)
@@ -44,29 +44,40 @@ class _Mixture:
 
     def predict(self) -> None:
         if self.steps % _REFRESH == 0:
-            sums = np.cumsum(self.counts.reshape(-1, self.classes), axis=1)
+            sums = np.cumsum(self.counts.reshape(self.classes, -1), axis=0)
             room = (1 << _CLASS_BITS) - self.classes
-            self.bounds = np.zeros((len(self.lane), self.classes + 1), dtype=np.int64)
-            self.bounds[:, 1:] = sums * room // sums[:, -1:] + np.arange(1, self.classes + 1)
+            self.bounds = np.zeros((self.classes + 1, len(self.lane)), dtype=np.int16)
+            self.bounds[1:] = sums * room // sums[-1] + np.arange(1, self.classes + 1)[:, None]
         shift = np.int64(32 - _TABLE_BITS)
         base = self.lane << _TABLE_BITS
         self.slots = [base + (((self.last_two * 2654435761) & _LOW32) >> shift), base + (((self.last * 2246822519) & _LOW32) >> shift)]
-        entries = [table[slot] for table, slot in zip(self.tables, self.slots, strict=True)]
+        entries = [table.take(slot).astype(np.int64) for table, slot in zip(self.tables, self.slots, strict=True)]
         self.guess = [entry >> 2 for entry in entries]
         self.trust = [(self.lane << 2) + (entry & 3) for entry in entries]
-        self.second = 1 + ((_PREDICTED - 2) * self.success[0][self.trust[0]] >> 12)
-        first = 1 + ((_PREDICTED - 1 - self.second) * self.success[1][self.trust[1]] >> 12)
+        self.second = 1 + ((_PREDICTED - 2) * self.success[0].take(self.trust[0]) >> 12)
+        first = 1 + ((_PREDICTED - 1 - self.second) * self.success[1].take(self.trust[1]) >> 12)
         # Equal guesses need only one share.
         self.both = self.second + np.where(self.guess[0] == self.guess[1], 1, first)
         self.rest = (1 << _TOTAL_BITS) - self.both
 
+    def range_of(self, magnitude: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and width of each block's magnitude class within the share of order 0."""
+        place = magnitude * len(self.lane) + self.lane
+        start = self.bounds.take(place) * self.rest >> _CLASS_BITS
+        return start, (self.bounds.take(place + len(self.lane)) * self.rest >> _CLASS_BITS) - start
+
+    def class_at(self, target: np.ndarray) -> np.ndarray:
+        """The magnitude class whose range holds a target within the share of order 0."""
+        most = ((((target + 1) << _CLASS_BITS) - 1) // self.rest).astype(np.int16)
+        return np.add.reduce(self.bounds[1:-1] <= most, axis=0, dtype=np.uint8).astype(np.int64)
+
     def learn(self, ids: np.ndarray, magnitude: np.ndarray) -> None:
         for table, slot, guess, trust, success in zip(self.tables, self.slots, self.guess, self.trust, self.success, strict=True):
             hit = guess == ids
-            now = success[trust]
+            now = success.take(trust)
             success[trust] = now + ((hit * 4064 - now) >> 4)
             table[slot] = (ids << 2) + np.where(hit, np.minimum((trust & 3) + 1, 3), 0)
-        self.counts[self.lane * self.classes + magnitude] += 24
+        self.counts[magnitude * len(self.lane) + self.lane] += 24
         self.last_two = (self.last * 40503 + ids * 7919 + 1) & _LOW32
         self.last = ids
         self.steps += 1
@@ -78,7 +89,7 @@ def _magnitudes(ids: np.ndarray) -> np.ndarray:
 
 
 def encode(ids: np.ndarray) -> bytes:
-    """The compressed form of a sequence of ids below 2**31; :func:`decode` restores it."""
+    """The compressed form of a sequence of ids below 2**29; :func:`decode` restores it."""
     ids = np.asarray(ids, dtype=np.int64)
     blocks = -(-len(ids) // BLOCK)
     length = min(BLOCK, len(ids))
@@ -105,8 +116,7 @@ def encode(ids: np.ndarray) -> bytes:
     for step in range(length):
         now, size = steps[step], sizes[step]
         mixture.predict()
-        start = mixture.bounds[mixture.lane, size] * mixture.rest >> _CLASS_BITS
-        width = (mixture.bounds[mixture.lane, size + 1] * mixture.rest >> _CLASS_BITS) - start
+        start, width = mixture.range_of(size)
         second, first = now == mixture.guess[0], now == mixture.guess[1]
         guessed = second | first
         start = np.where(second, 0, np.where(first, mixture.second, mixture.both + start))
@@ -164,12 +174,11 @@ def decode(data: bytes) -> np.ndarray:
         mixture.predict()
         unit = span >> _TOTAL_BITS
         target = np.minimum(code // unit, (1 << _TOTAL_BITS) - 1)
-        scaled = mixture.bounds * mixture.rest[:, None] >> _CLASS_BITS
-        magnitude = (scaled[:, 1:-1] <= (target - mixture.both)[:, None]).sum(axis=1)
+        magnitude = mixture.class_at(np.maximum(target - mixture.both, 0))
         second, guessed = target < mixture.second, target < mixture.both
-        lower, upper = scaled[mixture.lane, magnitude], scaled[mixture.lane, magnitude + 1]
+        lower, width = mixture.range_of(magnitude)
         start = np.where(second, 0, np.where(guessed, mixture.second, mixture.both + lower))
-        width = np.where(second, mixture.second, np.where(guessed, mixture.both - mixture.second, upper - lower))
+        width = np.where(second, mixture.second, np.where(guessed, mixture.both - mixture.second, width))
         code, span = code - start * unit, width * unit
         shift_in()
         span = span >> np.where(guessed, 0, magnitude)

@@ -31,7 +31,7 @@ class WordTokenizer:
     Each distinct word is tokenised once and remembered, up to ``most_words`` at a time.
     """
 
-    def __init__(self, definition: str, most_words: int = 400_000):
+    def __init__(self, definition: str, most_words: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
