@@ -19,10 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.llm.text_bytes import Texts, map_texts, runs_of_words
+from orderlens.llm.text_bytes import Texts, hash_filter, map_texts, may_hold, runs_of_words
 
-#: Bits of the filter that keeps words of documents which no item can hold away from the join.
-FILTER_BITS = 24
 #: Letters, digits and every byte of a character beyond ASCII.
 _WORD = np.array([48 <= b <= 57 or 97 <= b <= 122 or b >= 128 for b in range(256)])
 
@@ -68,8 +66,7 @@ def _seeds(seed_words: int, bitmap: np.ndarray | None = None):
         runs = runs_of_words(texts.hashes(starts, ends), seed_words)
         keep = owner[:len(runs)] == owner[seed_words - 1:seed_words - 1 + len(runs)]
         if bitmap is not None:
-            bit = (runs >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-            keep &= (bitmap[bit >> 3] >> (bit & 7) & 1).astype(bool)
+            keep &= may_hold(bitmap, runs)
         at = np.flatnonzero(keep)
         offsets = pa.array(np.searchsorted(owner[at], np.arange(texts.count + 1)).astype(np.int32))
         words = np.searchsorted(owner, np.arange(texts.count + 1))
@@ -87,15 +84,6 @@ def _seed_table(rows: DataFrame, keys: list[str], seed_words: int, place: str, b
         *keys, "n_words", F.col("seed.seeds").alias("seed"), F.col("seed.places").alias(place))
 
 
-def _filter(seeds: DataFrame) -> np.ndarray:
-    """A bitmap of the leading bits of all seeds: 2 MB however many there are."""
-    rows = (seeds.select(F.shiftrightunsigned("seed", 64 - FILTER_BITS).alias("bit")).groupBy(F.expr("int(bit div 32)").alias("word"))
-            .agg(F.expr("bit_or(shiftleft(1L, int(bit % 32)))").alias("bits"))).toPandas()
-    bitmap = np.zeros(1 << (FILTER_BITS - 5), dtype="<u4")
-    bitmap[rows["word"].to_numpy(dtype=np.int64)] = rows["bits"].to_numpy(dtype=np.int64)
-    return bitmap.view(np.uint8)
-
-
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                             item_column: str = "item_id", item_text_column: str = "text", seed_words: int = 5,
                             coverage: float = 0.6) -> DataFrame:
@@ -108,7 +96,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: st
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_column).alias("item_id"), F.coalesce(F.col(item_text_column), F.lit("")).alias("text"))
     item_seeds = _seed_table(items, ["item_id"], seed_words, "item_place").withColumnRenamed("n_words", "item_words")
-    bitmap = spark.sparkContext.broadcast(_filter(item_seeds))
+    # Words that no item can hold never reach the join.
+    bitmap = spark.sparkContext.broadcast(hash_filter(item_seeds.select("seed")))
     rows = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     doc_seeds = _seed_table(rows.withColumn("text_key", F.xxhash64("text")), ["doc_id", "text_key"], seed_words, "place", bitmap)
     shared = (doc_seeds.drop("n_words").join(item_seeds, "seed").groupBy("doc_id", "text_key", "item_id", "item_words")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.llm.text_bytes import Texts, map_texts, mix, runs_of_words
+from orderlens.llm.text_bytes import Texts, hash_filter, map_texts, may_hold, mix, runs_of_words
 from orderlens.operators.components import connected_components
 from orderlens.sources.store import materialize
 
@@ -135,8 +135,11 @@ def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     equal = present.select("set_key", "n_shingles", "id").join(copied, ["set_key", "n_shingles"]).select(
         F.col("first").alias("left"), F.col("id").alias("right"))
     pairs = materialize(_candidate_pairs(first.select(F.col("first").alias("id"), "keys")), "candidate-pairs")
-    wanted = pairs.select("id").union(pairs.select("centre")).distinct()
-    sets = map_texts(rows.join(wanted, "id"), "text", [T.StructField("shingles", T.ArrayType(T.LongType()))], lambda: _full_set(shingle_words))
+    # Sets are needed only for members of pairs: a filter on ids spares all other texts, and none is shuffled.
+    wanted = docs.sparkSession.sparkContext.broadcast(hash_filter(pairs.select(F.explode(F.array(F.xxhash64("id"), F.xxhash64("centre"))))))
+    sets = map_texts(rows.where("id is not null").withColumn("hash", F.xxhash64("id")), "text",
+                     [T.StructField("shingles", T.ArrayType(T.LongType()))], lambda: _full_set(shingle_words),
+                     choose=lambda batch: may_hold(wanted.value, batch.column(2).to_numpy())).drop("hash")
     sets = materialize(sets, "shingle-sets")
     both = (pairs.join(sets, "id").withColumnRenamed("shingles", "own")
             .join(sets.withColumnRenamed("id", "centre"), "centre"))

@@ -93,12 +93,13 @@ def runs_of_words(hashes: np.ndarray, length: int) -> np.ndarray:
 
 
 def map_texts(docs: DataFrame, text_column: str, fields: list[T.StructField],
-              make: Callable[[], Callable[[pa.Array], list[pa.Array]]], keep_text: bool = False) -> DataFrame:
+              make: Callable[[], Callable[[pa.Array], list[pa.Array]]], keep_text: bool = False,
+              choose: Callable[[pa.RecordBatch], np.ndarray] | None = None) -> DataFrame:
     """Add columns computed from the text by array code.
 
     ``make()`` runs once per task and returns the function from a run of texts to the new
     columns.  A column of ``docs`` with the name of a new one is replaced.  The text itself
-    comes back from Python only with ``keep_text``.
+    comes back from Python only with ``keep_text``.  ``choose`` marks the rows of a batch that stay.
     """
     new = {field.name.lower() for field in fields}
     kept = docs.select([F.col(f"`{name}`") for name in docs.columns if name.lower() not in new])
@@ -109,8 +110,27 @@ def map_texts(docs: DataFrame, text_column: str, fields: list[T.StructField],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in batches:
-            for part in slices(batch, text_column):
+            for part in slices(batch.filter(pa.array(choose(batch))) if choose else batch, text_column):
                 column = part.column(part.schema.get_field_index(text_column))
                 yield pa.RecordBatch.from_arrays([*[part.column(i) for i in returned], *compute(column)], names=names)
 
     return kept.mapInArrow(run, schema)
+
+
+#: Bits of the filter that :func:`hash_filter` builds: 2 MB however many values it holds.
+FILTER_BITS = 24
+
+
+def hash_filter(values: DataFrame) -> np.ndarray:
+    """A bitmap of the leading bits of the 64-bit hashes in the only column of ``values``."""
+    rows = (values.toDF("hash").select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("bit")).groupBy(F.expr("int(bit div 32)").alias("word"))
+            .agg(F.expr("bit_or(shiftleft(1L, int(bit % 32)))").alias("bits"))).toPandas()
+    bitmap = np.zeros(1 << (FILTER_BITS - 5), dtype="<u4")
+    bitmap[rows["word"].to_numpy(dtype=np.int64)] = rows["bits"].to_numpy(dtype=np.int64)
+    return bitmap.view(np.uint8)
+
+
+def may_hold(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """False for each hash that is certainly not in the filter."""
+    bit = (hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    return (bitmap[bit >> 3] >> (bit & 7) & 1).astype(bool)
