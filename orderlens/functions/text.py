@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # with white space allowed around it.
 PLAIN_DECIMAL_PATTERN = r"^\s*(-?[0-9]{1,16}(\.[0-9]{1,2})?)\s*$"
 # Whole numbers written with ASCII digits only.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"\A[0-9]+\z"
 # The sheet's time format.
 SHEET_TIME_FORMAT = "MM/dd/yyyy HH:mm:ss"
 

@@ -54,48 +54,34 @@ def left_join_order_details(posts: DataFrame, attributes: DataFrame, notes: Data
             .join(notes, F.col("id") == notes["order_id"], "left").drop("order_id"))
 
 
-# Largest id set broadcast to every task as a pre-filter: 8-byte ids, about 80 MB in a hash set.
-MAX_BROADCAST_IDS = 10_000_000
-
-
 class IdSet:
-    """A materialized set of entity ids with its checked size and range.
+    """A materialized set of entity ids with its size and range.
 
     Restricting a large table (attributes, notes) to candidate entities and
     then aggregating by entity must never shuffle raw rows by entity: one
-    entity may hold a tenth of the table and would land in one task.  So:
-
-    * the ids' smallest and largest values become a range filter at the
-      scan, so snapshots sorted by entity skip row groups and databases
-      filter rows;
-    * a set of at most ``max_broadcast`` ids is broadcast and filters rows
-      before the map-side partial aggregation (no raw-row shuffle at all);
-    * a larger set is joined after the aggregation, whose output holds one
-      row per entity, so the join keys are unique on both sides.
+    entity may hold a tenth of the table and would land in one task.  So the
+    ids' smallest and largest values filter the scan, the rows that remain
+    are folded per entity (partially before the shuffle), and only then
+    joined to the ids: both sides hold a key once.  Spark chooses how to join.
 
     The ids are written to a table in the shared folder once, so the plans
     that use them do not recompute them.
     """
 
-    def __init__(self, frame: DataFrame, size: int, lo=None, hi=None, max_broadcast: int | None = None):
+    def __init__(self, frame: DataFrame, size: int, lo=None, hi=None):
         self.frame = frame
         self.size = size
         self.lo = lo
         self.hi = hi
-        self.max_broadcast = MAX_BROADCAST_IDS if max_broadcast is None else max_broadcast
 
     @classmethod
-    def of(cls, df: DataFrame, column: str, max_broadcast: int | None = None) -> "IdSet":
+    def of(cls, df: DataFrame, column: str) -> "IdSet":
         from orderlens.sources.store import materialize
 
         frame = materialize(df.select(F.col(column).alias("_id")).where(F.col("_id").isNotNull()).distinct(),
                             "ids")
         stats = frame.agg(F.count(F.lit(1)).alias("n"), F.min("_id").alias("lo"), F.max("_id").alias("hi")).first()
-        return cls(frame, stats["n"], stats["lo"], stats["hi"], max_broadcast)
-
-    @property
-    def small(self) -> bool:
-        return self.size <= self.max_broadcast
+        return cls(frame, stats["n"], stats["lo"], stats["hi"])
 
     def ids(self, name: str) -> DataFrame:
         return self.frame.withColumnRenamed("_id", name)
@@ -109,14 +95,10 @@ class IdSet:
     def filter(self, rows: DataFrame, key: str) -> DataFrame:
         """Rows whose key is in the set; for rows not aggregated by that key afterwards."""
         rows = self.in_range(rows, key)
-        ids = F.broadcast(self.frame) if self.small else self.frame
-        return rows.join(ids, rows[key] == ids["_id"], "left_semi")
+        return rows.join(self.frame, rows[key] == self.frame["_id"], "left_semi")
 
     def aggregate(self, rows: DataFrame, key: str, aggregate) -> DataFrame:
         """``aggregate(rows)`` (grouped by ``key``) for the entities in the set."""
-        rows = self.in_range(rows, key)
-        if self.small:
-            return aggregate(rows.join(F.broadcast(self.frame), rows[key] == F.col("_id"), "left_semi"))
-        grouped = aggregate(rows)
+        grouped = aggregate(self.in_range(rows, key))
         # An inner join on unique keys: Catalyst keeps it above the aggregation.
         return grouped.join(self.frame, grouped[key] == F.col("_id"), "inner").drop("_id")

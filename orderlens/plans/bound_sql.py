@@ -26,27 +26,27 @@ _PLATFORM_MAP = "map(" + ", ".join(f"'{k}', '{v}'" for k, v in PLATFORM_LABELS.i
 def _report_text(start: str, end: str, products: str, platforms: str) -> str:
     return f"""
 WITH orders AS (
-  SELECT p.id FROM posts p
+  SELECT p.id FROM {{posts}} p
   WHERE p.post_status IS NOT NULL AND p.post_status NOT IN ('trash', 'wc-cancelled')
     AND p.post_type = 'shop_order'
     AND p.post_date BETWEEN CAST({start} AS TIMESTAMP_NTZ) AND CAST({end} AS TIMESTAMP_NTZ)
-    AND p.id IN (SELECT i.order_id FROM order_items i
+    AND p.id IN (SELECT i.order_id FROM {{order_items}} i
                  WHERE i.order_item_type = 'line_item'
-                   AND i.order_item_id IN (SELECT m.order_item_id FROM order_itemmeta m
+                   AND i.order_item_id IN (SELECT m.order_item_id FROM {{order_itemmeta}} m
                                            WHERE m.meta_key = '_product_id'
                                              AND array_contains({products}, m.meta_value)))
 ), notes AS (
   SELECT order_id, min(struct(date_time IS NULL AS t_null, date_time AS t, ord_category IS NULL AS c_null,
                               ord_category AS c)) AS first
-  FROM order_notes
-  WHERE array_contains({platforms}, ord_category) AND order_id IN (SELECT id FROM orders)
+  FROM {{order_notes}}
+  WHERE array_contains({platforms}, ord_category)
   GROUP BY order_id
 ), attrs AS (
   SELECT post_id,
          max(CASE WHEN meta_key = '_billing_phone' THEN meta_value END) AS phone_number,
          max(CASE WHEN meta_key = '_shipping_first_name' THEN meta_value END) AS name,
          max(CASE WHEN meta_key = '_order_total' THEN meta_value END) AS total_order
-  FROM postmeta WHERE post_id IN (SELECT id FROM orders)
+  FROM {{postmeta}}
   GROUP BY post_id
 )
 SELECT o.id,
@@ -77,20 +77,17 @@ def bind_value(value):
     return value
 
 
-def parameterized_query(spark: SparkSession, sql: str, args: dict | list) -> DataFrame:
+def parameterized_query(spark: SparkSession, sql: str, args: dict | list, **tables: DataFrame) -> DataFrame:
     """Run SQL text with parameters bound by name (``:name``, a dict) or by
     position (``?``, a list).  Values are never spliced into the text; test
-    list parameters with ``array_contains(:name, column)``."""
-    if isinstance(args, dict):
-        return spark.sql(sql, args={k: bind_value(v) for k, v in args.items()})
-    return spark.sql(sql, args=[bind_value(v) for v in args])
+    list parameters with ``array_contains(:name, column)``.  ``{name}`` in the
+    text stands for the table passed under that name, so the caller's own
+    views stay as they are."""
+    bound = {k: bind_value(v) for k, v in args.items()} if isinstance(args, dict) else [bind_value(v) for v in args]
+    return spark.sql(sql, args=bound, **tables)
 
 
-def register_tables(tables: ShopTables, names=("posts", "postmeta", "order_notes", "order_items",
-                                                "order_itemmeta")) -> None:
-    """Expose the tables to SQL text under their own names (session-scoped views)."""
-    for name in names:
-        tables.table(name).createOrReplaceTempView(name)
+SHOP_TABLES = ("posts", "postmeta", "order_notes", "order_items", "order_itemmeta")
 
 
 def bound_arguments(start, end, products, platforms) -> dict:
@@ -104,12 +101,12 @@ def sql_bound_order_report(tables: ShopTables, start, end, products, platforms="
                            positional: bool = False) -> DataFrame:
     """Run the report text with its parameters bound by name (or by position)."""
     spark: SparkSession = tables.spark
-    register_tables(tables)
+    frames = {name: tables.table(name) for name in SHOP_TABLES}
     args = bound_arguments(start, end, products, platforms)
     if positional:
         values = [args["startDate"], args["endDate"], args["productList"], args["platform"]]
-        return parameterized_query(spark, BOUND_REPORT_POSITIONAL, values)
-    return parameterized_query(spark, BOUND_REPORT_NAMED, args)
+        return parameterized_query(spark, BOUND_REPORT_POSITIONAL, values, **frames)
+    return parameterized_query(spark, BOUND_REPORT_NAMED, args, **frames)
 
 
 def run_sql_bound_order_report(spark: SparkSession, data_dir: str) -> DataFrame:

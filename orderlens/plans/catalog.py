@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,16 +37,13 @@ def product_catalog(stock: DataFrame, brand: str | None = None) -> DataFrame:
 
 
 def pattern_is_valid(spark: SparkSession, pattern: str) -> bool:
-    """Whether the JVM's regular-expression engine accepts ``pattern``.
-
-    Checked once on a one-row frame, so an invalid search matches nothing
-    instead of failing every task.
-    """
+    """Whether the JVM's regular-expression engine accepts ``pattern``, so that
+    an invalid search matches nothing instead of failing every task."""
     try:
-        spark.range(1).select(F.lit("x").rlike(pattern).alias("ok")).collect()
-        return True
-    except Exception:
+        spark.sparkContext._jvm.java.util.regex.Pattern.compile(pattern)
+    except IllegalArgumentException:
         return False
+    return True
 
 
 def search_condition(spark: SparkSession, pattern: str | None, name_col: str = "product_name",

@@ -1,13 +1,9 @@
 """Buyers behind orders: contact components and first-time phones.
 
 Contact components link orders that share a billing phone or e-mail,
-transitively.  They are found by label propagation on the bipartite graph
-of orders and contacts: each round, every contact takes the smallest label
-of its orders and every order the smallest label of its contacts, until no
-label changes.  Each round is two aggregations (partial aggregation folds
-a contact shared by millions of orders before the shuffle) and the labels
-are written to a table in the shared folder, so lineage stays short and a
-lost executor only repeats the current round.
+transitively: every order is linked to the smallest order of each of its
+contacts, and the components of those links are found in a number of rounds
+that grows with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -17,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.text import month_start
 from orderlens.operators.attributes import pivot_attributes
+from orderlens.operators.components import connected_components
 from orderlens.operators.filters import valid_orders
 from orderlens.sources.store import materialize
 from orderlens.sources.tables import ShopTables
@@ -48,19 +45,12 @@ def order_contacts(tables: ShopTables) -> tuple[DataFrame, DataFrame]:
 def contact_components(orders: DataFrame, edges: DataFrame) -> DataFrame:
     """``order_id, component`` (the smallest order id linked to it)."""
     edges = materialize(edges, "contact-edges")
-    labels = materialize(edges.groupBy("order_id").agg(F.min("order_id").alias("label")), "contact-labels")
-    while True:
-        contact_label = (edges.join(labels, "order_id").groupBy("contact")
-                         .agg(F.min("label").alias("c_label")))
-        new_labels = materialize(edges.join(contact_label, "contact").groupBy("order_id")
-                                 .agg(F.min("c_label").alias("label")), "contact-labels")
-        changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "order_id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
-            break
-    return (orders.join(labels, "order_id", "left")
-            .select("order_id", F.coalesce(F.col("label"), F.col("order_id")).alias("component")))
+    # All orders of a contact are linked through its smallest one; stored first, so that Spark
+    # can split the join of a contact that very many orders share.
+    least = materialize(edges.groupBy("contact").agg(F.min("order_id").alias("least")), "contact-least")
+    groups = connected_components(edges.join(least, "contact"), "order_id", "least")
+    return (orders.join(groups, orders["order_id"] == groups["node"], "left")
+            .select("order_id", F.coalesce(F.col("component"), F.col("order_id")).alias("component")))
 
 
 def customer_contact_components(tables: ShopTables) -> DataFrame:

@@ -3,26 +3,24 @@
 product_order_sheet_sync / channel_order_sheet_sync
     The whole sheet after writing a report from row 2 (overlay or replace),
     stored block by block in a target table.
-report_grid_payloads, remote_sheet_push
+report_grid_payloads, product_report_remote_push
     Bounded update requests with fixed A1 ranges, and their delivery with
     capped parallelism and retries.
 report_row_addresses, report_cell_coercion, report_file_export
     Row numbers, typed cells and a CSV export of the reports.
-sheet_stale_cells, report_version_diff, sheet_user_entered_values
-    What an overlay write leaves behind, how the sheet differs from a fresh
-    report, and what the sheet shows when it parses typed-in text itself.
+sheet_stale_cells, report_version_diff
+    What an overlay write leaves behind, and how the sheet differs from a
+    fresh report.
 """
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.dictionaries import REPORT_ATTRIBUTE_KEYS
 from orderlens.functions.labels import expand_platforms, platform_label
-from orderlens.functions.text import format_sheet_time, format_short_time, parse_sheet_time
+from orderlens.functions.text import format_sheet_time
 from orderlens.operators.coerce import coerce_cells
 from orderlens.operators.ordering import address_rows
 from orderlens.plans import params
@@ -162,45 +160,17 @@ def report_version_diff(tables: ShopTables, start, end, products, platforms="All
     return joined.select("id", status.alias("status")).where(F.col("status").isNotNull())
 
 
-# What the sheet makes of typed-in text: numbers, dates and formulas are parsed
-# by the sheet (US locale), everything else stays text.
-_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
-_GROUPED_NUMBER = r"^\s*[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?\s*$"
+def product_report_payloads(tables: ShopTables, start, end, products, platforms="All", rows_per_block: int = 1000) -> DataFrame:
+    """The product report as bounded sheet updates from row 2 on, every cell as text."""
+    grid = product_report_grid(tables, start, end, products, platforms)
+    return sheet.grid_payloads(grid.withColumn("place", F.col("row_no") - 1), "place", None, list(sheet.SHEET_COLUMNS), rows_per_block)
 
 
-def sheet_user_entered_values(tables: ShopTables, start, end, products, platforms="All") -> DataFrame:
-    """Each cell of the product report grid with what the sheet shows when it
-    parses typed-in text: ``shown_type`` is number, date_time, formula or text,
-    and ``shown_value`` the displayed value (numbers lose leading zeros and a
-    plus sign, dates follow month/day order, formulas are not evaluated here)."""
-    grid = product_report_grid(tables, start, end, products, platforms)
-    cells = grid.select("row_no", F.explode(F.array(*[
-        F.struct(F.lit(letter).alias("sheet_column"), F.col(c).alias("sent"))
-        for letter, c in zip(sheet.SHEET_LETTERS, sheet.SHEET_COLUMNS)])).alias("cell")).select("row_no", "cell.*")
-    text = F.col("sent")
-    as_time = parse_sheet_time(text)
-    number = F.when(text.rlike(_NUMBER), F.trim(text).try_cast("decimal(38,10)")) \
-        .when(text.rlike(_GROUPED_NUMBER), F.regexp_replace(F.trim(text), ",", "").try_cast("decimal(38,10)"))
-    kind = (F.when(text.isNull(), F.lit("empty"))
-            .when(text.startswith("="), F.lit("formula"))
-            .when(number.isNotNull(), F.lit("number"))
-            .when(as_time.isNotNull(), F.lit("date_time"))
-            .otherwise(F.lit("text")))
-    shown = (F.when(kind == "number", F.regexp_replace(F.regexp_replace(number.cast("string"), r"0+$", ""), r"\.$", ""))
-             .when(kind == "date_time", format_short_time(as_time))
-             .when(kind == "formula", text)
-             .otherwise(text))
-    return cells.select("row_no", "sheet_column", "sent", kind.alias("shown_type"), shown.alias("shown_value"))
-
-
-def remote_sheet_push(tables: ShopTables, start, end, client_factory, rows_per_block: int = 1000,
-                      max_parallel: int = 4) -> DataFrame:
-    """Send the channel report's blocks to the spreadsheet service and return
-    the blocks that were sent."""
-    payloads = report_grid_payloads(tables, start, end, rows_per_block)
-    payloads = store.materialize(payloads, "payloads")
-    sheet.push_payloads(payloads, client_factory, max_parallel=max_parallel)
-    return payloads
+def product_report_remote_push(tables: ShopTables, start, end, products, client_factory, platforms="All",
+                               rows_per_block: int = 1000, max_parallel: int = 4) -> DataFrame:
+    """Send the product report to the spreadsheet service and return the sheet rows it accepted."""
+    payloads = store.materialize(product_report_payloads(tables, start, end, products, platforms, rows_per_block), "payloads")
+    return sheet.accepted_rows(sheet.push_payloads(payloads, client_factory, max_parallel=max_parallel))
 
 
 def _std(spark, data_dir):
@@ -248,16 +218,15 @@ def run_report_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_version_diff(*_std(spark, data_dir), params.STANDARD_PRODUCTS, params.STANDARD_PLATFORMS)
 
 
-def run_sheet_user_entered_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sheet_user_entered_values(*_std(spark, data_dir), params.STANDARD_PRODUCTS, params.STANDARD_PLATFORMS)
+def run_product_report_remote_push(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sends the standard product report to the offline client."""
+    return product_report_remote_push(*_std(spark, data_dir), params.STANDARD_PRODUCTS, sheet.RecordingSheetClient, params.STANDARD_PLATFORMS)
 
 
 def run_remote_sheet_push(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pushes to the offline folder client and returns the pushed ranges read back."""
-    folder = new_work_dir(spark, "remote-sheet")
-    payloads = remote_sheet_push(*_std(spark, data_dir), functools.partial(sheet.FolderSheetClient, folder))
-    sent = spark.read.option("multiLine", "true").json(folder.replace("file:", "", 1) if folder.startswith("file:") else folder)
-    return payloads.join(sent.select(F.col("range").alias("a1_range")), "a1_range", "left_semi")
+    """The blocks of the standard product report that the offline client accepted, with their rows."""
+    rows = run_product_report_remote_push(spark, data_dir)
+    return rows.groupBy("a1_range").agg(F.min("row_no").alias("first_row"), F.max("row_no").alias("last_row"))
 
 
 # Reference SQL of the standard runs.
@@ -301,6 +270,13 @@ FROM (SELECT * FROM sheet_rows WHERE row_no >= 2) s FULL OUTER JOIN ({grid}) g O
 PRODUCT_ORDER_SHEET_SYNC_SQL = _overlay_sql(_PRODUCT_GRID)
 CHANNEL_ORDER_SHEET_SYNC_SQL = _overlay_sql(_CHANNEL_GRID)
 
+PRODUCT_REPORT_REMOTE_PUSH_SQL = f"""
+WITH g AS ({_PRODUCT_GRID}), b AS (SELECT *, (row_no - 2) // 1000 AS block FROM g)
+SELECT row_no, 'raw-data!A' || min(row_no) OVER (PARTITION BY block) || ':F' || max(row_no) OVER (PARTITION BY block) AS a1_range,
+       col_a, col_b, col_c, col_d, col_e, col_f
+FROM b
+"""
+
 REPORT_ROW_ADDRESSES_SQL = f"SELECT id, sheet_row FROM ({_PRODUCT_ROWS}) r"
 
 REPORT_CELL_COERCION_SQL = f"""

@@ -54,7 +54,7 @@ def item_attribute_pivot(itemmeta: DataFrame) -> DataFrame:
 def orders_without_notes(posts: DataFrame, order_notes: DataFrame, start, end) -> DataFrame:
     """Valid orders of the period with no note at all; every report drops them."""
     orders = valid_orders_in_period(posts, start, end)
-    return drop_ids(orders, order_notes.select("order_id"), "id", "order_id")
+    return drop_ids(orders, order_notes.select("order_id").distinct(), "id", "order_id")
 
 
 def run_valid_orders_in_period(spark: SparkSession, data_dir: str) -> DataFrame:

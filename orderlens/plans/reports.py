@@ -14,11 +14,9 @@ brand_order_report
 Plan shape of the product report: every selective test runs first and
 reaches the Parquet scans (status, type and period on posts; item type;
 key and product ids on item attributes; platform codes on notes).  The
-surviving order ids are written once and counted (an ``IdSet``): their
-range filters the note and attribute scans, and up to a checked size they
-are broadcast to drop other orders' rows before the partial aggregation;
-a larger set joins after aggregating.  Either way no order's raw rows are
-shuffled to one task.  No item row is ever joined in, so no order row is
+surviving order ids are written once (an ``IdSet``): their range filters
+the note and attribute scans, whose rows are folded per order before they
+meet the ids, so no order's raw rows are shuffled to one task.  No item row is ever joined in, so no order row is
 multiplied and no de-duplication pass is needed.
 """
 
@@ -42,6 +40,7 @@ from orderlens.plans import params
 from orderlens.plans import sqltext as _sql
 from orderlens.session import new_work_dir
 from orderlens.sources import sheet
+from orderlens.sources.store import materialize
 from orderlens.sources.tables import ShopTables
 
 PRODUCT_REPORT_COLUMNS = ("id", "create_time", "ord_category", "phone_number", "name", "total_order")
@@ -112,7 +111,7 @@ def channel_report_rows(tables: ShopTables, start, end,
                               "date_time", lo, hi)
     # Notes are folded to one per order before meeting the posts, so the join keys are unique.
     notes = one_row_per_order(notes)
-    notes = notes.join(posts, notes["order_id"] == posts["id"], "inner").drop("id")
+    notes = materialize(notes.join(posts, notes["order_id"] == posts["id"], "inner").drop("id"), "noted-orders")
     noted = IdSet.of(notes, "order_id")
     # Only the pivoted keys matter here; the key filter reaches the scan.
     keys = tuple(_KEYS) + tuple(extra_keys)

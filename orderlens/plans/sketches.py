@@ -16,6 +16,7 @@ from orderlens.functions.labels import channel_label, platform_label
 from orderlens.functions.text import month_start, plain_decimal
 from orderlens.operators.attributes import pivot_attributes
 from orderlens.operators.filters import valid_orders
+from orderlens.sources.store import materialize
 from orderlens.operators.joins import IdSet, keep_ids, line_items
 from orderlens.operators.notes import one_row_per_order
 from orderlens.plans import params
@@ -57,6 +58,7 @@ def approx_order_total_quantiles(tables: ShopTables, start, end, currency: str =
     typed = (attrs.where(F.col("currency") == currency)
              .select("post_id", plain_decimal("total_order").alias("total"))
              .where(F.col("total").isNotNull()))
+    typed = materialize(typed, "order-totals")
     notes = IdSet.of(typed, "post_id").aggregate(tables.order_notes, "order_id", one_row_per_order)
     labelled = typed.join(notes, typed["post_id"] == notes["order_id"], "left") \
         .select("total", platform_label("ord_category").alias("platform"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.labels import channel_label, expand_platforms, platform_label
-from orderlens.functions.text import digits_to_long, month_start, plain_decimal
+from orderlens.functions.text import digits_to_long, format_sheet_time, month_start, plain_decimal
 from orderlens.operators.attributes import pivot_attributes
 from orderlens.operators.filters import normalize_products
 from orderlens.operators.joins import IdSet, keep_ids, line_items, orders_containing
@@ -130,8 +130,6 @@ def month_report_rows(tables: ShopTables, products, platforms="All", months=None
     it, so an order placed later that minute falls in no month.  One pass
     over the tables serves every month.
     """
-    from orderlens.plans.reports import format_product_report
-
     if not isinstance(products, DataFrame):
         products = normalize_products(products)
     codes = expand_platforms(platforms)
@@ -146,6 +144,7 @@ def month_report_rows(tables: ShopTables, products, platforms="All", months=None
               .select("id", month.alias("report_month")))
     orders = keep_ids(orders, orders_containing(tables.order_items, tables.order_itemmeta, products),
                       "id", "order_id")
+    orders = store.materialize(orders, "month-orders")
     candidates = IdSet.of(orders, "id")
     notes = tables.order_notes.where(F.col("ord_category").isin(codes)).select("order_id", "date_time",
                                                                                "ord_category")
@@ -153,8 +152,8 @@ def month_report_rows(tables: ShopTables, products, platforms="All", months=None
     attrs = candidates.aggregate(tables.postmeta, "post_id", lambda m: pivot_attributes(m, "post_id"))
     rows = (orders.join(notes, orders["id"] == notes["order_id"])
             .join(attrs, F.col("id") == attrs["post_id"]))
-    return format_product_report(rows).join(rows.select("id", "report_month"), "id") \
-        .select("report_month", "id", "create_time", "ord_category", "phone_number", "name", "total_order")
+    return rows.select("report_month", "id", format_sheet_time("date_time").alias("create_time"),
+                       platform_label("ord_category").alias("ord_category"), "phone_number", "name", "total_order")
 
 
 def write_month_partitions(rows: DataFrame, folder: str, months: list[str]) -> str:

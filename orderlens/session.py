@@ -8,7 +8,6 @@ and coalesces small ones.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -46,9 +45,10 @@ def build_session(master: str | None = None, app_name: str = "orderlens",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It is the folder named by ``spark.checkpoint.dir``.  Only when the
-    session names none (a local run) is a fresh local folder taken and
-    registered as the checkpoint folder.
+    It is the folder named by ``spark.checkpoint.dir``.  Only a local
+    session that names none takes a fresh local folder and registers it as
+    its checkpoint folder; on a cluster, where executors would each write
+    to their own disk, that is an error.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -59,15 +59,21 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not is_local(sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="orderlens-")
     sc.setCheckpointDir(local)
     return local
 
 
+def is_local(master: str) -> bool:
+    """Whether tasks run in the same process as the Spark driver."""
+    return master == "local" or master.startswith("local[")
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder, unique to one run of a job."""
-    base = shared_dir(spark)
-    path = f"{base}/orderlens/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    path = f"{shared_dir(spark)}/orderlens/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path

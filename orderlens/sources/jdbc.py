@@ -19,7 +19,7 @@ from orderlens.sources.tables import ShopTables
 
 def _custom_schema(name: str) -> str:
     kinds = {"LongType()": "BIGINT", "IntegerType()": "INT", "StringType()": "STRING",
-             "TimestampNTZType()": "TIMESTAMP"}
+             "TimestampNTZType()": "TIMESTAMP_NTZ"}
     return ", ".join(f"{f.name} {kinds.get(repr(f.dataType), 'STRING')}" for f in SCHEMAS[name].fields)
 
 

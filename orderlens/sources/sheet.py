@@ -15,12 +15,9 @@ Both are idempotent: writing the same report twice gives the same sheet.
 from __future__ import annotations
 
 import json
-import os
-import sys
 import time
 from collections.abc import Callable
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,16 +73,17 @@ def sheet_as_report(sheet: DataFrame, first_row: int = 2) -> DataFrame:
                         F.col("r.col_f").alias("total_order"))
 
 
-def grid_payloads(report: DataFrame, row_col: str, number_cell: str, text_cells: list[str],
+def grid_payloads(report: DataFrame, row_col: str, number_cell: str | None, text_cells: list[str],
                   rows_per_block: int = 1000, sheet: str = DEFAULT_SHEET, row_offset: int = 1) -> DataFrame:
     """Bounded update requests: one per block of ``rows_per_block`` report rows.
 
     Columns: block_no, first_row, last_row, a1_range and payload, a JSON
-    object ``{"values": [[number, text, ...], ...]}`` in row order.  A block
+    object ``{"values": [[number, text, ...], ...]}`` in row order (all cells
+    are text without a ``number_cell``).  A block
     never holds more than ``rows_per_block`` rows, so gathering it is bounded.
     """
     texts = F.to_json(F.array(*[F.col(c) for c in text_cells]))
-    row_json = F.concat(F.lit("["), F.coalesce(F.col(number_cell).cast("string"), F.lit("null")), F.lit(","),
+    row_json = texts if number_cell is None else F.concat(F.lit("["), F.coalesce(F.col(number_cell).cast("string"), F.lit("null")), F.lit(","),
                         texts.substr(F.lit(2), F.length(texts)))
     blocks = report.select(
         F.floor((F.col(row_col) - 1) / rows_per_block).cast("bigint").alias("block_no"),
@@ -106,14 +104,13 @@ def json_records(df: DataFrame) -> DataFrame:
     return df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("record"))
 
 
-def write_grid_table(grid: DataFrame, folder: str, rows_per_block: int = 1000) -> str:
-    """Store a sheet grid as a new version of the table in ``folder``,
-    partitioned by fixed row blocks (a retried task rewrites exactly its
-    blocks).  Returns the version path."""
+def write_grid_table(grid: DataFrame, folder: str) -> str:
+    """Store a sheet grid as a new version of the table in ``folder``, in row
+    order: each file holds one stretch of rows, and their number follows the
+    size of the grid.  Returns the version path."""
     from orderlens.sources import store
 
-    blocks = grid.withColumn("row_block", F.floor(F.col("row_no") / rows_per_block).cast("bigint"))
-    return store.save_parquet(blocks, folder, ["row_block"])
+    return store.save_parquet(grid.repartitionByRange("row_no").sortWithinPartitions("row_no"), folder)
 
 
 GRID_SCHEMA = ("row_no bigint, col_a string, col_b string, col_c string, col_d string, col_e string, "
@@ -128,46 +125,51 @@ def read_grid_table(spark, folder: str) -> DataFrame:
                              lambda: spark.createDataFrame([], GRID_SCHEMA))
 
 
-class FolderSheetClient:
-    """An offline stand-in for the spreadsheet service: each range update is
-    written as one JSON file named after its range, so a retried update
-    replaces the same file.  Made for local runs and tests."""
+class RecordingSheetClient:
+    """An offline stand-in for the spreadsheet service: it accepts every update
+    and answers with what it took.  Made for local runs and tests."""
 
-    def __init__(self, folder: str):
-        self.folder = folder.replace("file:", "", 1)
-
-    def update(self, a1_range: str, payload: str) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        safe = a1_range.replace("!", "_").replace(":", "-")
-        tmp = os.path.join(self.folder, f".{safe}.tmp")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            json.dump({"range": a1_range, "values": json.loads(payload)["values"]}, fh, ensure_ascii=False)
-        os.replace(tmp, os.path.join(self.folder, f"{safe}.json"))
+    def update(self, a1_range: str, payload: str) -> str:
+        json.loads(payload)
+        return payload
 
 
 def push_payloads(payloads: DataFrame, client_factory: Callable[[], object], max_parallel: int = 4,
-                  retries: int = 3, backoff_seconds: float = 1.0) -> None:
-    """Send each block's payload to ``client_factory().update(a1_range, payload)``.
-
-    At most ``max_parallel`` tasks talk to the service at once; each block is
-    retried with growing pauses.  A block carries its fixed range, so a
-    repeated send (a retry, or a re-run task) writes the same cells again.
+                  retries: int = 3, backoff_seconds: float = 1.0) -> DataFrame:
+    """Send each block's payload to ``client_factory().update(a1_range, payload)``
+    and return ``a1_range, accepted``, the service's answers.
+
+    The blocks are sent once, when this is called: the answers are stored in
+    the shared folder.  At most ``max_parallel`` tasks talk to the service at
+    once; each block is retried with growing pauses, and one that stays
+    undelivered fails the job.  A block carries its fixed range, so a repeated
+    send (a retry, or a re-run task) writes the same cells again.
     """
+    from orderlens.sources.store import materialize
 
-    # Tasks unpickle the client code from the task itself, so workers need not
-    # have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-    def send(rows):
+    def send(batches):
         client = client_factory()
-        for row in rows:
-            for attempt in range(retries + 1):
-                try:
-                    client.update(row["a1_range"], row["payload"])
-                    break
-                except Exception:
-                    if attempt == retries:
-                        raise
-                    time.sleep(backoff_seconds * (2 ** attempt))
-
-    payloads.select("a1_range", "payload").coalesce(max_parallel).foreachPartition(send)
+        for batch in batches:
+            answers = []
+            for a1_range, payload in zip(batch["a1_range"], batch["payload"]):
+                for attempt in range(retries + 1):
+                    try:
+                        answers.append(client.update(a1_range, payload))
+                        break
+                    except Exception:
+                        if attempt == retries:
+                            raise
+                        time.sleep(backoff_seconds * (2 ** attempt))
+            yield batch[["a1_range"]].assign(accepted=answers)
+
+    sent = payloads.select("a1_range", "payload").coalesce(max_parallel).mapInPandas(send, "a1_range string, accepted string")
+    return materialize(sent, "sheet-answers")
+
+
+def accepted_rows(answers: DataFrame) -> DataFrame:
+    """``row_no, a1_range, col_a .. col_f`` of every sheet row in the accepted updates."""
+    values = F.from_json("accepted", "values array<array<string>>")["values"]
+    first = F.regexp_extract("a1_range", r"![A-Z]+([0-9]+):", 1).cast("bigint")
+    rows = answers.select("a1_range", first.alias("first"), F.posexplode(values).alias("place", "cells"))
+    return rows.select((F.col("first") + F.col("place")).alias("row_no"), "a1_range",
+                       *[F.col("cells")[i].alias(name) for i, name in enumerate(SHEET_COLUMNS)])

@@ -92,36 +92,36 @@ MANIFEST_PREFIX = "m="
 def save_covering_version(df: DataFrame, folder: str, partition_col: str, covered: list,
                           version_key: str | None = None) -> str:
     """Store ``df`` partitioned by ``partition_col`` as a new version that
-    covers the partition values ``covered`` (listed in a manifest beside it).
+    covers the partition values ``covered``.
 
-    Readers take each partition value from the latest version covering it,
-    so a version replaces exactly the partitions it covers, including ones
-    it leaves empty.  ``version_key`` orders versions (default: the time).
+    A manifest beside it names, for every partition value so far, the latest
+    version covering it, so a version replaces exactly the partitions it
+    covers, including ones it leaves empty, and readers need one manifest
+    only.  ``version_key`` orders versions (default: the time); of several
+    with one key, a batch that ran again, the last one counts.
     """
+    spark, folder = df.sparkSession, folder.rstrip("/")
     key = version_key or f"{time.time_ns():020d}"
-    suffix = f"{key}-{uuid.uuid4().hex[:8]}"
-    path = f"{folder.rstrip('/')}/{VERSION_PREFIX}{suffix}"
+    suffix = f"{key}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = f"{folder}/{VERSION_PREFIX}{suffix}"
     df.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
-    df.sparkSession.createDataFrame([(str(v),) for v in covered], "value string").coalesce(1) \
-        .write.mode("errorifexists").json(f"{folder.rstrip('/')}/{MANIFEST_PREFIX}{suffix}")
+    owners = covering_owners(spark, folder, key) | {str(value): VERSION_PREFIX + suffix for value in covered}
+    spark.createDataFrame(sorted(owners.items()), "value string, version string").coalesce(1) \
+        .write.mode("errorifexists").json(f"{folder}/{MANIFEST_PREFIX}{suffix}")
     return path
 
 
 def covering_owners(spark: SparkSession, folder: str, before_key: str | None = None) -> dict[str, str]:
     """Partition value -> name of the latest complete version covering it."""
     folder = folder.rstrip("/")
-    manifests = set(complete_children(spark, folder, MANIFEST_PREFIX))
-    owner: dict[str, str] = {}
-    for version in complete_children(spark, folder, VERSION_PREFIX):
-        suffix = version[len(VERSION_PREFIX):]
-        if MANIFEST_PREFIX + suffix not in manifests:
-            continue
-        if before_key is not None and suffix.split("-", 1)[0] >= before_key:
-            continue
-        # A manifest lists partition values, so it stays small.
-        for row in spark.read.schema("value string").json(f"{folder}/{MANIFEST_PREFIX}{suffix}").collect():
-            owner[row["value"]] = version
-    return owner
+    # A manifest is written after its version, so a complete one names complete versions.
+    manifests = [name for name in complete_children(spark, folder, MANIFEST_PREFIX)
+                 if before_key is None or name[len(MANIFEST_PREFIX):].split("-", 1)[0] < before_key]
+    if not manifests:
+        return {}
+    # It lists partition values, so it stays small.
+    rows = spark.read.schema("value string, version string").json(f"{folder}/{manifests[-1]}").collect()
+    return {row["value"]: row["version"] for row in rows}
 
 
 def read_covering(spark: SparkSession, folder: str, schema: str, partition_col: str,

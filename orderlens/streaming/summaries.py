@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.labels import channel_label, expand_platforms, platform_label
@@ -33,10 +33,15 @@ FIRST_NOTE_SCHEMA = ("order_id bigint, date_time timestamp_ntz, ord_category str
 HOURLY_SCHEMA = "hour_start timestamp_ntz, shop_sale string, notes bigint"
 
 
-def _upsert_query(aggregated: DataFrame, output: str, checkpoint: str, keys: Sequence[str], run_once: bool,
-                  interval: str):
+def order_range() -> Column:
+    """The stored part of an order: its range of 100,000 ids."""
+    return F.floor(F.col("order_id") / 100_000)
+
+
+def _upsert_query(aggregated: DataFrame, output: str, checkpoint: str, keys: Sequence[str], part: Column,
+                  run_once: bool, interval: str):
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        versions.upsert(batch.sparkSession, output, batch_id, batch, keys)
+        versions.upsert(batch.sparkSession, output, batch_id, batch, keys, part)
 
     return (aggregated.writeStream.outputMode("update").foreachBatch(each_batch)
             .option("checkpointLocation", checkpoint).trigger(**trigger_options(run_once, interval)).start())
@@ -69,25 +74,26 @@ def hourly_note_updates(notes: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("notes")))
 
 
-def _run(spark: SparkSession, stream: DataFrame, work_dir: str, keys, schema: str) -> DataFrame:
-    query = _upsert_query(stream, f"{work_dir}/table", f"{work_dir}/checkpoint", keys, True, "1 minute")
+def _run(spark: SparkSession, stream: DataFrame, work_dir: str, keys, part: Column, schema: str) -> DataFrame:
+    query = _upsert_query(stream, f"{work_dir}/table", f"{work_dir}/checkpoint", keys, part, True, "1 minute")
     query.awaitTermination()
-    return versions.read_latest(spark, f"{work_dir}/table", spark.createDataFrame([], schema).schema)
+    return versions.read_table(spark, f"{work_dir}/table", spark.createDataFrame([], schema).schema)
 
 
 def latest_change_stream(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
     changes = table_stream(spark, data_dir, "order_changes", "order_changes.parquet")
-    return _run(spark, latest_change_updates(changes), work_dir, ["order_id"], LATEST_CHANGE_SCHEMA)
+    return _run(spark, latest_change_updates(changes), work_dir, ["order_id"], order_range(), LATEST_CHANGE_SCHEMA)
 
 
 def first_note_stream(spark: SparkSession, data_dir: str, work_dir: str, codes: Sequence[str] | None) -> DataFrame:
     notes = table_stream(spark, data_dir, "order_notes", "order_notes.parquet")
-    return _run(spark, first_note_updates(notes, codes), work_dir, ["order_id"], FIRST_NOTE_SCHEMA)
+    return _run(spark, first_note_updates(notes, codes), work_dir, ["order_id"], order_range(), FIRST_NOTE_SCHEMA)
 
 
 def channel_hourly_note_stream(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
     notes = table_stream(spark, data_dir, "order_notes", "order_notes.parquet")
-    return _run(spark, hourly_note_updates(notes), work_dir, ["hour_start", "shop_sale"], HOURLY_SCHEMA)
+    return _run(spark, hourly_note_updates(notes), work_dir, ["hour_start", "shop_sale"],
+                F.date_format("hour_start", "yyyy-MM"), HOURLY_SCHEMA)
 
 
 def run_latest_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:

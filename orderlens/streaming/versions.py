@@ -1,79 +1,46 @@
-"""Result tables kept as one version per micro-batch.
+"""Result tables that micro-batches keep current.
 
-Version ``n`` lives in ``<folder>/version=<n>-<random>`` and is complete
-once its ``_SUCCESS`` marker exists.  A batch derives its version from the
-latest complete version before it, so re-running batch ``n`` after a
-failure produces the same rows again, in a fresh folder: nothing written
-earlier is overwritten or deleted.
+A table is stored by parts (``sources.store``): a batch rewrites only the
+parts that its keys fall in, as a new version that replaces those parts for
+readers.  It starts from the versions before it, so a batch that runs again
+after a failure produces the same rows, and nothing written earlier is
+overwritten or deleted.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from orderlens.sources import store
 
-def version_path(folder: str, batch_id: int) -> str:
-    """A fresh folder for version ``batch_id``."""
-    return f"{folder}/version={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+PART = "part"
 
 
-def _batch_of(name: str) -> int:
-    return int(name.split("=", 1)[1].split("-", 1)[0])
+def _stored(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField(PART, StringType())])
 
 
-def _filesystem(spark: SparkSession, folder: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
+def read_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Every part of the table from its latest version; empty before the first batch."""
+    return store.read_covering(spark, folder, _stored(schema), PART).drop(PART)
 
 
-def complete_versions(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids of the complete versions in ``folder``, ascending."""
-    fs, path, jvm = _filesystem(spark, folder)
-    if not fs.exists(path):
-        return []
-    found = {}
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.setdefault(_batch_of(name), name)
-    return sorted(found)
+def upsert(spark: SparkSession, folder: str, batch_id: int, updates: DataFrame, keys: Sequence[str], part: Column) -> DataFrame:
+    """Replace the rows of the same ``keys`` by ``updates``; returns the table.
 
-
-def _complete_path(spark: SparkSession, folder: str, batch_id: int) -> str:
-    fs, path, jvm = _filesystem(spark, folder)
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if (name.startswith("version=") and _batch_of(name) == batch_id
-                and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
-            return f"{folder}/{name}"
-    raise FileNotFoundError(f"no complete version {batch_id} in {folder}")
-
-
-def read_latest(spark: SparkSession, folder: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """The latest complete version (before batch ``before``), or an empty table."""
-    versions = [v for v in complete_versions(spark, folder) if before is None or v < before]
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(_complete_path(spark, folder, versions[-1]))
-
-
-def replace_keys(spark: SparkSession, folder: str, batch_id: int, touched: DataFrame, rows: DataFrame,
-                 keys: Sequence[str]) -> DataFrame:
-    """Write version ``batch_id``: the previous version without the ``touched``
-    keys, plus ``rows`` (the touched keys' new rows).  Returns the new version."""
-    previous = read_latest(spark, folder, rows.schema, before=batch_id)
-    kept = previous.join(touched.select(*keys).distinct(), list(keys), "left_anti")
-    current = kept.unionByName(rows)
-    target = version_path(folder, batch_id)
-    current.write.mode("errorifexists").parquet(target)
-    return spark.read.schema(rows.schema).parquet(target)
-
-
-def upsert(spark: SparkSession, folder: str, batch_id: int, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Write version ``batch_id`` with ``updates`` replacing rows of the same keys."""
-    return replace_keys(spark, folder, batch_id, updates, updates, keys)
+    ``part`` gives a row's part from its keys.  Parts should hold neighbouring
+    keys, as changes then touch few of them.
+    """
+    schema, key = updates.schema, f"{batch_id:012d}"
+    # Stored once: the batch is read for its parts, for the kept rows and for the new ones.
+    updates = store.materialize(updates.withColumn(PART, F.coalesce(part.cast("string"), F.lit("none"))), "batch")
+    touched = [row[PART] for row in updates.select(PART).distinct().collect()]
+    previous = store.read_covering(spark, folder, _stored(schema), PART, before_key=key, values=touched)
+    same = [previous[name].eqNullSafe(updates[name]) for name in keys]
+    current = previous.join(updates, same, "left_anti").unionByName(updates)
+    store.save_covering_version(current.repartitionByRange(PART, *keys), folder, PART, touched, key)
+    return read_table(spark, folder, schema)

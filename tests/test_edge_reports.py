@@ -163,3 +163,14 @@ def test_parameterized_query_binds_lists_and_quotes(spark):
     assert sorted(r.x for r in rows) == ["%", "b'c"]
     rows = parameterized_query(spark, "SELECT x FROM VALUES (1), (2) t(x) WHERE x > ?", [1]).collect()
     assert [r.x for r in rows] == [2]
+
+
+def test_bound_report_is_the_same_by_name_and_position(spark):
+    from orderlens.plans.bound_sql import sql_bound_order_report
+
+    spark.range(3).createOrReplaceTempView("posts")  # a caller's own view of that name stays
+    tables = edge_tables(spark)
+    products = [r["meta_value"] for r in tables.order_itemmeta.where("meta_key = '_product_id' and trim(meta_value) != ''").distinct().collect()]
+    named, placed = (sorted(map(tuple, sql_bound_order_report(tables, START, END, products, positional=way).collect())) for way in (False, True))
+    assert named == placed and named
+    assert spark.table("posts").count() == 3

@@ -56,28 +56,17 @@ def test_product_report_filters_reach_the_scans(spark, data_root):
 
 
 def test_replayed_version_is_identical(spark, scratch):
+    from pyspark.sql import functions as F
+
     schema = "id bigint, v string"
     first = spark.createDataFrame([(1, "a"), (2, "b")], schema)
-    versions.upsert(spark, scratch, 0, first, ["id"])
+    versions.upsert(spark, scratch, 0, first, ["id"], F.col("id") % 2)
     update = spark.createDataFrame([(2, "c"), (3, "d")], schema)
-    once = sorted(tuple(r) for r in versions.upsert(spark, scratch, 1, update, ["id"]).collect())
-    again = sorted(tuple(r) for r in versions.upsert(spark, scratch, 1, update, ["id"]).collect())
+    once = sorted(tuple(r) for r in versions.upsert(spark, scratch, 1, update, ["id"], F.col("id") % 2).collect())
+    again = sorted(tuple(r) for r in versions.upsert(spark, scratch, 1, update, ["id"], F.col("id") % 2).collect())
     assert once == again == [(1, "a"), (2, "c"), (3, "d")]
 
 
-def test_large_id_sets_aggregate_before_joining(spark, data_root, monkeypatch):
-    from orderlens.operators import joins
-
-    small = sorted(tuple(r) for r in reports.run_product_order_report(spark, tables_dir(data_root)).collect())
-    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 0)
-    df = reports.run_product_order_report(spark, tables_dir(data_root))
-    assert sorted(tuple(r) for r in df.collect()) == small
-    channel = reports.run_channel_order_report(spark, tables_dir(data_root))
-    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 10_000_000)
-    assert sorted(tuple(r) for r in channel.collect()) == sorted(
-        tuple(r) for r in reports.run_channel_order_report(spark, tables_dir(data_root)).collect())
-
-
 def test_core_reports_have_no_python_or_cartesian(spark, data_root):
     from orderlens.plans import params
     from orderlens.sources.tables import ShopTables
@@ -101,10 +90,9 @@ def test_id_sets_filter_by_range_and_fold_before_shuffling(spark):
     assert (ids.size, ids.lo, ids.hi) == (10, 100, 109)
     folded = ids.aggregate(rows, "k", lambda r: r.groupBy("k").agg(F.count(F.lit(1)).alias("n")))
     text = plan_text(folded)
-    assert "BroadcastHashJoin" in text and "LeftSemi" in text
+    # No raw row is shuffled by its key: the first exchange above the rows carries partial counts.
+    assert text.count("partial_count") == 1 and "LeftSemi" not in text
+    assert text.rindex("Exchange hashpartitioning(k") < text.index("partial_count")
     assert sorted(tuple(r) for r in folded.collect()) == [(k, 20) for k in range(100, 110)]
-    big = IdSet(ids.frame, ids.size, ids.lo, ids.hi, max_broadcast=0)
-    again = big.aggregate(rows, "k", lambda r: r.groupBy("k").agg(F.count(F.lit(1)).alias("n")))
-    assert sorted(tuple(r) for r in again.collect()) == [(k, 20) for k in range(100, 110)]
     empty = IdSet.of(spark.range(0).withColumnRenamed("id", "k"), "k")
     assert empty.aggregate(rows, "k", lambda r: r.groupBy("k").count()).count() == 0

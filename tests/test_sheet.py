@@ -44,8 +44,8 @@ def test_write_range_rejects_unknown_mode(spark, old):
 
 
 def test_grid_table_round_trip(spark, old, scratch):
-    sheet.write_grid_table(old, scratch + "/grid", rows_per_block=2)
-    sheet.write_grid_table(old, scratch + "/grid", rows_per_block=2)
+    sheet.write_grid_table(old, scratch + "/grid")
+    sheet.write_grid_table(old, scratch + "/grid")
     assert cells(sheet.read_grid_table(spark, scratch + "/grid")) == cells(old)
 
 
@@ -58,15 +58,28 @@ def test_payloads_are_bounded_and_ordered(spark):
     assert values == [[r.id, r.create_time, r.shop_sale, r.phone_number, r.name, r.total_order] for r in report]
 
 
-def test_remote_push_writes_every_block_once(spark, scratch):
-    tables = edge_tables(spark)
-    folder = scratch + "/remote"
-    for _ in range(2):
-        exports.remote_sheet_push(tables, START, END, lambda: sheet.FolderSheetClient(folder), rows_per_block=3)
-    import os
+class UnsteadyClient(sheet.RecordingSheetClient):
+    """Refuses the first attempt of every range."""
+
+    def __init__(self):
+        self.refused = set()
 
-    files = sorted(os.listdir(folder))
-    assert files == ["raw-data_A2-F4.json", "raw-data_A5-F7.json", "raw-data_A8-F9.json"]
+    def update(self, a1_range, payload):
+        if a1_range not in self.refused:
+            self.refused.add(a1_range)
+            raise ConnectionError(a1_range)
+        return super().update(a1_range, payload)
+
+
+def test_remote_push_delivers_every_cell_after_retries(spark, monkeypatch):
+    tables = edge_tables(spark)
+    monkeypatch.setattr(sheet.time, "sleep", lambda seconds: None)
+    products = [r["meta_value"] for r in tables.order_itemmeta.where("meta_key = '_product_id' and trim(meta_value) != ''").distinct().collect()]
+    pushed = exports.product_report_remote_push(tables, START, END, products, UnsteadyClient, rows_per_block=2)
+    grid = exports.product_report_grid(tables, START, END, products)
+    rows = pushed.orderBy("row_no").collect()
+    assert [tuple(r)[:1] + tuple(r)[2:] for r in rows] == [tuple(r) for r in grid.orderBy("row_no").collect()] and len(rows) > 2
+    assert [r["a1_range"] for r in rows[:3]] == ["raw-data!A2:F3", "raw-data!A2:F3", f"raw-data!A4:F{min(5, len(rows) + 1)}"]
 
 
 def test_csv_export_round_trip_keeps_awkward_text(spark, scratch):
