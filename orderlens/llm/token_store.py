@@ -8,6 +8,7 @@ tasks, ``before`` counts the ids of earlier shards of the same task.
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Iterator
 
@@ -28,47 +29,50 @@ SHARD_IDS = 1 << 21
 class WordTokenizer:
     """Token ids of texts, for tokenizers that treat white-space-separated words independently.
 
-    Each distinct word is tokenised once and remembered, up to ``most_words`` at a time.
+    Distinct words are tokenised once and remembered; when ``most_words`` are known, further
+    ones are tokenised again in each run of texts.
     """
 
-    def __init__(self, definition: str, most_words: int = 1_000_000):
+    def __init__(self, definition: str, most_words: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.most_words = most_words
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
-        self.ends = np.zeros(1, dtype=np.int64)
+        self.sizes = np.zeros(0, dtype=np.int32)
         self.pool = np.zeros(0, dtype=np.int32)
 
-    def _learn(self, words: list[bytes]) -> None:
-        new = list(dict.fromkeys(word for word in words if word not in self.known))
-        if not new:
-            return
-        encoded = [item.ids for item in self.tokenizer.encode_batch([word.decode() for word in new], add_special_tokens=False)]
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in encoded])))
-        self.pool = np.concatenate((self.pool, np.array([i for ids in encoded for i in ids], dtype=np.int32)))
-
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts with ``end_id`` after each, and the number of ids per text."""
-        if len(self.known) > self.most_words:
-            self._forget()
         split = [text.split() for text in texts]
         words = [word for text in split for word in text]
-        self._learn(words)
-        which = np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
-        sizes = self.ends[which + 1] - self.ends[which]
-        total = np.concatenate(([0], np.cumsum(sizes)))
-        ids = self.pool[np.repeat(self.ends[which] - total[:-1], sizes) + np.arange(total[-1])]
+        known = self.known
+        new = list(dict.fromkeys(word for word in words if word not in known))
+        encoded = [item.ids for item in self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)]
+        sizes = np.concatenate((self.sizes, np.array([len(ids) for ids in encoded], dtype=np.int32)))
+        pool = np.concatenate((self.pool, np.array([i for ids in encoded for i in ids], dtype=np.int32)))
+        known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
+        which = np.fromiter(map(known.__getitem__, words), dtype=np.int64, count=len(words))
+        if len(known) <= self.most_words:
+            self.sizes, self.pool = sizes, pool
+        else:
+            for word in new:
+                del known[word]
+        starts = np.cumsum(sizes, dtype=np.int64) - sizes
+        total = np.concatenate(([0], np.cumsum(sizes[which], dtype=np.int64)))
+        ids = pool[np.repeat(starts[which] - total[:-1], sizes[which]) + np.arange(total[-1])]
         text_ends = total[np.cumsum([len(text) for text in split], dtype=np.int64)]
         return np.insert(ids, text_ends, end_id), np.diff(text_ends, prepend=0) + 1
 
 
+@functools.lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, whose known words serve all its tasks."""
+    return WordTokenizer(definition)
+
+
 def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, target: str, id_column: str = "doc_id",
                  text_column: str = "text", shard_ids: int = SHARD_IDS) -> None:
     """Write the documents as id shards to the new folder ``target``, in ascending id order.
@@ -86,7 +90,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, target: str,
                            T.StructField("lengths", T.ArrayType(T.LongType())), T.StructField("payload", T.BinaryType())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = _tokenizer(definition.value)
         part, before = TaskContext.get().partitionId(), 0
         held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
 
