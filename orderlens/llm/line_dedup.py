@@ -19,7 +19,9 @@ from orderlens.sources.store import materialize
 
 def _windows(lines: DataFrame, run_words: int) -> DataFrame:
     """For every line, the shortest run of enough words that begins there and the one that ends there:
-    ``doc, first, last, mark`` (the fingerprint and its line) and ``run`` (a hash of all its lines)."""
+    ``doc, first, last, mark`` (the fingerprint and its line) and ``run`` (a hash of all its lines).
+
+    A run that is both comes twice, which costs less than a shuffle of all runs to tell."""
     text = Window.partitionBy("doc")
     until = F.sum("words").over(text.orderBy("line").rowsBetween(Window.unboundedPreceding, 0))
     placed = lines.withColumn("until", until).withColumn("since", F.col("until") - F.col("words"))
@@ -30,7 +32,7 @@ def _windows(lines: DataFrame, run_words: int) -> DataFrame:
                              F.xxhash64(F.collect_list("hash").over(frame)).alias("run"))
 
     begins, ends = runs(text.orderBy("since").rangeBetween(0, run_words - 1)), runs(text.orderBy("until").rangeBetween(1 - run_words, 0))
-    return begins.unionByName(ends).where(F.col("total") >= run_words).drop("total").distinct()
+    return begins.unionByName(ends).where(F.col("total") >= run_words).drop("total")
 
 
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", run_words: int = 50) -> DataFrame:
@@ -47,8 +49,8 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     marks = materialize(windows.select("doc", "mark").distinct().groupBy("mark.hash").agg(F.count("*").alias("places")).where("places > 1")
                         .select(F.col("hash").alias("shared")), "shared-marks")
     matched = windows.join(marks, F.col("mark.hash") == F.col("shared"))
-    origins = materialize(matched.groupBy("run").agg(F.min(F.struct("doc", "first", "last")).alias("origin"), F.count("*").alias("places"))
-                          .where("places > 1").drop("places"), "run-origins")
+    origins = materialize(matched.groupBy("run").agg(F.min(F.struct("doc", "first", "last")).alias("origin"), F.max(F.struct("doc", "first", "last")).alias("latest"))
+                          .where("latest != origin").drop("latest"), "run-origins")
     later = matched.join(origins, "run").where(F.struct("doc", "first", "last") > F.col("origin"))
     # A run that overlaps its own first occurrence loses only what goes beyond it.
     begin = F.when(F.col("doc") == F.col("origin.doc"), F.greatest("first", F.col("origin.last") + 1)).otherwise(F.col("first"))
