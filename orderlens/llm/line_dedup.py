@@ -46,7 +46,8 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     windows = materialize(_windows(lines, run_words), "line-windows")
     marks = materialize(windows.select("doc", "mark").distinct().groupBy("mark.hash").agg(F.count("*").alias("places")).where("places > 1")
                         .select(F.col("hash").alias("shared")), "shared-marks")
-    matched = windows.join(marks, F.col("mark.hash") == F.col("shared"))
+    # Stored, as both the first occurrences and the later ones are taken from it.
+    matched = materialize(windows.join(marks, F.col("mark.hash") == F.col("shared")).select("doc", "first", "last", "run"), "matched-runs")
     origins = materialize(matched.groupBy("run").agg(F.min(F.struct("doc", "first", "last")).alias("origin"), F.count("*").alias("places"))
                           .where("places > 1").drop("places"), "run-origins")
     later = matched.join(origins, "run").where(F.struct("doc", "first", "last") > F.col("origin"))
