@@ -104,18 +104,19 @@ def ingest_snapshots(tables: ShopTables, target: str, names=SHOP_TABLES) -> Data
         key = F.col(KEY_COLUMNS[name])
         good = df.where(key.isNotNull())
         if name == "posts":
-            write_by_month(good, f"{target}/{name}", order_col="id")
+            copied = write_by_month(good, f"{target}/{name}", order_col="id")
         else:
             # Sorted by the entity column, so id filters skip whole row groups when read.
             entity = ENTITY_COLUMNS[name]
-            store.save_parquet(good.repartitionByRange(entity).sortWithinPartitions(entity), f"{target}/{name}")
-        store.save_parquet(df.where(key.isNull()), f"{target}/_quarantine/{name}")
-        counts = df.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(key.isNull()).alias("null_keys"))
-        distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        stats.append(counts.join(distinct.withColumn("table_name", F.lit(name)),
-                                 F.lit(name) == F.col("table_name")).select(
-            "table_name", "rows_read",
-            (F.col("rows_read") - F.col("distinct_rows")).alias("repeated_rows"), "null_keys"))
+            copied = store.save_parquet(good.repartitionByRange(entity).sortWithinPartitions(entity), f"{target}/{name}")
+        quarantined = store.save_parquet(df.where(key.isNull()), f"{target}/_quarantine/{name}")
+        # Counted from what was stored, so the figures match the copy even when the source changes meanwhile.
+        read = tables.spark.read
+        stored = read.schema(df.schema).parquet(copied).select(df.columns).unionByName(read.schema(df.schema).parquet(quarantined))
+        stats.append(stored.groupBy(df.columns).agg(F.count("*").alias("copies")).agg(
+            F.lit(name).alias("table_name"), F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_read"),
+            F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated_rows"),
+            F.coalesce(F.sum(F.when(key.isNull(), F.col("copies"))), F.lit(0)).alias("null_keys")))
     result = stats[0]
     for part in stats[1:]:
         result = result.unionByName(part)
