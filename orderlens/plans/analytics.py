@@ -120,7 +120,7 @@ def _valid_line_items(tables: ShopTables, start, end) -> DataFrame:
     return items.join(orders, "order_id")
 
 
-def _items_with_products(tables: ShopTables, start, end) -> DataFrame:
+def items_with_products(tables: ShopTables, start, end) -> DataFrame:
     items = _valid_line_items(tables, start, end)
     meta = keep_ids(tables.order_itemmeta.where(F.col("meta_key").isin("_product_id", "_qty")),
                     items, "order_item_id", "order_item_id")
@@ -137,7 +137,7 @@ def daily_product_quantity(tables: ShopTables, start, end) -> DataFrame:
     Folded per (day, product, order) first, so distinct orders are a plain
     count of the second aggregation and no row is expanded.
     """
-    rows = _items_with_products(tables, start, end)
+    rows = items_with_products(tables, start, end)
     per_order = (rows.groupBy(F.to_date("post_date").alias("order_day"), "product_id", "order_id")
                  .agg(F.sum("qty").alias("qty")))
     return (per_order.groupBy("order_day", "product_id")
@@ -150,7 +150,7 @@ def product_order_counts(tables: ShopTables, start, end) -> DataFrame:
     Rows are one per (item, product), so a fold per (product, order) counts
     items exactly and the second fold counts orders.
     """
-    rows = _items_with_products(tables, start, end)
+    rows = items_with_products(tables, start, end)
     per_order = rows.groupBy("product_id", "order_id").agg(
         F.count(F.lit(1)).alias("items"), F.sum("qty").alias("qty"))
     return (per_order.groupBy("product_id")

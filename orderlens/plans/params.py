@@ -18,3 +18,5 @@ STANDARD_PATTERN = "tint"
 STANDARD_SELECTION: tuple[int, ...] = tuple(8000000101 + 5 * i for i in range(100))
 # Changes after this time make up the incremental work list.
 STANDARD_SINCE = "2024-10-01T00:00"
+# The last refresh that a sheet comparison starts from.
+STANDARD_PREVIOUS = "2024-12-20T00:00"

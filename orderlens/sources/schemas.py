@@ -41,6 +41,19 @@ SHEET_ROWS = _schema(("row_no", LongType()), ("col_a", StringType()), ("col_b",
                      ("col_c", StringType()), ("col_d", StringType()), ("col_e", StringType()),
                      ("col_f", StringType()))
 
+# A row's values before or after a change; fields of other tables are NULL.
+ROW_VALUES = _schema(("post_type", StringType()), ("post_status", StringType()), ("post_date", TimestampNTZType()),
+                     ("meta_key", StringType()), ("meta_value", StringType()), ("date_time", TimestampNTZType()),
+                     ("ord_category", StringType()))
+
+ROW_CHANGES = _schema(("event_id", LongType()), ("arrived_at", TimestampNTZType()), ("source_table", StringType()),
+                      ("change_kind", StringType()), ("order_id", LongType()), ("meta_id", LongType()),
+                      ("note_id", LongType()), ("before", ROW_VALUES), ("after", ROW_VALUES))
+
+REPORT_REFRESHES = _schema(("refresh_id", LongType()), ("started_at", TimestampNTZType()),
+                           ("finished_at", TimestampNTZType()), ("outcome", StringType()),
+                           ("first_event_id", LongType()), ("last_event_id", LongType()))
+
 SCHEMAS: dict[str, StructType] = {
     "posts": POSTS,
     "postmeta": POSTMETA,
@@ -50,6 +63,8 @@ SCHEMAS: dict[str, StructType] = {
     "stock": STOCK,
     "order_changes": ORDER_CHANGES,
     "sheet_rows": SHEET_ROWS,
+    "row_changes": ROW_CHANGES,
+    "report_refreshes": REPORT_REFRESHES,
 }
 
 # The six tables of the operational shop database.
@@ -62,5 +77,5 @@ KEY_COLUMNS = {name: schema.fields[0].name for name, schema in SCHEMAS.items()}
 ENTITY_COLUMNS = {
     "posts": "id", "postmeta": "post_id", "order_notes": "order_id", "order_items": "order_id",
     "order_itemmeta": "order_item_id", "stock": "product_id", "order_changes": "order_id",
-    "sheet_rows": "row_no",
+    "sheet_rows": "row_no", "row_changes": "order_id", "report_refreshes": "refresh_id",
 }

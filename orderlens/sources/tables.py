@@ -89,3 +89,11 @@ class ShopTables:
     @property
     def sheet_rows(self) -> DataFrame:
         return self.table("sheet_rows")
+
+    @property
+    def row_changes(self) -> DataFrame:
+        return self.table("row_changes")
+
+    @property
+    def report_refreshes(self) -> DataFrame:
+        return self.table("report_refreshes")

@@ -29,9 +29,19 @@ def read_table(spark: SparkSession, folder: str, schema: StructType) -> DataFram
     return store.read_covering(spark, folder, _stored(schema), PART).drop(PART)
 
 
-def upsert(spark: SparkSession, folder: str, batch_id: int, updates: DataFrame, keys: Sequence[str], part: Column) -> DataFrame:
+def newest_rows(rows: DataFrame, keys: Sequence[str], newest_by: str) -> DataFrame:
+    """The row with the greatest ``newest_by`` of each key."""
+    row = F.struct(*rows.columns)
+    return rows.groupBy(*keys).agg(F.max_by(row, newest_by).alias("_row")).select("_row.*")
+
+
+def upsert(spark: SparkSession, folder: str, batch_id: int, updates: DataFrame, keys: Sequence[str], part: Column,
+           newest_by: str | None = None) -> DataFrame:
     """Replace the rows of the same ``keys`` by ``updates``; returns the table.
 
+    With ``newest_by``, the row with the greatest value of that column stays
+    instead, stored or new, so updates may arrive in any order.
+
     ``part`` gives a row's part from its keys.  Parts should hold neighbouring
     keys, as changes then touch few of them.
     """
@@ -40,7 +50,10 @@ def upsert(spark: SparkSession, folder: str, batch_id: int, updates: DataFrame,
     updates = store.materialize(updates.withColumn(PART, F.coalesce(part.cast("string"), F.lit("none"))), "batch")
     touched = [row[PART] for row in updates.select(PART).distinct().collect()]
     previous = store.read_covering(spark, folder, _stored(schema), PART, before_key=key, values=touched)
-    same = [previous[name].eqNullSafe(updates[name]) for name in keys]
-    current = previous.join(updates, same, "left_anti").unionByName(updates)
+    if newest_by:
+        current = newest_rows(previous.unionByName(updates), [PART, *keys], newest_by)
+    else:
+        same = [previous[name].eqNullSafe(updates[name]) for name in keys]
+        current = previous.join(updates, same, "left_anti").unionByName(updates)
     store.save_covering_version(current.repartitionByRange(PART, *keys), folder, PART, touched, key)
     return read_table(spark, folder, schema)
