@@ -4,9 +4,10 @@ A document is its set of word shingles.  One hash function deals the shingles in
 and keeps the smallest of each; empty bins borrow from other bins in an order that is the
 same for all documents (optimal densification).  Bands of bins form bucket keys, at three
 widths: narrow bands bring together everything similar, wide ones the closest texts within
-large groups.  Inside a bucket only a star of pairs is formed, around the member that
-shares most buckets with others, so the number of pairs follows the number of documents,
-not its square.  Every pair is confirmed on the full sets before it links two documents.
+large groups.  Inside a bucket a star of pairs is formed first, around the member that
+shares most buckets with others.  Members that the links found so far do not join are then
+compared with each other too, so a group's size is squared only where its texts are not
+linked.  Every pair is confirmed on the full sets before it links two documents.
 """
 
 from __future__ import annotations
@@ -103,15 +104,66 @@ def _full_set(length: int):
     return full_set
 
 
-def _candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Pairs ``centre, id`` of a star in every bucket with two members or more."""
+def _bucket_members(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``key, id, size`` of every bucket with two members or more, and ``id, degree``, the sizes of an id's buckets together."""
     keyed = sketches.select("id", F.explode("keys").alias("key"))
     sizes = materialize(keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "bucket-sizes")
     members = materialize(keyed.join(sizes, "key"), "bucket-members")
-    degrees = materialize(members.groupBy("id").agg(F.sum("size").alias("degree")), "bucket-degrees")
+    return members, materialize(members.groupBy("id").agg(F.sum("size").alias("degree")), "bucket-degrees")
+
+
+def _stars(members: DataFrame, degrees: DataFrame) -> DataFrame:
+    """The members of each bucket without its ``centre``, which stands beside them."""
     centres = materialize(members.join(degrees, "id").groupBy("key")
                           .agg(F.max_by("id", F.struct("degree", -F.col("id"))).alias("centre")), "bucket-centres")
-    return members.join(centres, "key").where("id != centre").select("centre", "id").distinct()
+    return members.join(centres, "key").where("id != centre")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``left, right`` of the pairs ``centre, id`` whose sets share at least ``percent`` percent of their union."""
+    both = (pairs.join(sets, "id").withColumnRenamed("shingles", "own")
+            .join(sets.withColumnRenamed("id", "centre"), "centre"))
+    shared = F.size(F.array_intersect("own", "shingles"))
+    close = 100 * shared >= percent * (F.size("own") + F.size("shingles") - shared)
+    return materialize(both.where(close).select(F.col("centre").alias("left"), F.col("id").alias("right")), "confirmed-links")
+
+
+def _links_within_buckets(members: DataFrame, degrees: DataFrame, stars: DataFrame, pairs: DataFrame, sets: DataFrame,
+                          percent: int) -> DataFrame:
+    """Links that join all members of a bucket which are joined by any chain of close pairs within buckets.
+
+    ``pairs`` are those of the first ``stars``.  A centre has met its whole bucket and leaves
+    it; the others go on while they belong to several components.  When another star would
+    not spare much, all pairs between components that are left are compared.
+    """
+    links, tested = _confirmed(pairs, sets, percent), pairs
+    rest, few, before = stars.where("size > 2").select("key", "id"), members.count(), float("inf")
+    while True:
+        groups = materialize(connected_components(links, "left", "right"), "bucket-components")
+        placed = materialize(rest.join(groups, rest["id"] == groups["node"], "left")
+                             .select("key", "id", F.coalesce("component", "id").alias("component")), "placed-members")
+        # Pairs between components: half of what the square of the whole exceeds the squares of the parts by.
+        parts = placed.groupBy("key", "component").agg(F.count("*").cast("double").alias("n"))
+        mixed = materialize(parts.groupBy("key").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("open"))
+                            .where("open > 0"), "mixed-buckets")
+        left = mixed.agg(F.sum("open")).first()[0]
+        if not left:
+            return links
+        placed = materialize(placed.join(mixed.select("key"), "key"), "open-members")
+        last = left <= few or left > before / 2
+        if last:
+            other = placed.select("key", F.col("id").alias("centre"), F.col("component").alias("other"))
+            chosen = placed.join(other, "key").where("centre < id and component != other")
+        else:
+            stars = _stars(placed, degrees)
+            rest, before = stars.select("key", "id"), left
+            of_centre = groups.select(F.col("node").alias("centre"), F.col("component").alias("other"))
+            chosen = stars.join(of_centre, "centre", "left").where("component != coalesce(other, centre)")
+        ends = [F.least("centre", "id").alias("centre"), F.greatest("centre", "id").alias("id")]
+        pairs = materialize(chosen.select(*ends).distinct().join(tested.select(*ends), ["centre", "id"], "left_anti"), "candidate-pairs")
+        links, tested = links.unionByName(_confirmed(pairs, sets, percent)), tested.unionByName(pairs)
+        if last:
+            return links
 
 
 def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5,
@@ -134,18 +186,16 @@ def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     copied = first.where("copies > 1").select("set_key", "n_shingles", "first")
     equal = present.select("set_key", "n_shingles", "id").join(copied, ["set_key", "n_shingles"]).select(
         F.col("first").alias("left"), F.col("id").alias("right"))
-    pairs = materialize(_candidate_pairs(first.select(F.col("first").alias("id"), "keys")), "candidate-pairs")
+    members, degrees = _bucket_members(first.select(F.col("first").alias("id"), "keys"))
+    stars = _stars(members, degrees)
+    pairs = materialize(stars.select("centre", "id").distinct(), "candidate-pairs")
     # Sets are needed only for members of pairs: a filter on ids spares all other texts, and none is shuffled.
     wanted = docs.sparkSession.sparkContext.broadcast(hash_filter(pairs.select(F.explode(F.array(F.xxhash64("id"), F.xxhash64("centre"))))))
     sets = map_texts(rows.where("id is not null").withColumn("hash", F.xxhash64("id")), "text",
                      [T.StructField("shingles", T.ArrayType(T.LongType()))], lambda: _full_set(shingle_words),
                      choose=lambda batch: may_hold(wanted.value, batch.column(2).to_numpy())).drop("hash")
     sets = materialize(sets, "shingle-sets")
-    both = (pairs.join(sets, "id").withColumnRenamed("shingles", "own")
-            .join(sets.withColumnRenamed("id", "centre"), "centre"))
-    shared = F.size(F.array_intersect("own", "shingles"))
-    close = 100 * shared >= percent * (F.size("own") + F.size("shingles") - shared)
-    links = both.where(close).select(F.col("centre").alias("left"), F.col("id").alias("right"))
+    links = _links_within_buckets(members, degrees, stars, pairs, sets, percent)
     return sketches, materialize(links.union(equal).where("left != right"), "near-duplicate-links")
 
 

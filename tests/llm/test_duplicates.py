@@ -41,6 +41,26 @@ def test_groups_match_all_pairs(spark):
             assert (row["component_id"], row["n_shingles"]) == (smallest[row["doc_id"]], len(sets[row["doc_id"]]))
 
 
+def test_members_that_miss_the_centre_are_linked(spark):
+    """Most pairs of these copies lie just under the threshold, so few are close to the centre of a bucket."""
+    chosen, words, texts = random.Random(8), sentence(50, 100).split(), {}
+    for copy in range(150):
+        changed = list(words)
+        for place in chosen.sample(range(100), 2):
+            changed[place] = f"new{chosen.random()}"
+        texts[copy] = " ".join(changed)
+    sets = {i: shingles(text) for i, text in texts.items()}
+    close = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    smallest, before = {i: i for i in sets}, None
+    while smallest != before:
+        before = dict(smallest)
+        for a, b in close:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    rows = [(i, text, *[None] * 5) for i, text in texts.items()]
+    found = near_duplicates.group_near_duplicates(frame(spark, rows), shingle_words=3, percent=85).collect()
+    assert {row["doc_id"]: row["component_id"] for row in found} == smallest
+
+
 def test_one_of_each_group_stays(spark):
     text = sentence(4, 60)
     rows = [*odd_rows(), (20, text, "en", "a", 0, None, 0), (21, text, "en", "a", 0, None, 0), (22, text + " end", "en", "a", 0, None, 0)]
