@@ -2,11 +2,13 @@
 
 Word counts come from all training documents.  The most frequent words, a bounded list,
 are known to every task, which runs the recurrent model (``recurrent_model``) over whole
-texts.  Rarer words are sent to their counts by a join, as their list grows with the data.
+texts.  Its weights are learned from all training documents too: tasks learn from their own
+texts, and the average of their weights is where all go on.  Rarer words are sent to their counts by a join, as their list grows with the data.
 """
 
 from __future__ import annotations
 
+import copy
 import math
 from collections import Counter
 from collections.abc import Iterator
@@ -23,6 +25,8 @@ from orderlens.sources.store import materialize
 
 #: Frequent words of the recurrent model, and words whose counts every task holds.
 MODEL_WORDS, SHARED_WORDS = 64 * CLASS_WORDS, 1 << 16
+#: How often the weights of all tasks are averaged, each time after another share of the texts, and the symbols a task learns from at once.
+ROUNDS, STRETCH = 4, 1 << 21
 #: The end of a text as a token; no word holds a line break.
 END = b"\n"
 _UPPER_TO_LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -114,8 +118,50 @@ class Scorer:
         return [pa.array(lengths), pa.array(lengths - [len(words) for words in rare]), pa.array(base), pa.array(score), pa.array(rare, pa.list_(pa.binary()))]
 
 
-def fit_scorer(docs: DataFrame, counts: DataFrame, text_column: str, sample_texts: int) -> Scorer | None:
-    """Fit the recurrent part on about ``sample_texts`` texts; None without any training token."""
+def learn_weights(docs: DataFrame, scorer: Scorer, text_column: str) -> None:
+    """Fit the recurrent part of ``scorer`` on every text; only sums of weights leave the tasks."""
+    context, first = docs.sparkSession.sparkContext, int(scorer.symbols[scorer.places[END]])
+    shared = context.broadcast(scorer)
+    for turn in range(ROUNDS):
+        current = context.broadcast(scorer.model.weights)
+
+        def learn(batches: Iterator[pa.RecordBatch], turn: int = turn, current=current) -> Iterator[pa.RecordBatch]:
+            known, model = shared.value, copy.copy(shared.value.model)
+            model.weights = {key: value.copy() for key, value in current.value.items()}
+            pending, held, learned, row = [], 0, 0, 0
+
+            def train(stream: np.ndarray) -> None:
+                lanes = max(1, min(128, len(stream) // 48))
+                # The last lane is filled up from the beginning, so that no symbol is left out.
+                model.train(np.resize(stream, -(-len(stream) // lanes) * lanes).astype(np.int64), first, lanes, rate=4e-3 / (turn + 1))
+
+            for batch in batches:
+                for text in batch.column(0).cast(pa.binary()):
+                    row += 1
+                    if row % ROUNDS != turn:
+                        continue
+                    pending.append(known.symbols[known.look_up(words_of(text.as_py()))[0]].astype(np.int32))
+                    held, learned = held + len(pending[-1]), learned + len(pending[-1])
+                    while held >= 2 * STRETCH:  # what stays is never too short to learn from
+                        stream = np.concatenate(pending)
+                        train(stream[:STRETCH])
+                        pending, held = [stream[STRETCH:]], held - STRETCH
+            if held:
+                train(np.concatenate(pending))
+            weights = np.concatenate([value.reshape(-1) for value in model.weights.values()]).astype(np.float64) * learned
+            yield pa.RecordBatch.from_arrays([pa.array([learned]), pa.array([weights.tobytes()], pa.binary())], names=["learned", "weights"])
+
+        found = docs.select(text_column).mapInArrow(learn, "learned long, weights binary").rdd
+        learned, total = (found.map(lambda row: (row["learned"], np.frombuffer(row["weights"])))
+                          .treeReduce(lambda one, two: (one[0] + two[0], one[1] + two[1])))
+        if learned:
+            ends = np.cumsum([value.size for value in scorer.model.weights.values()])[:-1]
+            scorer.model.weights = {key: part.reshape(value.shape).astype(np.float32) for (key, value), part in
+                                    zip(scorer.model.weights.items(), np.split(total / learned, ends), strict=True)}
+
+
+def fit_scorer(docs: DataFrame, counts: DataFrame, text_column: str) -> Scorer | None:
+    """Counts and recurrent weights from all of ``docs``; None without any training token."""
     tokens, distinct = counts.agg(F.sum("n"), F.count("*")).first()
     if not tokens:
         return None
@@ -128,36 +174,23 @@ def fit_scorer(docs: DataFrame, counts: DataFrame, text_column: str, sample_text
     for token, count in shared[:MODEL_WORDS]:
         others[ENDINGS[token[-1]]] -= count, 1
     scorer = Scorer(shared, tokens, distinct, others)
-    ends = counts.where(F.col("token") == F.lit(END)).first()["n"]
-    rate = min(1.0, sample_texts / ends)
-    chosen = docs.where(F.pmod(F.xxhash64(text_column, F.lit("model sample")), F.lit(1_000_000)) < rate * 1_000_000)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [scorer.symbols[scorer.look_up(words_of(text))[0]].astype("<i4").tobytes() for text in batch.column(0).cast(pa.binary()).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], names=["symbols"])
-
-    sample = sorted(bytes(row["symbols"]) for row in chosen.select(text_column).mapInArrow(encode, "symbols binary").collect())
-    order = np.random.default_rng(1).permutation(len(sample))
-    stream = np.concatenate([np.frombuffer(sample[i], "<i4") for i in order]) if sample else np.zeros(0, dtype=np.int32)
-    scorer.model.train(stream.astype(np.int64), int(scorer.symbols[scorer.places[END]]))
+    learn_weights(docs, scorer, text_column)
     return scorer
 
 
-def score_texts(docs: DataFrame, training: Column, text_column: str = "text", sample_texts: int = 3000) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, text_column: str = "text") -> DataFrame:
     """Score every text with counts and a model learned from the rows for which ``training`` is true.
 
     Adds ``n_tokens`` and ``n_known`` (tokens and those seen in training, the end included),
     ``train_tokens``, ``base_score`` (log10 probability from add-one counts) and ``score`` (from the
     model), and drops the text.  Null texts are empty: only the end is scored.  Existing columns of
     these names are replaced.  Without training rows both scores are 0, as every token is then certain.
-    ``sample_texts`` bounds the texts that fit the recurrent weights; counts cover all training rows.
     """
     new = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     train = docs.where(training)
     counts = materialize(count_tokens(train, text_column), "token-counts")
     rows = docs.drop(*new)
-    scorer = fit_scorer(train, counts, text_column, sample_texts)
+    scorer = fit_scorer(train, counts, text_column)
     if scorer is None:
         sizes = F.coalesce(F.regexp_count(text_column, F.lit("[^\\x20\\x09-\\x0D]+")), F.lit(0)).cast("long") + 1
         return rows.withColumns({"n_tokens": sizes, "n_known": F.lit(0).cast("long"), "train_tokens": F.lit(0).cast("long"),

@@ -85,6 +85,16 @@ def test_base_scores_match_brute_force(spark, monkeypatch):
     assert all(row["score"] < 0 for row in found)
 
 
+def test_word_order_is_learned_from_every_text(spark):
+    """Only one of very many texts shows in which order the words follow each other."""
+    cycle = " ".join(f"c{i}" for i in range(20))
+    rows = [(i, "c1", *[None] * 5) for i in range(30_000)]
+    rows[5] = (5, " ".join([cycle] * 10_000), *[None] * 5)
+    rows.append((-1, " ".join([cycle] * 20), *[None] * 5))
+    found = language_model.score_texts(frame(spark, rows), F.col("doc_id") >= 0).where("doc_id = -1").first()
+    assert found["score"] > 0.9 * found["base_score"]  # logarithms: without the order both are equal
+
+
 def test_scores_without_training_rows(spark):
     docs = frame(spark, odd_rows())
     found = language_model.score_texts(docs, F.lit(False))
