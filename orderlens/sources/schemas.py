@@ -54,6 +54,8 @@ REPORT_REFRESHES = _schema(("refresh_id", LongType()), ("started_at", TimestampN
                            ("finished_at", TimestampNTZType()), ("outcome", StringType()),
                            ("first_event_id", LongType()), ("last_event_id", LongType()))
 
+FEED_RECEIPTS = _schema(("receipt_id", LongType()), ("event_id", LongType()), ("received_at", TimestampNTZType()))
+
 SCHEMAS: dict[str, StructType] = {
     "posts": POSTS,
     "postmeta": POSTMETA,
@@ -65,6 +67,7 @@ SCHEMAS: dict[str, StructType] = {
     "sheet_rows": SHEET_ROWS,
     "row_changes": ROW_CHANGES,
     "report_refreshes": REPORT_REFRESHES,
+    "feed_receipts": FEED_RECEIPTS,
 }
 
 # The six tables of the operational shop database.
@@ -78,4 +81,5 @@ ENTITY_COLUMNS = {
     "posts": "id", "postmeta": "post_id", "order_notes": "order_id", "order_items": "order_id",
     "order_itemmeta": "order_item_id", "stock": "product_id", "order_changes": "order_id",
     "sheet_rows": "row_no", "row_changes": "order_id", "report_refreshes": "refresh_id",
+    "feed_receipts": "event_id",
 }

@@ -87,10 +87,11 @@ def read_parquet(spark: SparkSession, folder: str, schema=None) -> DataFrame:
 
 
 MANIFEST_PREFIX = "m="
+MANIFEST_SCHEMA = "value string, version string, rows long"
 
 
 def save_covering_version(df: DataFrame, folder: str, partition_col: str, covered: list,
-                          version_key: str | None = None) -> str:
+                          version_key: str | None = None, row_counts: dict | None = None) -> str:
     """Store ``df`` partitioned by ``partition_col`` as a new version that
     covers the partition values ``covered``.
 
@@ -98,21 +99,24 @@ def save_covering_version(df: DataFrame, folder: str, partition_col: str, covere
     version covering it, so a version replaces exactly the partitions it
     covers, including ones it leaves empty, and readers need one manifest
     only.  ``version_key`` orders versions (default: the time); of several
-    with one key, a batch that ran again, the last one counts.
+    with one key, a batch that ran again, the last one counts.  The manifest
+    can hold the ``row_counts`` of the covered values, so that readers get
+    rows and counts that belong together.
     """
     spark, folder = df.sparkSession, folder.rstrip("/")
     key = version_key or f"{time.time_ns():020d}"
     suffix = f"{key}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     path = f"{folder}/{VERSION_PREFIX}{suffix}"
     df.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
-    owners = covering_owners(spark, folder, key) | {str(value): VERSION_PREFIX + suffix for value in covered}
-    spark.createDataFrame(sorted(owners.items()), "value string, version string").coalesce(1) \
+    counts = {str(value): count for value, count in (row_counts or {}).items()}
+    parts = covering_parts(spark, folder, key) | {str(value): (VERSION_PREFIX + suffix, counts.get(str(value))) for value in covered}
+    spark.createDataFrame([(value, *part) for value, part in sorted(parts.items())], MANIFEST_SCHEMA).coalesce(1) \
         .write.mode("errorifexists").json(f"{folder}/{MANIFEST_PREFIX}{suffix}")
     return path
 
 
-def covering_owners(spark: SparkSession, folder: str, before_key: str | None = None) -> dict[str, str]:
-    """Partition value -> name of the latest complete version covering it."""
+def covering_parts(spark: SparkSession, folder: str, before_key: str | None = None) -> dict[str, tuple[str, int | None]]:
+    """Partition value -> name of the latest complete version covering it, and its row count if stored."""
     folder = folder.rstrip("/")
     # A manifest is written after its version, so a complete one names complete versions.
     manifests = [name for name in complete_children(spark, folder, MANIFEST_PREFIX)
@@ -120,15 +124,20 @@ def covering_owners(spark: SparkSession, folder: str, before_key: str | None = N
     if not manifests:
         return {}
     # It lists partition values, so it stays small.
-    rows = spark.read.schema("value string, version string").json(f"{folder}/{manifests[-1]}").collect()
-    return {row["value"]: row["version"] for row in rows}
+    rows = spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/{manifests[-1]}").collect()
+    return {row["value"]: (row["version"], row["rows"]) for row in rows}
+
+
+def covering_owners(spark: SparkSession, folder: str, before_key: str | None = None) -> dict[str, str]:
+    """Partition value -> name of the latest complete version covering it."""
+    return {value: version for value, (version, _) in covering_parts(spark, folder, before_key).items()}
 
 
-def read_covering(spark: SparkSession, folder: str, schema: str, partition_col: str,
-                  before_key: str | None = None, values: list | None = None) -> DataFrame:
+def read_covering(spark: SparkSession, folder: str, schema: str, partition_col: str, before_key: str | None = None,
+                  values: list | None = None, owners: dict[str, str] | None = None) -> DataFrame:
     """Rows of every partition value (or of ``values``) from the latest version
-    covering it.  ``schema`` includes ``partition_col``."""
-    owner = covering_owners(spark, folder, before_key)
+    covering it, or from the given ``owners``.  ``schema`` includes ``partition_col``."""
+    owner = covering_owners(spark, folder, before_key) if owners is None else owners
     if values is not None:
         wanted = {str(v) for v in values}
         owner = {v: o for v, o in owner.items() if v in wanted}

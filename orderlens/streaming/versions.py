@@ -9,7 +9,7 @@ overwritten or deleted.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +36,12 @@ def newest_rows(rows: DataFrame, keys: Sequence[str], newest_by: str) -> DataFra
 
 
 def upsert(spark: SparkSession, folder: str, batch_id: int, updates: DataFrame, keys: Sequence[str], part: Column,
-           newest_by: str | None = None) -> DataFrame:
+           newest_by: str | None = None, combine: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Replace the rows of the same ``keys`` by ``updates``; returns the table.
 
     With ``newest_by``, the row with the greatest value of that column stays
-    instead, stored or new, so updates may arrive in any order.
+    instead, stored or new, so updates may arrive in any order.  With ``combine``,
+    stored and new rows are added up: it gets both and returns one row per key.
 
     ``part`` gives a row's part from its keys.  Parts should hold neighbouring
     keys, as changes then touch few of them.
@@ -52,6 +53,8 @@ def upsert(spark: SparkSession, folder: str, batch_id: int, updates: DataFrame,
     previous = store.read_covering(spark, folder, _stored(schema), PART, before_key=key, values=touched)
     if newest_by:
         current = newest_rows(previous.unionByName(updates), [PART, *keys], newest_by)
+    elif combine:
+        current = combine(previous.unionByName(updates)).withColumn(PART, F.coalesce(part.cast("string"), F.lit("none")))
     else:
         same = [previous[name].eqNullSafe(updates[name]) for name in keys]
         current = previous.join(updates, same, "left_anti").unionByName(updates)
