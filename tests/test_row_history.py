@@ -2,8 +2,9 @@
 
 import datetime as dt
 import os
+import random
 
-from orderlens.plans import row_history
+from orderlens.plans import note_status, row_history
 from orderlens.sources.schemas import REPORT_REFRESHES, ROW_CHANGES, SCHEMAS
 from orderlens.sources.tables import ShopTables
 from orderlens.streaming import replica
@@ -73,3 +74,24 @@ def test_latency_of_overlapping_refreshes(spark):
     # Without any finished refresh, every change still waits.
     tables = tables.with_table("report_refreshes", refreshes.where("outcome = 'failed'"))
     assert [tuple(r) for r in row_history.report_refresh_latency(tables).collect()] == [(None, None, 30, None, None)]
+
+
+def test_status_when_a_note_was_written(spark):
+    """Made-up notes around the changes of one order, on several days and on their very minutes."""
+    rng = random.Random(8)
+    moments = [at(0) + dt.timedelta(hours=7 * i) for i in range(40)]
+    bounds = sorted(rng.sample(moments, 8))
+    ends = [*bounds[1:], None]
+    del bounds[5], ends[5]  # for a while the order did not exist
+    periods = [(1, k + 1, rng.choice(["a", "b", None]), None if k == 0 else lo, hi) for k, (lo, hi) in enumerate(zip(bounds, ends))]
+    periods.append((2, 1, "only", None, None))
+    notes = [(10 * i, 1, moment, None, None) for i, moment in enumerate(moments)]
+    notes += [(10 * i + 1, 1, moment - dt.timedelta(microseconds=1), None, None) for i, moment in enumerate(moments)]
+    notes += [(1001, 1, None, "x", None), (1002, 2, at(0), None, None), (1003, 3, at(0), None, None), notes[0]]
+    found = note_status.note_order_status(frame(spark, "order_notes", notes), spark.createDataFrame(
+        periods, "order_id long, period long, post_status string, valid_from timestamp_ntz, valid_to timestamp_ntz"))
+    want = set()
+    for note, order, time, *_ in notes:
+        valid = [(p, status) for o, p, status, lo, hi in periods if o == order and time and (lo is None or lo <= time) and (hi is None or time < hi)]
+        want.add((note, order, time, *max(valid, default=(None, None), key=lambda v: v[0])))
+    assert sorted(map(str, (tuple(row) for row in found.collect()))) == sorted(map(str, want))
