@@ -20,3 +20,5 @@ STANDARD_SELECTION: tuple[int, ...] = tuple(8000000101 + 5 * i for i in range(10
 STANDARD_SINCE = "2024-10-01T00:00"
 # The last refresh that a sheet comparison starts from.
 STANDARD_PREVIOUS = "2024-12-20T00:00"
+# Statuses that an order went through one after another.
+STANDARD_SEQUENCE: tuple[str, ...] = ("wc-pending", "wc-on-hold", "wc-completed")

@@ -2,6 +2,8 @@
 
 order_status_history
     How long each order stayed in each status.
+order_status_sequences
+    Orders that went through given statuses, one after another, within a given time.
 report_refresh_latency
     How long changes waited until a report refresh made them current.
 channel_report_gaps
@@ -10,6 +12,9 @@ channel_report_gaps
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,6 +66,26 @@ def order_status_history(tables: ShopTables) -> DataFrame:
     return periods.unionByName(unchanged)
 
 
+def order_status_sequences(periods: DataFrame, sequence: Sequence[str], within: dt.timedelta) -> DataFrame:
+    """``order_id, period, started_at, reached_at``, one row for each run of successive periods of
+    :func:`order_status_history` whose statuses equal ``sequence``.
+
+    The last status must begin at most ``within`` after the first, whose beginning must be known.
+    Runs may overlap; a time without the order breaks them.
+    """
+    if len(sequence) < 2:
+        raise ValueError("a sequence has two or more statuses")
+    by_period = Window.partitionBy("order_id").orderBy("period")
+    matches = F.col("post_status") == sequence[0]
+    for step, status in enumerate(sequence[1:], 1):
+        follows = F.lead("valid_from", step).over(by_period) == (F.col("valid_to") if step == 1 else F.lead("valid_to", step - 1).over(by_period))
+        matches = matches & follows & (F.lead("post_status", step).over(by_period) == status)
+    # Statuses outside the sequence still separate its periods, so nothing is filtered before.
+    runs = periods.select("order_id", "period", F.col("valid_from").alias("started_at"),
+                          F.lead("valid_from", len(sequence) - 1).over(by_period).alias("reached_at"), matches.alias("matches"))
+    return runs.where(F.col("matches") & (F.col("reached_at") <= F.col("started_at") + F.lit(within))).drop("matches")
+
+
 def _aligned_blocks(refreshes: DataFrame) -> DataFrame:
     """Each refresh's event range cut into blocks ``(level, block)`` of 2^level aligned ids.
 
@@ -155,6 +180,11 @@ def run_order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_status_history(ShopTables.from_parquet(spark, data_dir))
 
 
+def run_order_status_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that waited for payment, were put on hold and then completed, all within two days."""
+    return order_status_sequences(order_status_history(ShopTables.from_parquet(spark, data_dir)), params.STANDARD_SEQUENCE, dt.timedelta(days=2))
+
+
 def run_report_refresh_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_refresh_latency(ShopTables.from_parquet(spark, data_dir))
 
@@ -188,6 +218,15 @@ UNION ALL
 SELECT id, 1, post_status, NULL, NULL FROM posts WHERE post_type = 'shop_order' AND id NOT IN (SELECT order_id FROM c)
 """
 
+ORDER_STATUS_SEQUENCES_SQL = f"""
+WITH periods AS ({ORDER_STATUS_HISTORY_SQL})
+SELECT a.order_id, a.period, a.valid_from AS started_at, c.valid_from AS reached_at
+FROM periods a
+JOIN periods b ON b.order_id = a.order_id AND b.period = a.period + 1 AND b.valid_from = a.valid_to
+JOIN periods c ON c.order_id = a.order_id AND c.period = a.period + 2 AND c.valid_from = b.valid_to
+WHERE [a.post_status, b.post_status, c.post_status] = {list(params.STANDARD_SEQUENCE)} AND c.valid_from <= a.valid_from + INTERVAL 2 DAY
+"""
+
 REPORT_REFRESH_LATENCY_SQL = """
 WITH c AS (SELECT DISTINCT event_id, arrived_at FROM row_changes),
 covered AS (

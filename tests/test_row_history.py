@@ -95,3 +95,26 @@ def test_status_when_a_note_was_written(spark):
         valid = [(p, status) for o, p, status, lo, hi in periods if o == order and time and (lo is None or lo <= time) and (hi is None or time < hi)]
         want.add((note, order, time, *max(valid, default=(None, None), key=lambda v: v[0])))
     assert sorted(map(str, (tuple(row) for row in found.collect()))) == sorted(map(str, want))
+
+
+def test_status_sequences(spark):
+    """Made-up statuses of some orders, one period an hour, against a plain matcher."""
+    rng, periods = random.Random(2), []
+    for order in range(60):
+        time, number = None, 0
+        for _ in range(rng.randrange(9)):
+            end = at(0) + dt.timedelta(hours=rng.randrange(1, 4)) if time is None else time + dt.timedelta(hours=rng.randrange(1, 4))
+            if rng.random() < 0.9:  # otherwise the order does not exist for this time
+                number += 1
+                periods.append((order, number, rng.choice(["a", "b", None]), time, end))
+            time = end
+    schema = "order_id long, period long, post_status string, valid_from timestamp_ntz, valid_to timestamp_ntz"
+    for sequence in (["a", "b"], ["a", "b", "a"]):
+        want = []
+        for i in range(len(periods)):
+            run = periods[i:i + len(sequence)]
+            joined = all(x[0] == y[0] and x[4] == y[3] for x, y in zip(run, run[1:]))
+            if [p[2] for p in run] == sequence and joined and run[0][3] and run[-1][3] - run[0][3] <= dt.timedelta(hours=4):
+                want.append((run[0][0], run[0][1], run[0][3], run[-1][3]))
+        found = row_history.order_status_sequences(spark.createDataFrame(periods, schema), sequence, dt.timedelta(hours=4))
+        assert want and sorted(tuple(row) for row in found.collect()) == sorted(want)
