@@ -20,7 +20,7 @@ from orderlens.sources.store import materialize
 SHARDS = 8
 SEED = 20240229
 _ROUNDS = 6
-#: Rows that are numbered, and later written, together.
+#: Neighbouring slots that are written together.
 BLOCK_ROWS = 20_000
 
 
@@ -63,35 +63,29 @@ def row_at(shard: int, slot: int, count: int, shards: int = SHARDS, seed: int =
     return int(permute(np.array([slot * shards + shard]), count, seed, backwards=True)[0])
 
 
-def number_rows(docs: DataFrame, id_column: str = "doc_id") -> tuple[DataFrame, int]:
-    """``docs`` with ``row_number`` from 0 without gaps, and the number of rows.
+def number_rows(table: DataFrame) -> tuple[DataFrame, int]:
+    """``table`` with ``row_number`` from 0 without gaps, and the number of rows.
 
-    Rows are numbered by the hash of their id, then by id and content, so neither the layout of
-    the files nor the cluster matters.  Hashes are counted in blocks first; a row's number is the
-    sum of earlier blocks and its place in its own, so no row is sorted against all others.
+    ``table`` is read straight from Parquet files.  Its rows are numbered as they are stored, file
+    after file in the order of their names, so numbering moves no row and doesn't depend on the cluster.
     """
-    count = docs.count()
-    blocks = count // BLOCK_ROWS + 1
-    block = F.pmod(F.xxhash64(id_column), F.lit(blocks))
-    sizes = materialize(docs.groupBy(block.alias("__block")).count(), "shard-blocks")
-    before = Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)  # one row for each BLOCK_ROWS rows
-    starts = sizes.select("__block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__start"))
-    content = F.xxhash64(*[F.col(f"`{name}`") for name in docs.columns])
-    inside = Window.partitionBy("__block", "__start").orderBy(F.col(id_column).asc_nulls_first(), content)
-    numbered = docs.withColumn("__block", block).join(starts, "__block") \
-        .withColumn("row_number", F.col("__start") + F.row_number().over(inside) - 1)
-    return numbered.drop("__block", "__start"), count
-
-
-def write_shards(docs: DataFrame, folder: str, shards: int = SHARDS, seed: int = SEED, id_column: str = "doc_id") -> None:
-    """Write every row of ``docs`` to ``<folder>/shard=<n>`` with its ``slot``; counts of shards differ by one at most.
+    placed = table.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__index"))
+    sizes = materialize(placed.groupBy("__file").count(), "shard-files")
+    before = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
+    starts = sizes.select("__file", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__start"))
+    numbered = placed.join(starts, "__file").withColumn("row_number", F.col("__start") + F.col("__index"))
+    return numbered.drop("__file", "__index", "__start"), sizes.agg(F.sum("count")).first()[0] or 0
+
+
+def write_shards(table: DataFrame, folder: str, shards: int = SHARDS, seed: int = SEED) -> None:
+    """Write every row of ``table`` (read straight from Parquet files) to ``<folder>/shard=<n>`` with its ``slot``; counts of shards differ by one at most.
 
     A file holds rows of one shard in the order of their slots; a shard has as many files as its size needs.
 
-    Null ids are ids like any other, and every repeated row gets a slot of its own.  Texts play no part.
+    Values play no part: rows with nulls and repeated rows each get a slot of their own.
     Existing columns ``shard``, ``slot`` and ``row_number`` are replaced.  An empty table gives empty shards.
     """
-    numbered, count = number_rows(docs.drop("shard", "slot", "row_number"), id_column)
+    numbered, count = number_rows(table.drop("shard", "slot", "row_number"))
 
     @F.pandas_udf("long")
     def place(numbers: pd.Series) -> pd.Series:

@@ -3,9 +3,11 @@
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from orderlens.llm import sharding
+from orderlens.sources.store import materialize
 from tests.llm.rows import SCHEMA, frame, odd_rows, sentence
 
 
@@ -28,31 +30,39 @@ def test_order_is_shuffled_and_depends_on_the_seed():
 
 def test_shards_hold_every_row_in_its_computed_place(spark, scratch, monkeypatch):
     monkeypatch.setattr(sharding, "BLOCK_ROWS", 40)
-    docs = frame(spark, [(i, sentence(i % 50, 5), "en", "a", i, "own", 7) for i in range(1003)])
-    for run, partitions in enumerate((1, 7)):
-        sharding.write_shards(docs.repartition(partitions), f"{scratch}/{run}", shards=5)
+    frame(spark, [(i, sentence(i % 50, 5), "en", "a", i, "own", 7) for i in range(1003)]).repartition(6).write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
+    sharding.write_shards(docs, f"{scratch}/0", shards=5)
     rows = sharding.read_shards(spark, f"{scratch}/0", SCHEMA).collect()
-    again = sharding.read_shards(spark, f"{scratch}/1", SCHEMA).collect()
-    assert sorted(map(tuple, rows)) == sorted(map(tuple, again))
     assert sorted(row[:7] for row in rows) == sorted(map(tuple, docs.collect()))
     slots = {}
     for row in rows:
         slots.setdefault(row.shard, []).append(row.slot)
     assert {shard: sorted(found) == list(range(len(found))) for shard, found in slots.items()} == dict.fromkeys(range(5), True)
     assert {len(found) for found in slots.values()} == {200, 201}
+    # Row numbers follow the files, and each gives its row's place and the other way round.
     numbered, count = sharding.number_rows(docs)
     number_of = {row.doc_id: row.row_number for row in numbered.collect()}
+    stored = [i for path in sorted(docs.inputFiles()) for i in pq.read_table(path.removeprefix("file:"), partitioning=None)["doc_id"].to_pylist()]
+    assert [number_of[i] for i in stored] == list(range(count))
     for row in rows[::50]:
         assert sharding.locate(number_of[row.doc_id], count, 5) == (row.shard, row.slot)
         assert sharding.row_at(row.shard, row.slot, count, 5) == number_of[row.doc_id]
+    # How the cluster cuts the files changes nothing.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    try:
+        sharding.write_shards(docs, f"{scratch}/1", shards=5)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, sharding.read_shards(spark, f"{scratch}/1", SCHEMA).collect()))
 
 
 def test_odd_rows(spark, scratch):
-    docs = frame(spark, odd_rows()).withColumnRenamed("hash", "slot")
+    docs = materialize(frame(spark, odd_rows()).withColumnRenamed("hash", "slot"))
     sharding.write_shards(docs, f"{scratch}/odd", shards=3)
     rows = sharding.read_shards(spark, f"{scratch}/odd", "doc_id long, text string").collect()
     assert sorted((row.shard, row.slot) for row in rows) == sorted((i % 3, i // 3) for i in range(len(odd_rows())))
-    sharding.write_shards(frame(spark, []), f"{scratch}/none")
+    sharding.write_shards(materialize(frame(spark, [])), f"{scratch}/none")
     assert sharding.read_shards(spark, f"{scratch}/none", "doc_id long").collect() == []
 
 
