@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from orderlens.sources.store import materialize
 
-#: Runs of letters and other characters beyond ASCII.
-WORD = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Words are runs of letters and of characters beyond ASCII; everything else parts them.
+BETWEEN_WORDS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Cells of the dense block of sources and words that one task compares at a time.
 _CELLS = 1_000_000
@@ -38,7 +38,8 @@ def word_counts(docs: DataFrame, min_documents: int) -> DataFrame:
     """
     if docs.count() < min_documents:
         return docs.sparkSession.createDataFrame([], "lang string, source string, index int, word string, n long")
-    words = F.regexp_extract_all(F.translate("text", _CAPITALS, _SMALL), F.lit(WORD), F.lit(0))
+    # Texts that begin or end between words give empty ones, which are left out at the end.
+    words = F.split(F.translate("text", _CAPITALS, _SMALL), BETWEEN_WORDS)
     # Every document holds the empty word, so the vocabulary is never empty.
     tagged = F.concat(F.array(F.lit("")), F.transform(words, lambda word: F.concat(F.col("lang"), F.lit("\n"), word)))
     rows = docs.select("lang", "source", tagged.alias("words"))
@@ -48,7 +49,7 @@ def word_counts(docs: DataFrame, min_documents: int) -> DataFrame:
     entries = model.transform(rows).select("lang", "source", F.explode(F.arrays_zip(vector["indices"].alias("index"), vector["values"].alias("n"))).alias("e"))
     sums = entries.groupBy("lang", "source", F.col("e.index").alias("index")).agg(F.sum(F.col("e.n").cast("long")).alias("n"))
     # The line break is no part of a word, so the last one ends the language.
-    return sums.join(names, "index").where("name != ''").select("lang", "source", "index", F.substring_index("name", "\n", -1).alias("word"), "n")
+    return sums.join(names, "index").where(~F.col("name").endswith("\n") & (F.col("name") != "")).select("lang", "source", "index", F.substring_index("name", "\n", -1).alias("word"), "n")
 
 
 def pair_distances(words: DataFrame, groups: DataFrame) -> DataFrame:

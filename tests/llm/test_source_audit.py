@@ -9,9 +9,11 @@ import pytest
 from orderlens.llm import source_audit
 from tests.llm.rows import frame, odd_rows
 
+WORD = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+
 
 def plain_audit(rows, min_documents, most_terms):
-    docs = [(lang or "", source or "", re.findall(source_audit.WORD, re.sub("[A-Z]", lambda c: c[0].lower(), text or "")))
+    docs = [(lang or "", source or "", re.findall(WORD, re.sub("[A-Z]", lambda c: c[0].lower(), text or "")))
             for _, text, lang, source, *_ in rows]
     result = []
     for lang in {doc[0] for doc in docs}:
