@@ -38,7 +38,6 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.most_words = most_words
         self.known: dict[bytes, int] = {}
         self.sizes = np.zeros(0, dtype=np.int32)

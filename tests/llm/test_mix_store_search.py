@@ -65,7 +65,7 @@ def test_stored_tokens_match_the_tokenizer(spark, scratch):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    rows = odd_rows()
+    rows = [*odd_rows(), (20, "one <|endoftext|> two", "en", "a", 0, None, 0), (21, "a<|startoftext|>B", "en", "a", 0, None, 0)]
     token_store.write_tokens(frame(spark, rows), path, 1, f"{scratch}/ids", shard_ids=5000)
     found = token_store.read_tokens(spark, f"{scratch}/ids").withColumn("crc", F.crc32("ids")).orderBy("start").collect()
     assert [row["doc_id"] for row in found] == sorted((row[0] for row in rows), key=lambda i: (i is not None, i))
