@@ -4,11 +4,16 @@
 recognisable language go, one of each group of near duplicates stays, documents that hold
 benchmark passages go, sources are mixed to flatter weights, and the result is written as
 token ids.  Every stage is a function of ``(spark, docs, data_dir)``.
+
+All stages but the last return rows of ``docs`` with their columns unchanged, whatever the names of
+further columns.  Documents without a text or a letter leave at the first stage; of rows that repeat
+an id one stays; a null source is a source of its own.  An empty table stays empty.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +26,16 @@ from orderlens.llm.token_store import store_and_summarise
 from orderlens.sources.store import materialize
 
 
+def _unchanged(docs: DataFrame, stage: Callable[[DataFrame], DataFrame], added: Sequence[str]) -> DataFrame:
+    """The rows of ``stage(docs)`` with the columns of ``docs``, also where the stage adds columns of the same names."""
+    hidden = {name: f"__own_{name}" for name in docs.columns if name in added}
+    return stage(docs.withColumnsRenamed(hidden)).select([F.col(hidden.get(name, name)).alias(name) for name in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text has a recognised language; null, empty and letterless texts go."""
-    return identify_languages(docs, fit_language_model(docs)).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    model = fit_language_model(docs)
+    return _unchanged(docs, lambda rows: identify_languages(rows, model).where(F.col("lang_pred") != UNKNOWN), ("lang_pred", "score"))
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,7 +50,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document at least once, those of small sources again until the mix is reached."""
-    return mix_sources(docs).select(docs.columns)
+    return _unchanged(docs, mix_sources, ("copy", "block", "n_words"))
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
