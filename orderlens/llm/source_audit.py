@@ -39,7 +39,9 @@ def word_counts(docs: DataFrame, min_documents: int) -> DataFrame:
     if docs.count() < min_documents:
         return docs.sparkSession.createDataFrame([], "lang string, source string, index int, word string, n long")
     # Texts that begin or end between words give empty ones, which are left out at the end.
-    words = F.split(F.translate("text", _CAPITALS, _SMALL), BETWEEN_WORDS)
+    # Plain ASCII takes the quick way; in other texts only A to Z may change.
+    small = F.when(F.octet_length("text") == F.length("text"), F.lower("text")).otherwise(F.translate("text", _CAPITALS, _SMALL))
+    words = F.split(small, BETWEEN_WORDS)
     # Every document holds the empty word, so the vocabulary is never empty.
     tagged = F.concat(F.array(F.lit("")), F.transform(words, lambda word: F.concat(F.col("lang"), F.lit("\n"), word)))
     rows = docs.select("lang", "source", tagged.alias("words"))
