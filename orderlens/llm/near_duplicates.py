@@ -5,9 +5,9 @@ and keeps the smallest of each; empty bins borrow from other bins in an order th
 same for all documents (optimal densification).  Bands of bins form bucket keys, at three
 widths: narrow bands bring together everything similar, wide ones the closest texts within
 large groups.  Inside a bucket a star of pairs is formed first, around the member that
-shares most buckets with others.  Members that the links found so far do not join are then
-compared with each other too, so a group's size is squared only where its texts are not
-linked.  Every pair is confirmed on the full sets before it links two documents.
+shares most buckets with others, and confirmed on the full sets.  Members that the stars do
+not join are then compared by their differences from the centre: few texts share the rare
+ones, so pairs do not grow with the square of a group's size.
 """
 
 from __future__ import annotations
@@ -119,51 +119,82 @@ def _stars(members: DataFrame, degrees: DataFrame) -> DataFrame:
     return members.join(centres, "key").where("id != centre")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``left, right`` of the pairs ``centre, id`` whose sets share at least ``percent`` percent of their union."""
+def _compare_with_centres(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Adds to the pairs ``n, centre_n``, the sizes of both sets, ``d``, the number of differences, and those of crowded pairs.
+
+    Only ``d <= n`` differences are kept, so a long centre does not weigh on short texts.
+    """
     both = (pairs.join(sets, "id").withColumnRenamed("shingles", "own")
             .join(sets.withColumnRenamed("id", "centre"), "centre"))
-    shared = F.size(F.array_intersect("own", "shingles"))
-    close = 100 * shared >= percent * (F.size("own") + F.size("shingles") - shared)
-    return materialize(both.where(close).select(F.col("centre").alias("left"), F.col("id").alias("right")), "confirmed-links")
+    sizes = both.withColumns({"n": F.size("own").cast("long"), "centre_n": F.size("shingles").cast("long"), "shared": F.size(F.array_intersect("own", "shingles"))})
+    d = F.col("n") + F.col("centre_n") - 2 * F.col("shared")
+    differences = F.when(F.col("crowded") & (d <= F.col("n")), F.concat(F.array_except("own", "shingles"), F.array_except("shingles", "own")))
+    return materialize(sizes.select("centre", "id", "crowded", "n", "centre_n", d.alias("d"), differences.alias("differences")), "compared-pairs")
 
 
-def _links_within_buckets(members: DataFrame, degrees: DataFrame, stars: DataFrame, pairs: DataFrame, sets: DataFrame,
-                          percent: int) -> DataFrame:
-    """Links that join all members of a bucket which are joined by any chain of close pairs within buckets.
+def _families(stars: DataFrame, compared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Texts to compare with each other, as differences from what their family has in common.
 
-    ``pairs`` are those of the first ``stars``.  A centre has met its whole bucket and leaves
-    it; the others go on while they belong to several components.  When another star would
-    not spare much, all pairs between components that are left are compared.
+    A family is the texts near one centre.  Texts far from a centre that share its bucket form
+    one more family, which has nothing in common (``centre`` 0, ``whole``).  The bounds overlap so that
+    two similar texts of a bucket always meet in one of the two.
+    """
+    near = compared.where("differences is not null").select(F.lit(False).alias("whole"), "centre", "id", "n", "centre_n", "differences")
+    far = compared.where(F.col("crowded") & (100 * F.col("d") >= (2 * percent - 100) * F.col("n"))).select("centre", "id")
+    placed = materialize(stars.where("size > 2").select("key", "centre", "id").join(far, ["centre", "id"]).select("key", "id"), "far-members")
+    crowded = placed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    alone = placed.join(crowded, "key").select("id").distinct().join(sets, "id").select(
+        F.lit(True).alias("whole"), F.lit(0).cast("long").alias("centre"), "id", F.size("shingles").cast("long").alias("n"), F.lit(0).cast("long").alias("centre_n"),
+        F.col("shingles").alias("differences"))
+    return near.unionByName(alone)
+
+
+def _links_within_families(families: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """Links between texts of a family that the links found so far do not join.
+
+    With ``d`` differences of a set of ``n`` shingles from the common ones, let its ``excess`` be
+    ``(100 + percent) d - (100 - percent) n``.  Two texts are similar exactly when they share
+    ``(excess + excess) / (2 (100 + percent))`` differences or more.  Texts linked with the centre are
+    joined by it, so one text of a pair is an outlier, with an excess over the centre's bound.
+    What it must share is then so much that one of its rarest differences is among it: pairs
+    are sought by these alone, and counting all differences decides.
     """
-    links, tested = _confirmed(pairs, sets, percent), pairs
-    rest, few, before = stars.where("size > 2").select("key", "id"), members.count(), float("inf")
-    while True:
-        groups = materialize(connected_components(links, "left", "right"), "bucket-components")
-        placed = materialize(rest.join(groups, rest["id"] == groups["node"], "left")
-                             .select("key", "id", F.coalesce("component", "id").alias("component")), "placed-members")
-        # Pairs between components: half of what the square of the whole exceeds the squares of the parts by.
-        parts = placed.groupBy("key", "component").agg(F.count("*").cast("double").alias("n"))
-        mixed = materialize(parts.groupBy("key").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("open"))
-                            .where("open > 0"), "mixed-buckets")
-        left = mixed.agg(F.sum("open")).first()[0]
-        if not left:
-            return links
-        placed = materialize(placed.join(mixed.select("key"), "key"), "open-members")
-        last = left <= few or left > before / 2
-        if last:
-            other = placed.select("key", F.col("id").alias("centre"), F.col("component").alias("other"))
-            chosen = placed.join(other, "key").where("centre < id and component != other")
-        else:
-            stars = _stars(placed, degrees)
-            rest, before = stars.select("key", "id"), left
-            of_centre = groups.select(F.col("node").alias("centre"), F.col("component").alias("other"))
-            chosen = stars.join(of_centre, "centre", "left").where("component != coalesce(other, centre)")
-        ends = [F.least("centre", "id").alias("centre"), F.greatest("centre", "id").alias("id")]
-        pairs = materialize(chosen.select(*ends).distinct().join(tested.select(*ends), ["centre", "id"], "left_anti"), "candidate-pairs")
-        links, tested = links.unionByName(_confirmed(pairs, sets, percent)), tested.unionByName(pairs)
-        if last:
-            return links
+    plus, minus = 100 + percent, 100 - percent
+    groups = materialize(connected_components(links, "left", "right"), "star-components")
+    rows = (families.join(groups, families["id"] == groups["node"], "left").drop("node")
+            .withColumn("component", F.coalesce("component", "id")).withColumn("d", F.size("differences"))
+            .withColumn("excess", F.expr(f"{plus}L * d - {minus}L * n")).withColumn("bound", F.expr(f"{minus}L * centre_n"))
+            .withColumn("outlier", F.expr("whole or excess > bound")))
+    # An id may stand for several texts, so its differences tell members apart.
+    rows = rows.withColumn("member", F.struct("id", F.xxhash64("differences").alias("text"))).drop("id")
+    family = ["whole", "centre"]
+    rows = materialize(rows.dropDuplicates([*family, "member"]), "family-members")
+    # Only families with an outlier and several components have pairs left to compare.
+    open_ = rows.groupBy(family).agg(F.max("outlier").alias("any"), F.min("component").alias("a"), F.max("component").alias("b"))
+    rows = materialize(rows.join(open_.where("any and a != b").select(family), family), "open-families")
+    # The least excess that a similar text can have, from its size and the differences that it must share.
+    least = F.expr(f"greatest(excess - ceil({200 * minus}L * n / {percent}), -ceil({100 * minus}L * n / {percent}))")
+    needed = lambda other: F.greatest(F.lit(1), F.ceil((F.col("excess") + other) / (2 * plus) - 1e-9))
+    rows = rows.withColumn("long", F.col("d") - needed(least)).withColumn(
+        "short", F.col("d") - needed(F.when(F.col("whole"), least).otherwise(F.greatest(least, F.col("bound") + 1))))
+    marks = rows.select(*family, "member", F.explode("differences").alias("mark")).withColumn("mark", F.xxhash64(*family, "mark"))
+    common = materialize(marks.groupBy("mark").agg(F.count("*").alias("texts")).where("texts > 1"), "shared-differences")
+    # Differences of one text alone come first in the order of rarity; only their number matters.
+    ranked = (marks.join(common, "mark").groupBy(*family, "member").agg(F.sort_array(F.collect_list(F.struct("texts", "mark"))).alias("marks"))
+              .join(rows.drop("differences"), [*family, "member"])
+              .select(*family, "member", "component", "excess", "outlier", "d", "long", "short", F.size("marks").alias("held"), F.posexplode("marks")))
+    ranked = (ranked.withColumn("place", F.expr("d - held + pos")).where("place <= if(outlier, long, short)")
+              .select(*family, "member", "component", "excess", "outlier", F.col("col.mark").alias("mark"), F.expr("d - place").alias("rest"),
+                      F.expr("place <= short").alias("early")))
+    ranked = materialize(ranked, "rare-differences")
+    other = ranked.where("early").select("mark", *[F.col(name).alias(f"other_{name}") for name in ("member", "component", "excess", "rest")])
+    pairs = (ranked.where("outlier").join(other, "mark")
+             .where(f"component != other_component and {2 * plus} * least(rest, other_rest) >= excess + other_excess")
+             .select(*family, F.least("member", "other_member").alias("left"), F.greatest("member", "other_member").alias("right")).distinct())
+    ends = rows.select(*family, "member", "excess", "differences")
+    both = (materialize(pairs, "candidate-pairs").join(ends.withColumnsRenamed({"member": "left", "excess": "one", "differences": "own"}), [*family, "left"])
+            .join(ends.withColumnRenamed("member", "right"), [*family, "right"]))
+    return both.where(2 * plus * F.size(F.array_intersect("own", "differences")) >= F.col("one") + F.col("excess")).select("left.id", "right.id").toDF("left", "right")
 
 
 def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5,
@@ -187,16 +218,18 @@ def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     equal = present.select("set_key", "n_shingles", "id").join(copied, ["set_key", "n_shingles"]).select(
         F.col("first").alias("left"), F.col("id").alias("right"))
     members, degrees = _bucket_members(first.select(F.col("first").alias("id"), "keys"))
-    stars = _stars(members, degrees)
-    pairs = materialize(stars.select("centre", "id").distinct(), "candidate-pairs")
+    stars = materialize(_stars(members, degrees), "bucket-stars")
+    pairs = materialize(stars.groupBy("centre", "id").agg(F.max(F.col("size") > 2).alias("crowded")), "star-pairs")
     # Sets are needed only for members of pairs: a filter on ids spares all other texts, and none is shuffled.
     wanted = docs.sparkSession.sparkContext.broadcast(hash_filter(pairs.select(F.explode(F.array(F.xxhash64("id"), F.xxhash64("centre"))))))
     sets = map_texts(rows.where("id is not null").withColumn("hash", F.xxhash64("id")), "text",
                      [T.StructField("shingles", T.ArrayType(T.LongType()))], lambda: _full_set(shingle_words),
                      choose=lambda batch: may_hold(wanted.value, batch.column(2).to_numpy())).drop("hash")
     sets = materialize(sets, "shingle-sets")
-    links = _links_within_buckets(members, degrees, stars, pairs, sets, percent)
-    return sketches, materialize(links.union(equal).where("left != right"), "near-duplicate-links")
+    compared = _compare_with_centres(pairs, sets)
+    links = compared.where(f"{100 + percent}L * d <= {100 - percent}L * (n + centre_n)").select(F.col("centre").alias("left"), F.col("id").alias("right"))
+    more = _links_within_families(_families(stars, compared, sets, percent), links, percent)
+    return sketches, materialize(links.union(more).union(equal).where("left != right"), "near-duplicate-links")
 
 
 def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5,
