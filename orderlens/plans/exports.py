@@ -6,6 +6,8 @@ product_order_sheet_sync / channel_order_sheet_sync
 report_grid_payloads, product_report_remote_push
     Bounded update requests with fixed A1 ranges, and their delivery with
     capped parallelism and retries.
+product_report_sheet_commit
+    The report published to a sheet as a whole, or not at all when the job fails.
 report_row_addresses, report_cell_coercion, report_file_export
     Row numbers, typed cells and a CSV export of the reports.
 sheet_stale_cells, report_version_diff
@@ -28,7 +30,7 @@ from orderlens.plans import sqltext as _sql
 from orderlens.plans.reports import (CHANNEL_ORDER_REPORT_SQL, channel_order_report, format_product_report,
                                      product_report_rows)
 from orderlens.session import new_work_dir
-from orderlens.sources import sheet, store
+from orderlens.sources import sheet, sheet_writer, store
 from orderlens.sources.tables import ShopTables
 
 REPORT_CSV_SCHEMA = ("row_no bigint, id bigint, create_time string, shop_sale string, "
@@ -229,6 +231,13 @@ def run_remote_sheet_push(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("a1_range").agg(F.min("row_no").alias("first_row"), F.max("row_no").alias("last_row"))
 
 
+def run_product_report_sheet_commit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheet after the standard product report was published to it."""
+    folder = new_work_dir(spark, "published-sheet")
+    sheet_writer.write_sheet(product_report_grid(*_std(spark, data_dir), params.STANDARD_PRODUCTS, params.STANDARD_PLATFORMS), folder)
+    return sheet_writer.read_sheet(spark, folder)
+
+
 # Reference SQL of the standard runs.
 _CODES = _sql.in_list(expand_platforms(params.STANDARD_PLATFORMS))
 _PRODUCT_ROWS = f"""
@@ -249,6 +258,8 @@ _PRODUCT_GRID = f"""
   FROM ({_PRODUCT_ROWS}) r
 """
 
+PRODUCT_REPORT_SHEET_COMMIT_SQL = _PRODUCT_GRID
+
 _CHANNEL_GRID = f"""
   SELECT row_no + 1 AS row_no, CAST(id AS VARCHAR) AS col_a, create_time AS col_b, shop_sale AS col_c,
          phone_number AS col_d, name AS col_e, total_order AS col_f
