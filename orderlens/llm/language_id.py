@@ -21,6 +21,8 @@ from orderlens.llm.text_bytes import Texts, fold, map_texts
 
 BUCKETS = 1 << 14
 LONGEST_GRAM = 3
+#: Texts in one n-gram matrix, which takes 64 kB for each.
+MATRIX_TEXTS = 500
 UNKNOWN = "und"
 
 
@@ -74,7 +76,7 @@ def fit_language_model(docs: DataFrame, id_column: str = "doc_id", text_column:
     def make():
         return lambda column: [pa.array([np.packbits(row > 0).tobytes() for row in gram_sets(Texts(column))], pa.binary())]
 
-    sample = map_texts(chosen, "text", [T.StructField("grams", T.BinaryType())], make).select("id", "lang", "grams").collect()
+    sample = map_texts(chosen, "text", [T.StructField("grams", T.BinaryType())], make, most_texts=MATRIX_TEXTS).select("id", "lang", "grams").collect()
     sample.sort(key=lambda row: (row["lang"], str(row["id"]), bytes(row["grams"])))
     sets = np.array([np.unpackbits(np.frombuffer(row["grams"], np.uint8)) for row in sample], dtype=np.float32)
     sets = sets.reshape(len(sample), BUCKETS)
@@ -116,7 +118,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
         return predict
 
     fields = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
-    found = map_texts(lettered, text_column, fields, make, keep_text)
+    found = map_texts(lettered, text_column, fields, make, keep_text, most_texts=MATRIX_TEXTS)
     return found.withColumns({"lang_pred": F.when(F.col("__letters"), F.col("lang_pred")).otherwise(UNKNOWN),
                               "score": F.when(F.col("__letters"), F.col("score")).otherwise(0.0)}).drop("__letters")
 

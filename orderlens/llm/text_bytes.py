@@ -30,14 +30,15 @@ def fold(column: Column, modulus: int) -> Column:
     return F.crc32(column.cast("string").cast("binary")) % modulus
 
 
-def slices(batch: pa.RecordBatch, text_column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Consecutive parts of a batch, each with about ``limit`` bytes of text or a single longer text."""
+def slices(batch: pa.RecordBatch, text_column: str, limit: int = SLICE_BYTES, most_texts: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of a batch, each of at most ``most_texts`` rows with about ``limit`` bytes of text or a single longer text."""
     index = batch.schema.get_field_index(text_column)
     lengths = np.array(pc.fill_null(pc.binary_length(batch.column(index)), 0), dtype=np.int64)
     start = 0
     total = np.concatenate(([0], np.cumsum(lengths)))
     while start < batch.num_rows:
         end = max(start + 1, int(np.searchsorted(total, total[start] + limit, side="right")) - 1)
+        end = min(end, start + (most_texts or batch.num_rows))
         yield batch.slice(start, end - start)
         start = end
 
@@ -94,12 +95,13 @@ def runs_of_words(hashes: np.ndarray, length: int) -> np.ndarray:
 
 def map_texts(docs: DataFrame, text_column: str, fields: list[T.StructField],
               make: Callable[[], Callable[[pa.Array], list[pa.Array]]], keep_text: bool = False,
-              choose: Callable[[pa.RecordBatch], np.ndarray] | None = None) -> DataFrame:
+              choose: Callable[[pa.RecordBatch], np.ndarray] | None = None, most_texts: int | None = None) -> DataFrame:
     """Add columns computed from the text by array code.
 
     ``make()`` runs once per task and returns the function from a run of texts to the new
     columns.  A column of ``docs`` with the name of a new one is replaced.  The text itself
     comes back from Python only with ``keep_text``.  ``choose`` marks the rows of a batch that stay.
+    At most ``most_texts`` texts are handed over at once, for functions whose memory grows with their number.
     """
     new = {field.name.lower() for field in fields}
     kept = docs.select([F.col(f"`{name}`") for name in docs.columns if name.lower() not in new])
@@ -110,7 +112,7 @@ def map_texts(docs: DataFrame, text_column: str, fields: list[T.StructField],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in batches:
-            for part in slices(batch.filter(pa.array(choose(batch))) if choose else batch, text_column):
+            for part in slices(batch.filter(pa.array(choose(batch))) if choose else batch, text_column, most_texts=most_texts):
                 column = part.column(part.schema.get_field_index(text_column))
                 yield pa.RecordBatch.from_arrays([*[part.column(i) for i in returned], *compute(column)], names=names)
 

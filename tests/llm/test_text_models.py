@@ -5,12 +5,13 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from orderlens.llm import language_id, language_model, quality
 from orderlens.llm.recurrent_model import RecurrentModel
-from orderlens.llm.text_bytes import Texts
+from orderlens.llm.text_bytes import Texts, slices
 from tests.llm.rows import frame, odd_rows, sentence
 
 
@@ -112,3 +113,9 @@ def test_recurrent_model_is_a_distribution_and_learns_order():
     ordered, shuffled = np.array([1, 2, 3, 0]), np.array([3, 1, 2, 0])
     scores = model.score(np.concatenate((ordered, shuffled)), np.array([0, 4, 8]), first=0)
     assert scores[0] > scores[1] + 2
+
+
+def test_short_texts_are_cut_by_number():
+    batch = pa.RecordBatch.from_pydict({"text": ["a"] * 1200 + [None, "b" * 900_000, ""]})
+    parts = list(slices(batch, "text", most_texts=500))
+    assert max(part.num_rows for part in parts) == 500 and pa.Table.from_batches(parts).to_pydict() == batch.to_pydict()
