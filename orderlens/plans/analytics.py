@@ -158,6 +158,14 @@ def product_order_counts(tables: ShopTables, start, end) -> DataFrame:
                  F.sum("qty").cast("bigint").alias("quantity")))
 
 
+def order_baskets(tables: ShopTables, start, end) -> DataFrame:
+    """Distinct ``order_id, post_date, product_id`` on line items of valid orders, ids as stored."""
+    items = _valid_line_items(tables, start, end)
+    meta = keep_ids(tables.order_itemmeta.where(F.col("meta_key") == "_product_id"),
+                    items, "order_item_id", "order_item_id")
+    return items.join(item_products(meta), "order_item_id").select("order_id", "post_date", "product_id").distinct()
+
+
 # Products per salt group when a large basket forms its pairs.
 PAIR_SPLIT = 500
 
@@ -172,10 +180,7 @@ def product_pair_orders(tables: ShopTables, start, end, min_orders: int = 20) ->
     order with very many products is split over several tasks, and partial
     aggregation folds pairs before the shuffle.
     """
-    items = _valid_line_items(tables, start, end)
-    meta = keep_ids(tables.order_itemmeta.where(F.col("meta_key") == "_product_id"),
-                    items, "order_item_id", "order_item_id")
-    baskets = items.join(item_products(meta), "order_item_id").select("order_id", "product_id").distinct()
+    baskets = order_baskets(tables, start, end).select("order_id", "product_id")
     frequent = (baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") >= min_orders).select("product_id"))
     baskets = baskets.join(frequent, "product_id", "left_semi")

@@ -22,3 +22,5 @@ STANDARD_SINCE = "2024-10-01T00:00"
 STANDARD_PREVIOUS = "2024-12-20T00:00"
 # Statuses that an order went through one after another.
 STANDARD_SEQUENCE: tuple[str, ...] = ("wc-pending", "wc-on-hold", "wc-completed")
+# A forecast starts here, with over a year of orders before it.
+STANDARD_FORECAST_START = "2024-12-01T00:00"
