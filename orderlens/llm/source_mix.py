@@ -73,15 +73,19 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     repeats = F.when(F.col("tokens") > 0, F.pow(F.col("tokens") / F.lit(largest), F.lit(exponent - 1))).otherwise(1.0)
     plan = shares.withColumn("repeats", repeats).withColumn("whole", F.floor(F.col("repeats") + 1e-9).cast("int"))
     budget = plan.select(F.col("__source").alias("source_"), "whole", ((F.col("repeats") - F.col("whole")) * F.col("tokens")).alias("budget"))
-    # How many blocks of the partial copy fit, counted per source over its few blocks.
-    running = F.aggregate(F.array_sort(F.collect_list(F.struct("last_block", "tokens"))),
-                          F.struct(F.lit(0).cast("long").alias("sum"), F.lit(0).alias("fit")),
-                          lambda state, block: F.when(state["sum"] + block["tokens"] <= F.first("budget"), F.struct(
-                              (state["sum"] + block["tokens"]).alias("sum"), (block["last_block"] + 1).alias("fit")))
-                          .otherwise(F.struct(F.lit(1 << 62).alias("sum"), state["fit"].alias("fit"))))
-    fitted = (blocks.join(budget, F.col("__source").eqNullSafe(F.col("source_"))).groupBy("__source", "whole").agg(running["fit"].alias("fit")))
-    mixed = rows.join(materialize(fitted, "source-budgets"), F.col(source_column).eqNullSafe(F.col("__source")))
-    copies = F.when(dealt(F.lit(-1)) < F.col("fit"), F.col("whole")).otherwise(F.col("whole") - 1)
+    # The partial copy takes each block, in turn, that still fits its budget.
+    in_turn = F.array_sort(F.collect_list(F.struct("last_block", "tokens")))
+    taken = F.aggregate(in_turn, F.struct(F.lit(0).cast("long").alias("sum"), F.array().cast("array<int>").alias("blocks")),
+                        lambda state, block: F.when(state["sum"] + block["tokens"] <= F.first("budget"), F.struct(
+                            (state["sum"] + block["tokens"]).alias("sum"), F.array_append(state["blocks"], block["last_block"]).alias("blocks")))
+                        .otherwise(state))["blocks"]
+    fitted = (blocks.join(budget, F.col("__source").eqNullSafe(F.col("source_"))).groupBy("__source", "whole")
+              .agg(in_turn["last_block"].alias("all"), taken.alias("taken"))
+              .select("__source", "whole", "taken", F.explode("all").alias("__block"))
+              .select("__source", "whole", "__block", F.array_contains("taken", F.col("__block")).alias("fits")))
+    mixed = rows.join(materialize(fitted, "source-budgets"),
+                      F.col(source_column).eqNullSafe(F.col("__source")) & (dealt(F.lit(-1)) == F.col("__block")))
+    copies = F.when(F.col("fits"), F.col("whole")).otherwise(F.col("whole") - 1)
     mixed = mixed.withColumn("copy", F.explode(F.sequence(F.lit(0), copies)))
     mixed = mixed.withColumn("block", F.when(F.col("copy") == F.col("whole"), dealt(F.lit(-1))).otherwise(dealt(F.col("copy"))))
     return mixed.select(*[F.col(f"`{name}`") for name in rows.columns if name != "n_words"], "copy", "block", "n_words")

@@ -1,10 +1,13 @@
 """Exact search for the vectors with the largest inner product, by MaxScore.
 
-Every component of a query is a term whose contribution to any score has a bound.  Terms
-are taken in order of that bound; once the bounds of the remaining terms together cannot
-lift an unseen candidate into the results, they are non-essential: only candidates that
-the essential terms leave competitive are probed for them.  Candidates are kept in shards,
-queries in blocks; each shard returns its best, and a merge keeps the best of all.
+Every component is a term, and its postings are the vectors in which it is not zero.  What a
+term can add to a query's score has a bound.  The weakest terms whose bounds together stay
+below the score of ``k`` vectors already known are non-essential: a vector that only they would
+find cannot be a result.  So the postings of the essential terms are traversed, and the other
+terms are looked up only for vectors that can still be among the best.
+
+Vectors are kept in shards.  Each is loaded once and meets all queries in blocks; it returns its
+best for each query, and a merge keeps the best of all shards.
 """
 
 from __future__ import annotations
@@ -16,39 +19,55 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-SHARD_ROWS = 4096
+SHARD_ROWS = 8192
 QUERY_ROWS = 256
+#: Vectors of a shard that are scored first, to learn which score a result must reach.
+FIRST_ROWS = 512
+#: Non-essential terms looked up at a time.
+PROBED_TERMS = 8
+_LOWEST = -(2**62)
 
 
-def best_of_shard(queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+def best_of_shard(queries: np.ndarray, own: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Per query the ids and scores of its ``k`` best vectors (rows of integers), ties to smaller ids.
 
     ``own`` holds the id that each query leaves out.
     """
-    order = np.argsort(ids, kind="stable")
-    ids, vectors = ids[order], vectors[order]
-    low, high = vectors.min(axis=0), vectors.max(axis=0)
     exact = np.abs(queries.astype(np.float64)).max(initial=0) * np.abs(vectors.astype(np.float64)).max(initial=0) * vectors.shape[1] < 2**53
     kind = np.float64 if exact else np.int64  # floats hold these sums exactly and multiply faster
-    columns, found = np.ascontiguousarray(vectors.T.astype(kind)), []
-    for query, self_id in zip(queries, own, strict=True):
-        above, below = np.maximum(query * low, query * high), np.minimum(query * low, query * high)
-        terms = np.argsort(below - above, kind="stable")
-        # What the terms after each position can still add to a score, at most and at least.
-        most = np.concatenate((np.cumsum(above[terms][::-1])[::-1], [0]))
-        least = np.concatenate((np.cumsum(below[terms][::-1])[::-1], [0]))
-        alive = np.flatnonzero(ids != self_id)
-        scores, done = np.zeros(len(alive), dtype=kind), 0
-        while done < len(terms):
-            step = terms[done:done + max(4, len(terms) // 4)]
-            part = columns[step] if len(alive) == len(ids) else columns[np.ix_(step, alive)]
-            scores = scores + query[step].astype(kind) @ part
-            done += len(step)
+    queries, terms = queries.astype(kind), np.ascontiguousarray(vectors.T.astype(kind))
+    low, high = terms.min(axis=1, initial=0), terms.max(axis=1, initial=0)
+    most, least = np.maximum(queries * low, queries * high), np.minimum(queries * low, queries * high)
+
+    needed = np.full(len(queries), _LOWEST, dtype=kind)
+    if len(ids) > k:
+        first = queries @ terms[:, :max(FIRST_ROWS, k + 1)]
+        first[own[:, None] == ids[None, :first.shape[1]]] = _LOWEST
+        needed = np.partition(first, first.shape[1] - k, axis=1)[:, first.shape[1] - k]
+    weakest = np.argsort(most, axis=1, kind="stable")
+    essential = np.empty(queries.shape, dtype=bool)
+    np.put_along_axis(essential, weakest, np.cumsum(np.take_along_axis(most, weakest, 1), axis=1) >= needed[:, None], 1)
+    partial = np.where(essential, queries, 0) @ terms
+    posted = (essential.astype(np.float32) @ (terms != 0).astype(np.float32) > 0) | (needed <= 0)[:, None]
+
+    found = []
+    for i, query in enumerate(queries):
+        others = weakest[i][~essential[i][weakest[i]]][::-1]
+        more, bar = most[i, others].sum(), needed[i]
+        alive = np.flatnonzero(posted[i] & (partial[i] + more >= bar) & (ids != own[i]))
+        scores = partial[i, alive]
+        for start in range(0, len(others), PROBED_TERMS):
+            probed = others[start:start + PROBED_TERMS]
+            scores = scores + query[probed] @ terms[np.ix_(probed, alive)]
+            more = most[i, others[start + PROBED_TERMS:]].sum()
             if len(alive) > k:
-                bar = np.partition(scores, len(scores) - k)[len(scores) - k] + least[done]
-                keep = scores + most[done] >= bar
-                alive, scores = alive[keep], scores[keep]
-        top = np.lexsort((alive, -scores))[:k]
+                bar = max(bar, np.partition(scores, len(scores) - k)[len(scores) - k] + least[i, others[start + PROBED_TERMS:]].sum())
+            keep = scores + more >= bar
+            alive, scores = alive[keep], scores[keep]
+        if len(alive) > k:
+            keep = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
+            alive, scores = alive[keep], scores[keep]
+        top = np.lexsort((ids[alive], -scores))[:k]
         found.append((ids[alive[top]], scores[top].astype(np.int64)))
     return found
 
@@ -68,27 +87,35 @@ def search_largest_products(queries: DataFrame, candidates: DataFrame, k: int =
         rows = rows.where("vec_id is not null and size(vector) > 0 and not exists(vector, x -> x is null)")
         return rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
-    wanted, rows = usable(queries), usable(candidates)
+    rows = usable(candidates)
     shards = max(1, -(-rows.count() // SHARD_ROWS))
-    blocks = max(1, -(-wanted.count() // QUERY_ROWS))
-    rows = rows.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard"))
-    blocked = (wanted.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"), F.size("vector").alias("length"))
-               .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries")))
-    # Each block of queries is sent to every shard, as one row.
-    sent = blocked.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
-    sharded = rows.groupBy("shard", F.size("vector").alias("length")).agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows"))
+    held = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards))).withColumn("asks", F.lit(False))
+    # Every query is sent to every shard.
+    asked = usable(queries).withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
+    # The vectors of a shard come before the queries that they meet.
+    met = held.unionByName(asked.withColumn("asks", F.lit(True))).withColumn("length", F.size("vector"))
+    met = met.repartition(shards, "shard").sortWithinPartitions("shard", "length", "asks")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        loaded, parts = None, []
         for batch in batches:
-            for asked, held in zip(batch["queries"], batch["rows"], strict=True):
-                own = np.array([row["vec_id"] for row in asked])
-                ids = np.array([row["vec_id"] for row in held])
-                found = best_of_shard(np.array([row["vector"] for row in asked]), ids, np.array([row["vector"] for row in held]), own, k)
-                yield pd.DataFrame({"query_id": np.repeat(own, [len(best) for best, _ in found]),
-                                    "vec_id": np.concatenate([best for best, _ in found]),
-                                    "score": np.concatenate([scores for _, scores in found])})
-
-    best = sent.join(sharded, ["shard", "length"]).select("queries", "rows").mapInPandas(search, "query_id long, vec_id long, score long")
+            for (shard, length, asks), run in batch.groupby(["shard", "length", "asks"]):
+                if loaded != (shard, length):
+                    loaded, parts = (shard, length), []
+                own, vectors = run["vec_id"].to_numpy(), np.stack(run["vector"].to_list())
+                if not asks:
+                    parts.append((own, vectors))
+                    continue
+                if len(parts) > 1:
+                    parts = [tuple(np.concatenate(column) for column in zip(*parts, strict=True))]
+                for start in range(0, len(own) if parts else 0, QUERY_ROWS):
+                    block = slice(start, start + QUERY_ROWS)
+                    found = best_of_shard(vectors[block], own[block], *parts[0], k)
+                    yield pd.DataFrame({"query_id": np.repeat(own[block], [len(best) for best, _ in found]),
+                                        "vec_id": np.concatenate([best for best, _ in found]),
+                                        "score": np.concatenate([scores for _, scores in found])})
+
+    best = met.select("shard", "length", "asks", "vec_id", "vector").mapInPandas(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

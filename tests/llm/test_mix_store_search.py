@@ -98,3 +98,26 @@ def test_search_matches_all_products(spark, monkeypatch):
     assert {tuple(row) for row in found} == expected
     assert vector_search.search_largest_products(table.limit(0), table).count() == 0
     assert vector_search.search_largest_products(table, table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("filled, largest", [(1.0, 50), (0.1, 50), (0.02, 3), (0.5, 2**28)])
+def test_best_of_shard_matches_all_products(monkeypatch, filled, largest):
+    monkeypatch.setattr(vector_search, "FIRST_ROWS", 40)
+    random = np.random.default_rng(3)
+    vectors = random.integers(-largest, largest + 1, (300, 24)) * (random.random((300, 24)) < filled)
+    vectors[:, :4] *= 5  # strong terms leave others non-essential
+    ids = random.permutation(300)
+    found = vector_search.best_of_shard(vectors[:50], ids[:50], ids, vectors, 6)
+    for row, (best, scores) in enumerate(found):
+        products = vectors @ vectors[row]
+        expected = [i for i in np.lexsort((ids, -products)) if i != row][:6]
+        assert best.tolist() == ids[expected].tolist() and scores.tolist() == products[expected].tolist()
+
+
+def test_partial_copy_skips_blocks_that_do_not_fit(spark):
+    # One text of the small source is longer than what may be repeated; the others still are.
+    rows = [(i, sentence(i, 20), "en", "large", 0, None, 0) for i in range(400)]
+    rows += [(1000 + i, sentence(i, 20 if i else 3000), "en", "small", 0, None, 0) for i in range(100)]
+    mixed = source_mix.mix_sources(frame(spark, rows), most_repeats=1.5)
+    again = {row["doc_id"] for row in mixed.where("source = 'small' and copy = 1").collect()}
+    assert len(again) >= 95 and 1000 not in again
