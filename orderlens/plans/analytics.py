@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dictionaries import FORM_BRANDS, REFUND_POST_TYPE, REPORT_ATTRIBUTE_KEYS
 from orderlens.functions.labels import channel_label, expand_platforms, platform_label
-from orderlens.functions.text import digits_to_long, month_start, plain_decimal
+from orderlens.functions.text import digits_to_long, format_sheet_time, month_start, plain_decimal
 from orderlens.operators.attributes import pivot_attributes
 from orderlens.operators.filters import (brand_prefixes, filter_products, normalize_products,
                                          valid_orders)
@@ -282,20 +282,26 @@ def top_products_by_brand(tables: ShopTables, start, end, platforms="All", k: in
             .select("brand", "product_rank", "product_id", "orders"))
 
 
-def brand_reports_all_brands(tables: ShopTables, start, end, platforms="All",
-                             brands: Sequence[str] = FORM_BRANDS) -> DataFrame:
-    """The brand order report of every form brand, tagged by brand, from one
-    report over the union of their catalogs."""
-    from orderlens.plans.reports import format_product_report
-
+def brand_report_rows(tables: ShopTables, start, end, platforms="All",
+                      brands: Sequence[str] = FORM_BRANDS) -> DataFrame:
+    """The unformatted rows of every brand's order report, tagged by ``brand``,
+    from one report over the union of their catalogs."""
     tagged = brand_products(tables.stock, brands).select(
         "brand", F.col("product_id").cast("string").alias("product_id"))
     chosen = tagged.select("product_id").distinct()
-    report = format_product_report(product_report_rows(tables, start, end, chosen, platforms))
+    report = product_report_rows(tables, start, end, chosen, platforms)
     order_brands = order_products(tables, chosen).join(tagged, "product_id") \
         .select("order_id", "brand").distinct()
     return (report.join(order_brands, report["id"] == order_brands["order_id"])
-            .select("brand", "id", "create_time", "ord_category", "phone_number", "name", "total_order"))
+            .select("brand", "id", "date_time", "ord_category", "phone_number", "name", "total_order"))
+
+
+def brand_reports_all_brands(tables: ShopTables, start, end, platforms="All",
+                             brands: Sequence[str] = FORM_BRANDS) -> DataFrame:
+    """The brand order report of every form brand, tagged by brand."""
+    rows = brand_report_rows(tables, start, end, platforms, brands)
+    return rows.select("brand", "id", format_sheet_time("date_time").alias("create_time"),
+                       platform_label("ord_category").alias("ord_category"), "phone_number", "name", "total_order")
 
 
 def _std(spark, data_dir):
@@ -527,15 +533,20 @@ WITH counts AS (
 SELECT brand, product_rank, product_id, orders FROM ranked WHERE product_rank <= 10
 """
 
-BRAND_REPORTS_ALL_BRANDS_SQL = f"""
+BRAND_REPORT_ROWS_SQL = f"""
 WITH attrs AS ({_sql.attribute_pivot(REPORT_ATTRIBUTE_KEYS)}),
 n AS ({_sql.first_note(f"ord_category IN {_CODES}")}),
 ob AS (
   SELECT DISTINCT op.order_id, bp.brand FROM ({_ORDER_PRODUCT}) op
   JOIN ({_BRAND_PRODUCTS}) bp ON CAST(bp.product_id AS VARCHAR) = op.product_id
 )
-SELECT ob.brand, p.id, {_sql.sheet_time("n.date_time")} AS create_time,
-       {_sql.platform_case("n.ord_category")} AS ord_category, a.phone_number, a.name, a.total_order
+SELECT ob.brand, p.id, n.date_time, n.ord_category, a.phone_number, a.name, a.total_order
 FROM posts p JOIN n ON n.order_id = p.id JOIN attrs a ON a.post_id = p.id JOIN ob ON ob.order_id = p.id
 WHERE {_PERIOD}
 """
+
+BRAND_REPORTS_ALL_BRANDS_SQL = f"""
+SELECT brand, id, {_sql.sheet_time("date_time")} AS create_time, {_sql.platform_case("ord_category")} AS ord_category,
+       phone_number, name, total_order
+FROM ({BRAND_REPORT_ROWS_SQL}) r
+"""

@@ -8,6 +8,8 @@ report_grid_payloads, product_report_remote_push
     capped parallelism and retries.
 product_report_sheet_commit
     The report published to a sheet as a whole, or not at all when the job fails.
+brand_sheets_publish
+    Every brand's report published to a sheet of its own, all together or none.
 report_row_addresses, report_cell_coercion, report_file_export
     Row numbers, typed cells and a CSV export of the reports.
 sheet_stale_cells, report_version_diff
@@ -17,16 +19,19 @@ sheet_stale_cells, report_version_diff
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.dictionaries import REPORT_ATTRIBUTE_KEYS
+from orderlens.functions.dictionaries import FORM_BRANDS, REPORT_ATTRIBUTE_KEYS
 from orderlens.functions.labels import expand_platforms, platform_label
 from orderlens.functions.text import format_sheet_time
 from orderlens.operators.coerce import coerce_cells
 from orderlens.operators.ordering import address_rows
 from orderlens.plans import params
 from orderlens.plans import sqltext as _sql
+from orderlens.plans.analytics import BRAND_REPORT_ROWS_SQL, brand_report_rows
 from orderlens.plans.reports import (CHANNEL_ORDER_REPORT_SQL, channel_order_report, format_product_report,
                                      product_report_rows)
 from orderlens.session import new_work_dir
@@ -238,6 +243,24 @@ def run_product_report_sheet_commit(spark: SparkSession, data_dir: str) -> DataF
     return sheet_writer.read_sheet(spark, folder)
 
 
+def brand_sheets_grid(tables: ShopTables, start, end, platforms="All", brands: Sequence[str] = FORM_BRANDS) -> DataFrame:
+    """``sheet, row_no, col_a .. col_f``: each brand's order report by note time from row 2 of the brand's sheet."""
+    rows = brand_report_rows(tables, start, end, platforms, brands)
+    numbered = address_rows(rows, [F.asc("brand"), F.asc_nulls_last("date_time"), F.asc("id")])
+    # One row per brand.
+    firsts = numbered.groupBy("brand").agg(F.min("sheet_row").alias("first"))
+    cells = ["id", format_sheet_time("date_time"), platform_label("ord_category"), "phone_number", "name", "total_order"]
+    cells = [(F.col(cell) if isinstance(cell, str) else cell).cast("string").alias(name) for cell, name in zip(cells, sheet.SHEET_COLUMNS)]
+    return numbered.join(firsts, "brand").select(F.col("brand").alias("sheet"), (F.col("sheet_row") - F.col("first") + 2).alias("row_no"), *cells)
+
+
+def run_brand_sheets_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The brands' sheets after their standard reports were published together."""
+    folder = new_work_dir(spark, "published-sheets")
+    sheet_writer.write_sheets(brand_sheets_grid(*_std(spark, data_dir), params.STANDARD_PLATFORMS), folder, FORM_BRANDS)
+    return sheet_writer.read_sheets(spark, folder, FORM_BRANDS).withColumnRenamed("sheet", "brand")
+
+
 # Reference SQL of the standard runs.
 _CODES = _sql.in_list(expand_platforms(params.STANDARD_PLATFORMS))
 _PRODUCT_ROWS = f"""
@@ -332,3 +355,10 @@ WHERE s.id IS NULL OR r.id IS NULL
    OR s.col_b IS DISTINCT FROM r.col_b OR s.col_c IS DISTINCT FROM r.col_c OR s.col_d IS DISTINCT FROM r.col_d
    OR s.col_e IS DISTINCT FROM r.col_e OR s.col_f IS DISTINCT FROM r.col_f
 """
+
+BRAND_SHEETS_PUBLISH_SQL = f"""
+SELECT brand, 1 + row_number() OVER (PARTITION BY brand ORDER BY date_time ASC NULLS LAST, id) AS row_no,
+       CAST(id AS VARCHAR) AS col_a, {_sql.sheet_time("date_time")} AS col_b, {_sql.platform_case("ord_category")} AS col_c,
+       phone_number AS col_d, name AS col_e, total_order AS col_f
+FROM ({BRAND_REPORT_ROWS_SQL}) r
+"""

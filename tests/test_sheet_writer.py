@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.sources.sheet import SHEET_COLUMNS
-from orderlens.sources.sheet_writer import read_sheet, write_sheet
+from orderlens.sources.sheet_writer import read_sheet, read_sheets, write_sheet, write_sheets
 
 
 def grid(spark, rows, word):
@@ -39,3 +39,22 @@ def test_a_failed_write_changes_nothing(spark, scratch):
             write_sheet(broken, scratch)
         assert content(read_sheet(spark, scratch)) == before
         assert sorted(os.listdir(scratch)) == files
+
+
+def test_sheets_change_together(spark, scratch):
+    def named(rows, word, *sheets):
+        return grid(spark, rows, word).withColumn("sheet", F.explode(F.array(*map(F.lit, sheets))))
+
+    def counts():
+        return dict(read_sheets(spark, scratch, ["x", "y", "z"]).groupBy("sheet").count().collect())
+
+    write_sheet(grid(spark, 4, "a"), scratch, "z")
+    write_sheets(named(1500, "b", "x", "y"), scratch, ["x", "y"])
+    assert counts() == {"x": 1500, "y": 1500, "z": 4}
+    twice = named(20, "c", "x", "y").unionByName(named(20, "c", "y"))
+    for broken in (twice, named(20, "c", "x", "other")):
+        with pytest.raises(Exception):
+            write_sheets(broken, scratch, ["x", "y"])
+        assert counts() == {"x": 1500, "y": 1500, "z": 4}
+    write_sheets(named(7, "d", "y"), scratch, ["x", "y"])
+    assert counts() == {"y": 7, "z": 4}  # a sheet without rows is emptied
