@@ -49,15 +49,16 @@ def phone_typo_pairs(phones: DataFrame) -> DataFrame:
     counts = materialize(phones.groupBy("phone").agg(F.count("*").alias("orders")), "phones")
     shorter = F.transform(F.sequence(F.lit(1), F.length("phone")), lambda i: _without("phone", i, 1))
     keys = counts.select("phone", F.explode(F.array_distinct(F.concat(F.array("phone"), shorter))).alias("key"))
-    met = keys.withColumnRenamed("phone", "phone_a").join(keys.withColumnRenamed("phone", "phone_b"), "key").where("phone_a < phone_b")
+    met = keys.withColumnRenamed("phone", "phone_a").join(keys.withColumnRenamed("phone", "phone_b").hint("merge"), "key").where("phone_a < phone_b")
     pairs = materialize(met.where(_one_error("phone_a", "phone_b")).select("phone_a", "phone_b").distinct(), "phone-pairs")
     # Only orders with several phones can have both of a pair.
     several = phones.groupBy("order_id").agg(F.count("*").alias("n")).where("n > 1").select("order_id")
-    mixed = materialize(phones.join(several, "order_id", "left_semi"), "orders-with-phones")
-    both = pairs.join(mixed.withColumnRenamed("phone", "phone_a"), "phone_a").join(mixed.withColumnRenamed("phone", "phone_b"), ["phone_b", "order_id"]) \
+    mixed = materialize(phones.join(several.hint("merge"), "order_id", "left_semi"), "orders-with-phones")
+    both = pairs.join(mixed.withColumnRenamed("phone", "phone_a").hint("merge"), "phone_a") \
+        .join(mixed.withColumnRenamed("phone", "phone_b").hint("merge"), ["phone_b", "order_id"]) \
         .groupBy("phone_a", "phone_b").agg(F.count("*").alias("orders_both"))
-    return (pairs.join(counts.toDF("phone_a", "orders_a"), "phone_a").join(counts.toDF("phone_b", "orders_b"), "phone_b")
-            .join(both, ["phone_a", "phone_b"], "left")
+    return (pairs.join(counts.toDF("phone_a", "orders_a").hint("merge"), "phone_a").join(counts.toDF("phone_b", "orders_b").hint("merge"), "phone_b")
+            .join(both.hint("merge"), ["phone_a", "phone_b"], "left")
             .select("phone_a", "phone_b", "orders_a", "orders_b", F.coalesce("orders_both", F.lit(0)).alias("orders_both")))
 
 

@@ -27,6 +27,20 @@ def test_every_typo_is_found(spark):
     assert want and sorted(tuple(row) for row in found) == sorted(want)
 
 
+def test_no_table_of_phones_is_broadcast(spark, monkeypatch):
+    plans = []
+
+    def keep(df, purpose):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store.materialize(df, purpose)
+
+    monkeypatch.setattr(phone_typos, "materialize", keep)
+    pairs = phone_typos.phone_typo_pairs(spark.createDataFrame([(1, "912345678"), (1, "912345687"), (2, "912345678")], "order_id long, phone string"))
+    plans.append(pairs._jdf.queryExecution().executedPlan().toString())
+    assert [tuple(row) for row in pairs.collect()] == [("912345678", "912345687", 2, 1, 1)]
+    assert sum("SortMergeJoin" in plan for plan in plans) == 3 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_spelling_of_phones(spark):
     texts = {"0912 345 678": "912345678", "+84912345678": "912345678", "+84 (0)912-345-678": "912345678", "0001234567": None, "12345678901": None,
              "n/a": None, "": None, "9123+45678": None, "84912345678": None}
