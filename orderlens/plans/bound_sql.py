@@ -3,8 +3,13 @@
 Parameters are bound, never spliced into the text, so values holding
 quotes, '%' or SQL keywords stay plain data.  Lists are bound as arrays
 and tested with ``array_contains``.  The text states the report the same
-way the DataFrame job does (semi-joins, first note by a struct minimum,
-text maxima), and returns the same rows and columns.
+way the DataFrame job does (first note by a struct minimum, text maxima),
+and returns the same rows and columns.
+
+Orders are joined to the distinct ids of those with a chosen product.  A
+semi-join in its place would be moved below the aggregations, and then all
+attribute rows of an order, a tenth of the table for some, meet in one task.
+An order needs an attribute of any key, so these are looked up by id alone.
 """
 
 from __future__ import annotations
@@ -25,28 +30,32 @@ _PLATFORM_MAP = "map(" + ", ".join(f"'{k}', '{v}'" for k, v in PLATFORM_LABELS.i
 
 def _report_text(start: str, end: str, products: str, platforms: str) -> str:
     return f"""
-WITH orders AS (
+WITH dated AS (
   SELECT p.id FROM {{posts}} p
   WHERE p.post_status IS NOT NULL AND p.post_status NOT IN ('trash', 'wc-cancelled')
     AND p.post_type = 'shop_order'
     AND p.post_date BETWEEN CAST({start} AS TIMESTAMP_NTZ) AND CAST({end} AS TIMESTAMP_NTZ)
-    AND p.id IN (SELECT i.order_id FROM {{order_items}} i
-                 WHERE i.order_item_type = 'line_item'
-                   AND i.order_item_id IN (SELECT m.order_item_id FROM {{order_itemmeta}} m
-                                           WHERE m.meta_key = '_product_id'
-                                             AND array_contains({products}, m.meta_value)))
+), chosen AS (
+  SELECT DISTINCT i.order_id FROM {{order_items}} i
+  WHERE i.order_item_type = 'line_item'
+    AND i.order_item_id IN (SELECT m.order_item_id FROM {{order_itemmeta}} m
+                            WHERE m.meta_key = '_product_id'
+                              AND array_contains({products}, m.meta_value))
 ), notes AS (
   SELECT order_id, min(struct(date_time IS NULL AS t_null, date_time AS t, ord_category IS NULL AS c_null,
                               ord_category AS c)) AS first
   FROM {{order_notes}}
   WHERE array_contains({platforms}, ord_category)
   GROUP BY order_id
+), described AS (
+  SELECT DISTINCT post_id FROM {{postmeta}}
 ), attrs AS (
   SELECT post_id,
          max(CASE WHEN meta_key = '_billing_phone' THEN meta_value END) AS phone_number,
          max(CASE WHEN meta_key = '_shipping_first_name' THEN meta_value END) AS name,
          max(CASE WHEN meta_key = '_order_total' THEN meta_value END) AS total_order
   FROM {{postmeta}}
+  WHERE meta_key IN ('_billing_phone', '_shipping_first_name', '_order_total')
   GROUP BY post_id
 )
 SELECT o.id,
@@ -56,7 +65,8 @@ SELECT o.id,
               lpad(CAST(second(n.first.t) AS STRING), 2, '0')) AS create_time,
        try_element_at({_PLATFORM_MAP}, n.first.c) AS ord_category,
        a.phone_number, a.name, a.total_order
-FROM orders o JOIN notes n ON n.order_id = o.id JOIN attrs a ON a.post_id = o.id
+FROM dated o JOIN chosen c ON c.order_id = o.id JOIN notes n ON n.order_id = o.id JOIN described d ON d.post_id = o.id
+LEFT JOIN attrs a ON a.post_id = o.id
 """
 
 

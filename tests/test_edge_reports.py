@@ -174,3 +174,21 @@ def test_bound_report_is_the_same_by_name_and_position(spark):
     named, placed = (sorted(map(tuple, sql_bound_order_report(tables, START, END, products, positional=way).collect())) for way in (False, True))
     assert named == placed and named
     assert spark.table("posts").count() == 3
+
+
+def test_bound_report_folds_attributes_before_any_join(spark):
+    from orderlens.plans.bound_sql import sql_bound_order_report
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        report = sql_bound_order_report(edge_tables(spark), START, END, ["1"])
+        lines = report._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    folds = [i for i, line in enumerate(lines) if "Aggregate [post_id" in line]
+    assert folds
+    for i in folds:
+        depth = lines[i].index("Aggregate")
+        below = next((j for j in range(i + 1, len(lines)) if len(lines[j]) - len(lines[j].lstrip(" :+-")) <= depth), len(lines))
+        assert not any("Join" in line for line in lines[i + 1:below])
