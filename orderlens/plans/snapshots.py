@@ -106,9 +106,10 @@ def ingest_snapshots(tables: ShopTables, target: str, names=SHOP_TABLES) -> Data
         if name == "posts":
             copied = write_by_month(good, f"{target}/{name}", order_col="id")
         else:
-            # Sorted by the entity column, so id filters skip whole row groups when read.
-            entity = ENTITY_COLUMNS[name]
-            copied = store.save_parquet(good.repartitionByRange(entity).sortWithinPartitions(entity), f"{target}/{name}")
+            # Sorted by the entity column, so id filters skip whole row groups when read; the key
+            # column spreads an entity with a large part of the rows over several tasks.
+            order = list(dict.fromkeys((ENTITY_COLUMNS[name], KEY_COLUMNS[name])))
+            copied = store.save_parquet(good.repartitionByRange(*order).sortWithinPartitions(*order), f"{target}/{name}")
         quarantined = store.save_parquet(df.where(key.isNull()), f"{target}/_quarantine/{name}")
         # Counted from what was stored, so the figures match the copy even when the source changes meanwhile.
         read = tables.spark.read

@@ -153,6 +153,21 @@ def test_month_rerun_replaces_only_its_partition(spark, data_root, scratch):
     assert {m: n for m, n in final.items()} == {m: n for m, n in before.items() if m != month}
 
 
+def test_snapshot_spreads_the_attributes_of_one_order(spark, scratch):
+    from orderlens.plans import snapshots
+    from orderlens.sources.tables import ShopTables
+
+    meta = spark.range(4000).selectExpr("id AS meta_id", "if(id % 10 = 0, id, 7) AS post_id", "'k' AS meta_key", "string(id) AS meta_value")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        row, = snapshots.ingest_snapshots(ShopTables.from_frames(spark, {"postmeta": meta}), scratch, ("postmeta",)).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert tuple(row) == ("postmeta", 4000, 0, 0)
+    files = ShopTables.from_snapshots(spark, scratch).postmeta.groupBy("_metadata.file_path").count().collect()
+    assert max(file["count"] for file in files) < 1000
+
+
 def test_snapshots_read_back_and_prune_months(spark, data_root, scratch):
     import os
 
