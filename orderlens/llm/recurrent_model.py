@@ -101,49 +101,102 @@ class RecurrentModel:
         moments = {key: (np.zeros_like(value), np.zeros_like(value)) for key, value in self.weights.items()}
         updates, planned = 0, epochs * -(-(length - 1) // WINDOW)
         for _ in range(epochs):
-            state = np.zeros((lanes, STATE), dtype=np.float32)
+            state = np.zeros((STATE, lanes), dtype=np.float32)
             for begin in range(0, length - 1, WINDOW):
                 window = lanes_of[begin:begin + WINDOW + 1]
                 gradients, state = self._gradients(window[:-1], window[1:], state, first)
                 updates += 1
                 now = rate * (1.05 - updates / planned)
+                scale = float(now * np.sqrt(1 - 0.99**updates) / (1 - 0.9**updates))
                 for key, gradient in gradients.items():
                     mean, square = moments[key]
-                    mean += 0.1 * (gradient - mean)
-                    square += 0.01 * (gradient**2 - square)
-                    scale = now * np.sqrt(1 - 0.99**updates) / (1 - 0.9**updates)
-                    self.weights[key] -= scale * mean / (np.sqrt(square) + 1e-6)
+                    mean += (gradient - mean) * 0.1
+                    gradient *= gradient
+                    gradient -= square
+                    gradient *= 0.01
+                    square += gradient
+                    change = np.sqrt(square, out=gradient)
+                    change += 1e-6
+                    np.divide(mean, change, out=change)
+                    change *= scale
+                    self.weights[key] -= change
 
     def _gradients(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray, first: int) -> tuple[dict, np.ndarray]:
-        weights, lanes = self.weights, inputs.shape[1]
-        trace, states = [], []
-        for symbols in inputs:
-            before = np.where((symbols == first)[:, None], 0, state).astype(np.float32)  # a new sequence begins
-            state, *parts = self.step(symbols, before)
-            trace.append((before, *parts))
-            states.append(state)
-        hidden, wanted = np.concatenate(states), targets.reshape(-1)
-        group, rows = self.class_of(wanted), np.arange(len(wanted))
-        outer = np.exp(_softmax_log(hidden @ weights["outer"] + weights["outer_bias"]))
-        outer[rows, group] -= 1
-        back = outer @ weights["outer"].T
-        gradients = {"outer": hidden.T @ outer, "outer_bias": outer.sum(axis=0), "inner": np.zeros_like(weights["inner"]),
-                     "inner_bias": np.zeros_like(weights["inner_bias"]), "input": np.zeros_like(weights["input"]),
-                     "state": np.zeros_like(weights["state"])}
-        for number in np.unique(group[group < self.classes]):
-            of = np.flatnonzero(group == number)
-            inner = np.exp(_softmax_log(hidden[of] @ weights["inner"][number] + weights["inner_bias"][number]))
-            inner[np.arange(len(of)), wanted[of] % CLASS_WORDS] -= 1
-            gradients["inner"][number], gradients["inner_bias"][number] = hidden[of].T @ inner, inner.sum(axis=0)
-            back[of] += inner @ weights["inner"][number].T
-        back, carried, given = back.reshape(len(inputs), lanes, STATE), 0, np.zeros((len(inputs), lanes, 3 * STATE), dtype=np.float32)
-        for at in range(len(inputs) - 1, -1, -1):
-            before, reset, update, proposal, held = trace[at]
+        """Mean gradients over a window of ``steps x lanes`` symbols, and the state after it.
+
+        States and gates are kept as ``features x lanes``, so that each gate is one block of memory.
+        """
+        weights, (steps, lanes) = self.weights, inputs.shape
+        given = np.ascontiguousarray(weights["input"][inputs].transpose(0, 2, 1))
+        goes_on = (inputs != first).astype(np.float32)[:, None, :]  # 0 where a new sequence begins
+        before, proposal, held, states = (np.empty((steps, STATE, lanes), dtype=np.float32) for _ in range(4))
+        gates, from_state = given[:, :2 * STATE], np.ascontiguousarray(weights["state"].T)
+        for at in range(steps):
+            np.multiply(state, goes_on[at], out=before[at])
+            parts, gate = from_state @ before[at], gates[at]
+            gate += parts[:2 * STATE]
+            np.exp(np.negative(gate, out=gate), out=gate)
+            gate += 1
+            np.reciprocal(gate, out=gate)
+            held[at] = parts[2 * STATE:]
+            np.tanh(given[at, 2 * STATE:] + gate[:STATE] * held[at], out=proposal[at])
+            state = np.add(proposal[at], gate[STATE:] * (before[at] - proposal[at]), out=states[at])
+
+        back, gradients = self._output_gradients(states.transpose(0, 2, 1).reshape(-1, STATE), targets.reshape(-1))
+        back = np.ascontiguousarray(back.reshape(steps, lanes, STATE).transpose(0, 2, 1))
+        reset, update = gates[:, :STATE], gates[:, STATE:]
+        to_proposal, to_reset = (1 - update) * (1 - proposal**2), held * reset * (1 - reset)
+        to_update = (before - proposal) * update * (1 - update)
+        errors, carried = np.empty((steps, 3 * STATE, lanes), dtype=np.float32), np.float32(0)
+        through = np.empty_like(errors)
+        for at in range(steps - 1, -1, -1):
             error = back[at] + carried
-            inner = error * (1 - update) * (1 - proposal**2)
-            given[at] = np.concatenate((inner * held * reset * (1 - reset), error * (before - proposal) * update * (1 - update), inner), axis=1)
-            through = np.concatenate((given[at][:, :2 * STATE], inner * reset), axis=1)
-            gradients["state"] += before.T @ through
-            carried = np.where((inputs[at] == first)[:, None], 0, error * update + through @ weights["state"].T)
-        np.add.at(gradients["input"], inputs.reshape(-1), given.reshape(-1, 3 * STATE))
-        return {key: value / len(wanted) for key, value in gradients.items()}, state
+            inner = np.multiply(error, to_proposal[at], out=errors[at, 2 * STATE:])
+            np.multiply(inner, to_reset[at], out=errors[at, :STATE])
+            np.multiply(error, to_update[at], out=errors[at, STATE:2 * STATE])
+            through[at, :2 * STATE] = errors[at, :2 * STATE]
+            np.multiply(inner, reset[at], out=through[at, 2 * STATE:])
+            carried = (error * update[at] + weights["state"] @ through[at]) * goes_on[at]
+        gradients["state"] = before.transpose(1, 0, 2).reshape(STATE, -1) @ through.transpose(1, 0, 2).reshape(3 * STATE, -1).T
+
+        symbols = inputs.reshape(-1)
+        order = np.argsort(symbols.astype(np.min_scalar_type(len(weights["input"]))), kind="stable")
+        symbols = symbols[order]
+        starts = np.flatnonzero(np.diff(symbols, prepend=-1))
+        gradients["input"] = np.zeros_like(weights["input"])
+        gradients["input"][symbols[starts]] = np.add.reduceat(errors.transpose(0, 2, 1).reshape(-1, 3 * STATE)[order], starts, axis=0)
+        for gradient in gradients.values():
+            gradient /= len(symbols)
+        return gradients, state
+
+    def _output_gradients(self, hidden: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, dict]:
+        """Gradients of both softmax layers, summed over all targets, and of each state in ``hidden``."""
+        weights, group = self.weights, self.class_of(wanted)
+        # Targets of a class stand together, so that each class takes few operations on one block.
+        order = np.argsort(group.astype(np.min_scalar_type(len(weights["outer_bias"]))), kind="stable")
+        hidden, wanted, group = hidden[order], wanted[order], group[order]
+        outer = weights["outer"].T @ hidden.T
+        outer += weights["outer_bias"][:, None]
+        outer -= outer.max(axis=0)
+        np.exp(outer, out=outer)
+        outer /= outer.sum(axis=0)
+        outer[group, np.arange(len(group))] -= 1
+        back = outer.T @ weights["outer"].T
+        gradients = {"outer": (outer @ hidden).T, "outer_bias": outer.sum(axis=1), "inner": np.zeros_like(weights["inner"]),
+                     "inner_bias": np.zeros_like(weights["inner_bias"])}
+        bounds = np.searchsorted(group, np.arange(self.classes + 1))
+        blocks = [(number, slice(start, end)) for number, (start, end) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if start < end]
+        inner = weights["inner_bias"][group[:bounds[-1]]]
+        for number, block in blocks:
+            inner[block] += hidden[block] @ weights["inner"][number]
+        inner -= inner.max(axis=1, keepdims=True)
+        np.exp(inner, out=inner)
+        inner /= inner.sum(axis=1, keepdims=True)
+        inner[np.arange(len(inner)), wanted[:len(inner)] % CLASS_WORDS] -= 1
+        for number, block in blocks:
+            gradients["inner"][number] = hidden[block].T @ inner[block]
+            gradients["inner_bias"][number] = inner[block].sum(axis=0)
+            back[block] += inner[block] @ weights["inner"][number].T
+        result = np.empty_like(back)
+        result[order] = back
+        return result, gradients

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.llm import language_id, language_model, quality
-from orderlens.llm.recurrent_model import RecurrentModel
+from orderlens.llm.recurrent_model import STATE, RecurrentModel
 from orderlens.llm.text_bytes import Texts, slices
 from tests.llm.rows import frame, odd_rows, sentence
 
@@ -119,3 +119,28 @@ def test_short_texts_are_cut_by_number():
     batch = pa.RecordBatch.from_pydict({"text": ["a"] * 1200 + [None, "b" * 900_000, ""]})
     parts = list(slices(batch, "text", most_texts=500))
     assert max(part.num_rows for part in parts) == 500 and pa.Table.from_batches(parts).to_pydict() == batch.to_pydict()
+
+
+def test_recurrent_gradients_equal_small_changes_of_the_weights():
+    random = np.random.default_rng(4)
+    model = RecurrentModel(random.integers(1, 50, 70).astype(float), 6)
+    model.weights = {key: value.astype(np.float64) for key, value in model.weights.items()}
+    symbols, first = random.integers(0, 70, (9, 5)), 3
+    symbols[4, 2] = first  # a sequence that begins within the window
+
+    def loss():
+        state, total = np.zeros((5, STATE)), 0
+        for given, wanted in zip(symbols[:-1], symbols[1:], strict=True):
+            state = model.step(given, np.where((given == first)[:, None], 0, state))[0]
+            total -= model.log_likelihood(state, wanted).sum()
+        return total / symbols[1:].size
+
+    gradients, _ = model._gradients(symbols[:-1], symbols[1:], np.zeros((STATE, 5), dtype=np.float32), first)
+    for key, gradient in gradients.items():
+        for at in [np.unravel_index(np.abs(gradient).argmax(), gradient.shape), *(tuple(random.integers(0, gradient.shape)) for _ in range(5))]:
+            losses = []
+            for change in (1e-4, -2e-4):
+                model.weights[key][at] += change
+                losses.append(loss())
+            model.weights[key][at] += 1e-4
+            assert abs((losses[0] - losses[1]) / 2e-4 - gradient[at]) < 1e-5, (key, at)
