@@ -1,8 +1,8 @@
 """How far the sources of a language differ in their words.
 
-A word counts for a language if enough of its documents hold it.  ``CountVectorizer`` finds
-these words and turns documents into exact sparse vectors.  Their sums per source hold only the
-words that occur there.  Every other word of the language has the same smoothed share in a
+A word counts for a language if enough of its documents hold it.  With these words as its
+vocabulary, a ``CountVectorizerModel`` turns documents into exact sparse vectors.  Their sums per
+source hold only the words that occur there.  Every other word of the language has the same smoothed share in a
 source, so two sources are compared through the words that occur in at least one of them.
 All shares are whole billionths and all sums are exact.
 """
@@ -11,18 +11,18 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.sources.store import materialize
 
 #: Words are runs of letters and of characters beyond ASCII; everything else parts them.
-BETWEEN_WORDS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Capitals are small letters by then.
+BETWEEN_WORDS = r"[^a-z\x80-\x{10FFFF}]+"
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Cells of the dense block of sources and words that one task compares at a time.
 _CELLS = 1_000_000
-_MOST_WORDS = 2**31 - 1
 
 
 def _share(count: str, total: str, words: str) -> F.Column:
@@ -33,25 +33,25 @@ def _share(count: str, total: str, words: str) -> F.Column:
 def word_counts(docs: DataFrame, min_documents: int) -> DataFrame:
     """``lang, source, index, word, n`` (``index`` numbers the words) for the words of each language that ``min_documents`` of its documents hold.
 
-    ``docs`` has ``lang``, ``source`` and ``text`` without nulls.  Words carry their language, so one
-    vocabulary serves all languages and the table is not read once for each.
+    ``docs`` has ``lang``, ``source`` and ``text`` without nulls.  One vocabulary serves all languages, so the
+    table is not read once for each.
     """
-    if docs.count() < min_documents:
-        return docs.sparkSession.createDataFrame([], "lang string, source string, index int, word string, n long")
-    # Texts that begin or end between words give empty ones, which are left out at the end.
     # Plain ASCII takes the quick way; in other texts only A to Z may change.
     small = F.when(F.octet_length("text") == F.length("text"), F.lower("text")).otherwise(F.translate("text", _CAPITALS, _SMALL))
-    words = F.split(small, BETWEEN_WORDS)
-    # Every document holds the empty word, so the vocabulary is never empty.
-    tagged = F.concat(F.array(F.lit("")), F.transform(words, lambda word: F.concat(F.col("lang"), F.lit("\n"), word)))
-    rows = docs.select("lang", "source", tagged.alias("words"))
-    model = CountVectorizer(inputCol="words", outputCol="counts", minDF=float(min_documents), vocabSize=_MOST_WORDS).fit(rows)
-    names = docs.sparkSession.createDataFrame(pd.DataFrame({"name": model.vocabulary}).reset_index(names="index"), "index int, name string")
+    rows = docs.select("lang", "source", F.split(small, BETWEEN_WORDS).alias("words"))
+    # Texts that begin or end between words give empty ones.
+    held = rows.select("lang", F.explode(F.array_distinct("words")).alias("word")).where("word != ''").groupBy("lang", "word").agg(F.count("*").alias("documents"))
+    kept = materialize(held.where(F.col("documents") >= min_documents).select("lang", "word"), "frequent-words")
+    vocabulary = kept.select("word").distinct().toPandas()
+    if vocabulary.empty:
+        return docs.sparkSession.createDataFrame([], "lang string, source string, index int, word string, n long")
+    model = CountVectorizerModel.from_vocabulary(vocabulary["word"].tolist(), inputCol="words", outputCol="counts")
+    names = docs.sparkSession.createDataFrame(vocabulary.reset_index(names="index"), "index int, word string").join(kept, "word")
     vector = F.unwrap_udt("counts")
     entries = model.transform(rows).select("lang", "source", F.explode(F.arrays_zip(vector["indices"].alias("index"), vector["values"].alias("n"))).alias("e"))
     sums = entries.groupBy("lang", "source", F.col("e.index").alias("index")).agg(F.sum(F.col("e.n").cast("long")).alias("n"))
-    # The line break is no part of a word, so the last one ends the language.
-    return sums.join(names, "index").where(~F.col("name").endswith("\n") & (F.col("name") != "")).select("lang", "source", "index", F.substring_index("name", "\n", -1).alias("word"), "n")
+    # A word may be frequent in another language only.
+    return sums.join(names, ["lang", "index"]).select("lang", "source", "index", "word", "n")
 
 
 def pair_distances(words: DataFrame, groups: DataFrame) -> DataFrame:

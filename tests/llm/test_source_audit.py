@@ -60,3 +60,11 @@ def test_odd_rows(spark, min_documents):
     found = sorted(tuple(row) for row in source_audit.audit_sources(frame(spark, odd_rows()), min_documents).collect())
     assert found == plain_audit(odd_rows(), min_documents, 50)
     assert source_audit.audit_sources(frame(spark, []), min_documents).collect() == []
+
+
+def test_languages_share_one_vocabulary(spark):
+    rows = [("en", "a", "One two"), ("en", "b", "one TWO"), ("de", "a", "one two one"), ("de", "a", "one"), ("fr", "a", "two"), ("fr", "a", "")]
+    found = source_audit.word_counts(spark.createDataFrame(rows, "lang string, source string, text string"), 2).collect()
+    assert sorted((row["lang"], row["source"], row["word"], row["n"]) for row in found) == [
+        ("de", "a", "one", 3), ("en", "a", "one", 1), ("en", "a", "two", 1), ("en", "b", "one", 1), ("en", "b", "two", 1)]
+    assert len({(row["index"], row["word"]) for row in found}) == 2
