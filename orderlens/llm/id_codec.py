@@ -26,66 +26,80 @@ _TOTAL_BITS, _CLASS_BITS = 15, 12
 _PREDICTED = (1 << _TOTAL_BITS) - (1 << _CLASS_BITS)
 _TABLE_BITS = 10
 _REFRESH = 32
-_LOW32 = np.int64((1 << 32) - 1)
+_LOW32, _ALL = np.int64((1 << 32) - 1), np.int64(-1)
 
 
 class _Mixture:
-    """What has been learned about each block so far, and the mixture it gives for the next id."""
+    """What has been learned about each block so far, and the mixture it gives for the next id.
+
+    Arrays over ``2 x blocks`` hold order 2 in their first half and order 1 in their second.
+    """
 
     def __init__(self, blocks: int, classes: int):
+        self.blocks, self.classes = blocks, classes
         self.lane = np.arange(blocks)
-        self.classes = classes
-        self.tables = [np.zeros(blocks << _TABLE_BITS, dtype=np.int32) for _ in range(2)]
-        self.success = [np.full(blocks * 4, 1024, dtype=np.int64) for _ in range(2)]
+        self.table_base, self.trust_base = np.arange(2 * blocks) << _TABLE_BITS, np.arange(2 * blocks) << 2
+        self.table = np.zeros(2 * blocks << _TABLE_BITS, dtype=np.int32)
+        self.success = np.full(2 * blocks * 4, 1024, dtype=np.int32)
         self.counts = np.ones(blocks * classes, dtype=np.int64)
-        self.last = np.zeros(blocks, dtype=np.int64)
-        self.last_two = np.zeros(blocks, dtype=np.int64)
-        self.steps = 0
-
-    def predict(self) -> None:
-        if self.steps % _REFRESH == 0:
-            sums = np.cumsum(self.counts.reshape(self.classes, -1), axis=0)
-            room = (1 << _CLASS_BITS) - self.classes
-            self.bounds = np.zeros((self.classes + 1, len(self.lane)), dtype=np.int16)
-            self.bounds[1:] = sums * room // sums[-1] + np.arange(1, self.classes + 1)[:, None]
-        shift = np.int64(32 - _TABLE_BITS)
-        base = self.lane << _TABLE_BITS
-        self.slots = [base + (((self.last_two * 2654435761) & _LOW32) >> shift), base + (((self.last * 2246822519) & _LOW32) >> shift)]
-        entries = [table.take(slot).astype(np.int64) for table, slot in zip(self.tables, self.slots, strict=True)]
-        self.guess = [entry >> 2 for entry in entries]
-        self.trust = [(self.lane << 2) + (entry & 3) for entry in entries]
-        self.second = 1 + ((_PREDICTED - 2) * self.success[0].take(self.trust[0]) >> 12)
-        first = 1 + ((_PREDICTED - 1 - self.second) * self.success[1].take(self.trust[1]) >> 12)
-        # Equal guesses need only one share.
-        self.both = self.second + np.where(self.guess[0] == self.guess[1], 1, first)
-        self.rest = (1 << _TOTAL_BITS) - self.both
-
-    def range_of(self, magnitude: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and width of each block's magnitude class within the share of order 0."""
-        place = magnitude * len(self.lane) + self.lane
-        start = self.bounds.take(place) * self.rest >> _CLASS_BITS
-        return start, (self.bounds.take(place + len(self.lane)) * self.rest >> _CLASS_BITS) - start
-
-    def class_at(self, target: np.ndarray) -> np.ndarray:
+
+    def refresh(self) -> None:
+        """Derive the shares of the magnitude classes from their counts, due every ``_REFRESH`` ids."""
+        sums = np.cumsum(self.counts.reshape(self.classes, -1), axis=0)
+        room = (1 << _CLASS_BITS) - self.classes
+        self.bounds = np.zeros((self.classes + 1, self.blocks), dtype=np.int16)
+        self.bounds[1:] = sums * room // sums[-1] + np.arange(1, self.classes + 1)[:, None]
+
+    def count(self, magnitudes: np.ndarray) -> None:
+        """Add the magnitudes (below ``classes``) of the ids since the last refresh."""
+        self.counts += 24 * np.bincount((magnitudes * self.blocks + self.lane).reshape(-1), minlength=len(self.counts))
+
+    def look_up(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that both orders predict, and how far each is trusted."""
+        self.slots, self.entries = slots, self.table.take(slots)
+        self.sure = self.entries & 3
+        self.trust = self.trust_base + self.sure
+        self.chance = self.success.take(self.trust)
+        self.guess = self.entries >> 2
+        return self.guess, self.chance
+
+    def learn(self, ids: np.ndarray) -> None:
+        """Compare the last predictions with the ids that came, given once for each order."""
+        hit = self.guess == ids
+        self.success[self.trust] = self.chance + ((hit * np.int32(4064) - self.chance) >> 4)
+        self.table[self.slots] = np.where(hit, self.entries + (self.sure < 3), ids << 2)
+
+    def range_of(self, magnitude: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and width of each block's magnitude class within ``rest``, the share of order 0."""
+        place = magnitude * self.blocks + self.lane
+        start = self.bounds.take(place) * rest >> _CLASS_BITS
+        return start, (self.bounds.take(place + self.blocks) * rest >> _CLASS_BITS) - start
+
+    def class_at(self, target: np.ndarray, rest: np.ndarray) -> np.ndarray:
         """The magnitude class whose range holds a target within the share of order 0."""
-        most = ((((target + 1) << _CLASS_BITS) - 1) // self.rest).astype(np.int16)
-        return np.add.reduce(self.bounds[1:-1] <= most, axis=0, dtype=np.uint8).astype(np.int64)
+        most = (((target + 1 << _CLASS_BITS) - 1) / rest).astype(np.int16)
+        return np.add.reduce((self.bounds[1:-1] <= most).view(np.uint8), axis=0, dtype=np.uint8).astype(np.int64)
+
+
+def _slots(before: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Table places of the last two ids and of the last one (u32, which wrap around)."""
+    both = before * np.uint32(40503) + last * np.uint32(7919) + np.uint32(1)
+    shift = np.uint32(32 - _TABLE_BITS)
+    return both * np.uint32(2654435761) >> shift, last * np.uint32(2246822519) >> shift
+
 
-    def learn(self, ids: np.ndarray, magnitude: np.ndarray) -> None:
-        for table, slot, guess, trust, success in zip(self.tables, self.slots, self.guess, self.trust, self.success, strict=True):
-            hit = guess == ids
-            now = success.take(trust)
-            success[trust] = now + ((hit * 4064 - now) >> 4)
-            table[slot] = (ids << 2) + np.where(hit, np.minimum((trust & 3) + 1, 3), 0)
-        self.counts[magnitude * len(self.lane) + self.lane] += 24
-        self.last_two = (self.last * 40503 + ids * 7919 + 1) & _LOW32
-        self.last = ids
-        self.steps += 1
+def _shares(guess: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The share of order 2, and that of both orders together."""
+    half = guess.shape[-1] // 2
+    second = 1 + ((_PREDICTED - 2) * chance[..., :half] >> 12)
+    first = 1 + ((_PREDICTED - 1 - second) * chance[..., half:] >> 12)
+    # Equal guesses need only one share.
+    return second, second + np.where(guess[..., :half] == guess[..., half:], np.int32(1), first)
 
 
 def _magnitudes(ids: np.ndarray) -> np.ndarray:
     """The position of the highest bit of id + 1."""
-    return (np.frexp((ids + 1).astype(np.float64))[1] - 1).astype(np.int64)
+    return ((ids + 1).astype(np.float64).view(np.int64) >> 52) - 1023
 
 
 def encode(ids: np.ndarray) -> bytes:
@@ -93,42 +107,57 @@ def encode(ids: np.ndarray) -> bytes:
     ids = np.asarray(ids, dtype=np.int64)
     blocks = -(-len(ids) // BLOCK)
     length = min(BLOCK, len(ids))
-    padded = np.zeros(blocks * BLOCK, dtype=np.int64)
+    padded = np.zeros(blocks * BLOCK, dtype=np.int32)
     padded[:len(ids)] = ids
     classes = int(_magnitudes(ids.max(initial=0, keepdims=True))[0]) + 1
     header = MAGIC + struct.pack("<QII", len(ids), BLOCK, classes)
     if not blocks:
         return header
-    steps = np.ascontiguousarray(padded.reshape(blocks, BLOCK).T)
-    sizes = _magnitudes(steps)
+    # Two steps of zeros come before the first ids.
+    steps = np.zeros((BLOCK + 2, blocks), dtype=np.int32)
+    steps[2:] = padded.reshape(blocks, BLOCK).T
     mixture = _Mixture(blocks, classes)
     low, span = np.zeros(blocks, dtype=np.int64), np.full(blocks, 1 << 48, dtype=np.int64)
-    digits = np.zeros((2 * length + 3, blocks), dtype=np.int64)
+    digits = np.zeros((2 * length + 3, blocks), dtype=np.int32)
     sent = np.zeros((2 * length + 3, blocks), dtype=bool)
 
     def shift_out(row: int) -> None:
         nonlocal low, span
-        short = span < (1 << 32)
-        digits[row], sent[row] = low >> 32, short
-        low = np.where(short, (low & _LOW32) << 16, low)
-        span = np.where(short, span << 16, span)
-
-    for step in range(length):
-        now, size = steps[step], sizes[step]
-        mixture.predict()
-        start, width = mixture.range_of(size)
-        second, first = now == mixture.guess[0], now == mixture.guess[1]
-        guessed = second | first
-        start = np.where(second, 0, np.where(first, mixture.second, mixture.both + start))
-        width = np.where(second, mixture.second, np.where(first, mixture.both - mixture.second, width))
-        unit = span >> _TOTAL_BITS
-        low, span = low + start * unit, width * unit
-        shift_out(2 * step)
-        bits = np.where(guessed, 0, size)
-        span = span >> bits
-        low = low + np.where(guessed, 0, now + 1 - (1 << size)) * span
-        shift_out(2 * step + 1)
-        mixture.learn(now, size)
+        short = np.less(span, 1 << 32, out=sent[row])
+        digits[row] = low >> 32
+        bits = short * np.int64(16)
+        low = (low & np.where(short, _LOW32, _ALL)) << bits
+        span = span << bits
+
+    # Only the tables and the coder go id by id; what lies between takes all steps up to the next refresh at once.
+    for begin in range(0, length, _REFRESH):
+        mixture.refresh()
+        end = min(begin + _REFRESH, length)
+        now = steps[begin + 2:end + 2]
+        slots = np.concatenate(_slots(steps[begin:end].view(np.uint32), steps[begin + 1:end + 1].view(np.uint32)), axis=1) + mixture.table_base
+        if not begin:
+            slots[0] = mixture.table_base
+        twice = np.concatenate((now, now), axis=1)
+        guess, chance = np.empty_like(twice), np.empty_like(twice)
+        for step in range(end - begin):
+            guess[step], chance[step] = mixture.look_up(slots[step])
+            mixture.learn(twice[step])
+        size = _magnitudes(now)
+        second, both = _shares(guess, chance)
+        start, width = mixture.range_of(size, (1 << _TOTAL_BITS) - both)
+        is_second, is_first = now == guess[:, :blocks], now == guess[:, blocks:]
+        start = np.where(is_second, 0, np.where(is_first, second, both + start)).astype(np.int64)
+        width = np.where(is_second, second, np.where(is_first, both - second, width)).astype(np.int64)
+        guessed = is_second | is_first
+        bits, offset = np.where(guessed, 0, size), np.where(guessed, 0, now + 1 - (1 << size))
+        for step in range(end - begin):
+            unit = span >> _TOTAL_BITS
+            low, span = low + start[step] * unit, width[step] * unit
+            shift_out(2 * (begin + step))
+            span = span >> bits[step]
+            low = low + offset[step] * span
+            shift_out(2 * (begin + step) + 1)
+        mixture.count(size)
     for row in range(2 * length, 2 * length + 3):
         digits[row], sent[row] = low >> 32, True
         low = (low & _LOW32) << 16
@@ -161,35 +190,47 @@ def decode(data: bytes) -> np.ndarray:
     at = at + 3
     span = np.full(blocks, 1 << 48, dtype=np.int64)
     mixture = _Mixture(blocks, classes)
-    out = np.zeros((min(size, count), blocks), dtype=np.uint32)
+    out = np.zeros((min(size, count) + 2, blocks), dtype=np.int32)
+    known, twice, slots = out.view(np.uint32), np.empty(2 * blocks, dtype=np.int32), mixture.table_base
 
     def shift_in() -> None:
         nonlocal code, span, at
         short = span < (1 << 32)
-        code = np.where(short, (code << 16) | digits[np.minimum(at, len(digits) - 1)], code)
-        span = np.where(short, span << 16, span)
+        bits = short * np.int64(16)
+        code = (code << bits) | np.where(short, digits.take(at, mode="clip"), 0)
+        span = span << bits
         at = at + short
 
-    for step in range(len(out)):
-        mixture.predict()
+    # Quotients of integers below 2**53 are exact in floating point once cut to integers, and faster.
+    for step in range(len(out) - 2):
+        if step % _REFRESH == 0:
+            if step:
+                mixture.count(np.minimum(_magnitudes(out[step + 2 - _REFRESH:step + 2]), classes - 1))
+            mixture.refresh()
+        guess, chance = mixture.look_up(slots)
+        second, both = _shares(guess, chance)
+        rest = (1 << _TOTAL_BITS) - both
         unit = span >> _TOTAL_BITS
-        target = np.minimum(code // unit, (1 << _TOTAL_BITS) - 1)
-        magnitude = mixture.class_at(np.maximum(target - mixture.both, 0))
-        second, guessed = target < mixture.second, target < mixture.both
-        lower, width = mixture.range_of(magnitude)
-        start = np.where(second, 0, np.where(guessed, mixture.second, mixture.both + lower))
-        width = np.where(second, mixture.second, np.where(guessed, mixture.both - mixture.second, width))
+        target = np.minimum(code / unit, (1 << _TOTAL_BITS) - 1).astype(np.int32)
+        magnitude = mixture.class_at(np.maximum(target - both, 0), rest)
+        lower, width = mixture.range_of(magnitude, rest)
+        is_second, guessed = target < second, target < both
+        start = np.where(is_second, 0, np.where(guessed, second, both + lower))
+        width = np.where(is_second, second, np.where(guessed, both - second, width))
         code, span = code - start * unit, width * unit
         shift_in()
-        span = span >> np.where(guessed, 0, magnitude)
-        offset = np.where(guessed, 0, code // span)
+        bits = magnitude * ~guessed
+        span = span >> bits
+        offset = (code / span).astype(np.int64) * ~guessed
         code = code - offset * span
         shift_in()
-        ids = np.where(second, mixture.guess[0], np.where(guessed, mixture.guess[1], offset + (1 << magnitude) - 1))
-        out[step] = ids
-        mixture.learn(ids, np.minimum(_magnitudes(ids), classes - 1))
+        ids = out[step + 2]
+        ids[:] = np.where(guessed, np.where(is_second, guess[:blocks], guess[blocks:]), offset + (1 << bits) - 1)
+        twice[:blocks] = twice[blocks:] = ids
+        mixture.learn(twice)
+        slots = np.concatenate(_slots(known[step + 1], known[step + 2])) + mixture.table_base
     whole = np.zeros((blocks, size), dtype="<u4")
-    whole[:, :len(out)] = out.T
+    whole[:, :len(out) - 2] = out[2:].T
     for block in range(blocks):
         if zlib.crc32(whole[block, :min(size, count - block * size)].tobytes()) != table[block, 1]:
             raise ValueError(f"block {block} of a token-id sequence is damaged")

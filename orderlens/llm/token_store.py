@@ -9,11 +9,16 @@ tasks, ``before`` counts the ids of earlier shards of the same task.
 from __future__ import annotations
 
 import functools
+import itertools
+import json
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,37 +28,91 @@ from orderlens.llm import id_codec
 from orderlens.llm.text_bytes import slices
 from orderlens.session import new_work_dir
 
-SHARD_IDS = 1 << 21
+SHARD_IDS = 1 << 22
+
+
+#: Lower-case letters of common alphabets, which no normal form alters.
+_LETTERS = "a-z\u00df-\u00f6\u00f8-\u00ff\u0430-\u045f"
+_PLAIN = re.compile(f"[!-~{_LETTERS}]+")
+
+
+def _cutter(definition: dict) -> re.Pattern | None:
+    """How a tokenizer cuts lower-cased words of plain letters and ASCII signs before its merges; None if it may do more than cut."""
+    normal, cut = ((definition[key] or {}).get(parts, []) for key, parts in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")))
+    if ([step["type"] for step in normal] not in (["NFC", "Lowercase"], ["NFC", "Replace", "Lowercase"]) or [step["type"] for step in cut] != ["Split", "ByteLevel"]
+            or any(step["pattern"] != {"Regex": "\\s+"} for step in normal[1:-1]) or definition["truncation"] or definition["padding"]):
+        return None
+    split, levels = cut
+    pattern = split["pattern"].get("Regex", "\\p").replace("\\p{L}", _LETTERS).replace("\\p{N}", "0-9")
+    only_cuts = split["behavior"] == "Removed" and split["invert"] and not levels["add_prefix_space"] and not levels["use_regex"]
+    return re.compile(pattern) if only_cuts and "\\p" not in pattern and "(" not in pattern else None
 
 
 class WordTokenizer:
     """Token ids of texts, for tokenizers that treat white-space-separated words independently.
 
     Distinct words are tokenised once and remembered; when ``most_words`` are known, further
-    ones are tokenised again in each run of texts.
+    ones are tokenised again in each run of texts.  Where the definition only lower-cases plain
+    words and cuts them at signs, the merges run once for each distinct piece.
     """
 
     def __init__(self, definition: str, most_words: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.most_words = most_words
-        self.known: dict[bytes, int] = {}
+        self.known: dict[str, int] = {}
         self.sizes = np.zeros(0, dtype=np.int32)
         self.pool = np.zeros(0, dtype=np.int32)
-
-    def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts with ``end_id`` after each, and the number of ids per text."""
-        split = [text.split() for text in texts]
-        words = [word for text in split for word in text]
-        known = self.known
-        new = list(dict.fromkeys(word for word in words if word not in known))
-        encoded = [item.ids for item in self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)]
-        sizes = np.concatenate((self.sizes, np.array([len(ids) for ids in encoded], dtype=np.int32)))
-        pool = np.concatenate((self.pool, np.array([i for ids in encoded for i in ids], dtype=np.int32)))
+        self.pieces: dict[str, bytes] = {}
+        parts = json.loads(definition)
+        self.cutter = _cutter(parts)
+        # Words that may hold an added token are left to the tokenizer as a whole.
+        self.added = re.compile("|".join(re.escape(token["content"]) for token in parts["added_tokens"]) or "(?!)", re.IGNORECASE)
+        letters = [chr(code) for code in range(128, 0x460) if _PLAIN.fullmatch(chr(code))]
+        levels = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.levels = {ord(letter): levels.pre_tokenize_str(letter)[0][0] for letter in letters}
+
+    def _tokenise(self, words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The words in the order in which they were tokenised, the number of ids of each, and all ids."""
+        pieces, cut, plain, added, merge = self.pieces, self.cutter, _PLAIN.fullmatch, self.added.search, self.tokenizer.model.tokenize
+        done: list[str] = []
+        others: list[str] = []
+        sizes: list[int] = []
+        ids: list[bytes] = []
+        for word in words:
+            lower = word.lower()
+            if cut is None or not plain(lower) or added(word):
+                others.append(word)
+                continue
+            size = 0
+            for piece in cut.findall(lower):
+                found = pieces.get(piece)
+                if found is None:
+                    found = array("i", [token.id for token in merge(piece if piece.isascii() else piece.translate(self.levels))]).tobytes()
+                    if len(pieces) < self.most_words:
+                        pieces[piece] = found
+                ids.append(found)
+                size += len(found)
+            done.append(word)
+            sizes.append(size // 4)
+        for item in self.tokenizer.encode_batch_fast(others, add_special_tokens=False):
+            found = array("i", item.ids).tobytes()
+            sizes.append(len(found) // 4)
+            ids.append(found)
+        return done + others, np.array(sizes, dtype=np.int32), np.frombuffer(b"".join(ids), dtype=np.int32)
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, none of them null, with ``end_id`` after each, and the number of ids per text."""
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        distinct, known = words.dictionary.to_numpy(zero_copy_only=False).tolist(), self.known
+        new, new_sizes, new_ids = self._tokenise([word for word in distinct if word not in known])
+        sizes = np.concatenate((self.sizes, new_sizes))
+        pool = np.concatenate((self.pool, new_ids))
         known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
-        which = np.fromiter(map(known.__getitem__, words), dtype=np.int64, count=len(words))
+        which = np.fromiter(map(known.__getitem__, distinct), dtype=np.int64, count=len(distinct))[words.indices.to_numpy()]
         if len(known) <= self.most_words:
             self.sizes, self.pool = sizes, pool
         else:
@@ -62,7 +121,7 @@ class WordTokenizer:
         starts = np.cumsum(sizes, dtype=np.int64) - sizes
         total = np.concatenate(([0], np.cumsum(sizes[which], dtype=np.int64)))
         ids = pool[np.repeat(starts[which] - total[:-1], sizes[which]) + np.arange(total[-1])]
-        text_ends = total[np.cumsum([len(text) for text in split], dtype=np.int64)]
+        text_ends = total[split.offsets.to_numpy()[1:]]
         return np.insert(ids, text_ends, end_id), np.diff(text_ends, prepend=0) + 1
 
 
@@ -103,8 +162,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, target: str,
             return pa.RecordBatch.from_arrays(columns, names=schema.fieldNames())
 
         for batch in batches:
-            for piece in slices(batch, "text", 1 << 20):
-                ids, lengths = tokenizer.encode(piece.column(1).cast(pa.binary()).to_pylist(), end_id)
+            for piece in slices(batch, "text", 1 << 23):
+                ids, lengths = tokenizer.encode(piece.column(1), end_id)
                 held.append((piece.column(0), lengths, ids))
                 if sum(len(item[2]) for item in held) >= shard_ids:
                     yield shard()

@@ -6,6 +6,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -60,6 +61,32 @@ def test_damage_is_noticed():
         id_codec.decode(bytes(data))
 
 
+def test_coded_ids_keep_their_form():
+    ids = np.arange(9000) ** 2 % 4999 * (np.arange(9000) % 3)
+    data = id_codec.encode(ids)
+    assert (len(data), zlib.crc32(data)) == (11936, 2218814250)
+    assert (id_codec.decode(data) == ids).all()
+
+
+def test_words_of_any_signs_match_the_tokenizer():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as source:
+        words = token_store.WordTokenizer(source.read())
+    # Made-up texts of letters, signs, marks, spaces and added tokens in any order.
+    parts = [*"aZé'sSßẞİıſςÀ9²½ \t\n\x0b\x1c\x85\xa0\u3000\u0327\u0301\u212a\u212b…,.!<|>-_\x00\x7fжЙ中한ǅÿŸ", "'ll", "'RE", "<|endoftext|>", "<|ENDOFTEXT|>", " the ", "</w>"]
+    random = np.random.default_rng(5)
+    texts = ["", *("".join(random.choice(parts, size)) for size in random.integers(1, 14, 4000))]
+    ids, sizes = words.encode(pa.array(texts), 1)
+    expected = [[*words.tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == expected
+
+
+def test_words_share_the_merges_of_their_pieces():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as source:
+        words = token_store.WordTokenizer(source.read())
+    words.encode(pa.array(["Order order, ORDER. (order)", "order"]), 1)
+    assert set(words.pieces) == {"order", ",", ".", "(", ")"}
+
+
 def test_stored_tokens_match_the_tokenizer(spark, scratch):
     from tokenizers import Tokenizer
 
