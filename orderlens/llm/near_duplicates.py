@@ -119,13 +119,25 @@ def _stars(members: DataFrame, degrees: DataFrame) -> DataFrame:
     return members.join(centres, "key").where("id != centre")
 
 
-def _compare_with_centres(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _sets_of(rows: DataFrame, ids: DataFrame, length: int) -> DataFrame:
+    """``id, shingles`` of the rows ``id, text`` whose id is in the only column of ``ids``, and of few others.
+
+    A filter on ids spares all other texts, and none is shuffled.
+    """
+    wanted = rows.sparkSession.sparkContext.broadcast(hash_filter(ids.select(F.xxhash64(*ids.columns))))
+    sets = map_texts(rows.where("id is not null").withColumn("hash", F.xxhash64("id")), "text",
+                     [T.StructField("shingles", T.ArrayType(T.LongType()))], lambda: _full_set(length),
+                     choose=lambda batch: may_hold(wanted.value, batch.column(2).to_numpy())).drop("hash")
+    return materialize(sets, "shingle-sets")
+
+
+def _compare_with_centres(pairs: DataFrame, sets: DataFrame, centres: DataFrame) -> DataFrame:
     """Adds to the pairs ``n, centre_n``, the sizes of both sets, ``d``, the number of differences, and those of crowded pairs.
 
     Only ``d <= n`` differences are kept, so a long centre does not weigh on short texts.
     """
     both = (pairs.join(sets, "id").withColumnRenamed("shingles", "own")
-            .join(sets.withColumnRenamed("id", "centre"), "centre"))
+            .join(centres.withColumnRenamed("id", "centre"), "centre"))
     sizes = both.withColumns({"n": F.size("own").cast("long"), "centre_n": F.size("shingles").cast("long"), "shared": F.size(F.array_intersect("own", "shingles"))})
     d = F.col("n") + F.col("centre_n") - 2 * F.col("shared")
     differences = F.when(F.col("crowded") & (d <= F.col("n")), F.concat(F.array_except("own", "shingles"), F.array_except("shingles", "own")))
@@ -220,13 +232,9 @@ def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     members, degrees = _bucket_members(first.select(F.col("first").alias("id"), "keys"))
     stars = materialize(_stars(members, degrees), "bucket-stars")
     pairs = materialize(stars.groupBy("centre", "id").agg(F.max(F.col("size") > 2).alias("crowded")), "star-pairs")
-    # Sets are needed only for members of pairs: a filter on ids spares all other texts, and none is shuffled.
-    wanted = docs.sparkSession.sparkContext.broadcast(hash_filter(pairs.select(F.explode(F.array(F.xxhash64("id"), F.xxhash64("centre"))))))
-    sets = map_texts(rows.where("id is not null").withColumn("hash", F.xxhash64("id")), "text",
-                     [T.StructField("shingles", T.ArrayType(T.LongType()))], lambda: _full_set(shingle_words),
-                     choose=lambda batch: may_hold(wanted.value, batch.column(2).to_numpy())).drop("hash")
-    sets = materialize(sets, "shingle-sets")
-    compared = _compare_with_centres(pairs, sets)
+    # Centres are few beside their members, so their sets are kept apart: each join then shuffles only the sets that it needs.
+    sets = _sets_of(rows, pairs.select("id"), shingle_words)
+    compared = _compare_with_centres(pairs, sets, _sets_of(rows, pairs.select("centre"), shingle_words))
     links = compared.where(f"{100 + percent}L * d <= {100 - percent}L * (n + centre_n)").select(F.col("centre").alias("left"), F.col("id").alias("right"))
     more = _links_within_families(_families(stars, compared, sets, percent), links, percent)
     return sketches, materialize(links.union(more).union(equal).where("left != right"), "near-duplicate-links")

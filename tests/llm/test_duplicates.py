@@ -41,6 +41,12 @@ def test_groups_match_all_pairs(spark):
             assert (row["component_id"], row["n_shingles"]) == (smallest[row["doc_id"]], len(sets[row["doc_id"]]))
 
 
+def test_sets_are_made_for_wanted_ids_alone(spark):
+    rows = spark.createDataFrame([(i, sentence(i, 9)) for i in range(40)] + [(None, "no id at all")], "id long, text string")
+    found = near_duplicates._sets_of(rows, rows.where("id % 8 = 3").select(F.col("id").alias("centre")), 3).collect()
+    assert {row["id"]: len(row["shingles"]) for row in found} == {i: 7 for i in range(3, 40, 8)}
+
+
 def test_members_that_miss_the_centre_are_linked(spark):
     """Most pairs of these copies lie just under the threshold, so few are close to the centre of a bucket."""
     chosen, words, texts = random.Random(8), sentence(50, 100).split(), {}
