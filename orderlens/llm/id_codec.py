@@ -104,12 +104,12 @@ def _magnitudes(ids: np.ndarray) -> np.ndarray:
 
 def encode(ids: np.ndarray) -> bytes:
     """The compressed form of a sequence of ids below 2**29; :func:`decode` restores it."""
-    ids = np.asarray(ids, dtype=np.int64)
+    ids = np.asarray(ids)
     blocks = -(-len(ids) // BLOCK)
     length = min(BLOCK, len(ids))
     padded = np.zeros(blocks * BLOCK, dtype=np.int32)
     padded[:len(ids)] = ids
-    classes = int(_magnitudes(ids.max(initial=0, keepdims=True))[0]) + 1
+    classes = int(_magnitudes(ids.max(initial=0, keepdims=True).astype(np.int64))[0]) + 1
     header = MAGIC + struct.pack("<QII", len(ids), BLOCK, classes)
     if not blocks:
         return header
@@ -161,10 +161,13 @@ def encode(ids: np.ndarray) -> bytes:
     for row in range(2 * length, 2 * length + 3):
         digits[row], sent[row] = low >> 32, True
         low = (low & _LOW32) << 16
+    del steps, mixture
     flat = digits.T[sent.T]
+    del digits
     while (over := flat >> 16).any():  # a sum that outgrew its digit raises the digit before it
         flat &= 0xFFFF
         flat[:-1] += over[1:]
+    del over
     whole = padded.astype("<u4").reshape(blocks, BLOCK)
     sums = [zlib.crc32(whole[block, :min(BLOCK, len(ids) - block * BLOCK)].tobytes()) for block in range(blocks)]
     table = np.stack([sent.sum(axis=0), np.array(sums)], axis=1).astype("<u4")

@@ -6,6 +6,8 @@ find words and n-grams by array operations, and never loop over characters.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -30,6 +32,17 @@ def fold(column: Column, modulus: int) -> Column:
     return F.crc32(column.cast("string").cast("binary")) % modulus
 
 
+def give_back_memory() -> None:
+    """Return what freed arrays and strings have left in this process to the system.
+
+    Spark keeps Python workers for later tasks, also of other jobs, and counts their memory as the executor's.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, text_column: str, limit: int = SLICE_BYTES, most_texts: int | None = None) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of a batch, each of at most ``most_texts`` rows with about ``limit`` bytes of text or a single longer text."""
     index = batch.schema.get_field_index(text_column)
@@ -115,6 +128,7 @@ def map_texts(docs: DataFrame, text_column: str, fields: list[T.StructField],
             for part in slices(batch.filter(pa.array(choose(batch))) if choose else batch, text_column, most_texts=most_texts):
                 column = part.column(part.schema.get_field_index(text_column))
                 yield pa.RecordBatch.from_arrays([*[part.column(i) for i in returned], *compute(column)], names=names)
+        give_back_memory()
 
     return kept.mapInArrow(run, schema)
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.llm import id_codec
-from orderlens.llm.text_bytes import slices
+from orderlens.llm.text_bytes import give_back_memory, slices
 from orderlens.session import new_work_dir
 
 SHARD_IDS = 1 << 22
@@ -120,14 +120,17 @@ class WordTokenizer:
                 del known[word]
         starts = np.cumsum(sizes, dtype=np.int64) - sizes
         total = np.concatenate(([0], np.cumsum(sizes[which], dtype=np.int64)))
-        ids = pool[np.repeat(starts[which] - total[:-1], sizes[which]) + np.arange(total[-1])]
+        places = np.repeat(starts[which] - total[:-1], sizes[which])
+        places += np.arange(total[-1])
+        ids = pool[places]
+        del places
         text_ends = total[split.offsets.to_numpy()[1:]]
         return np.insert(ids, text_ends, end_id), np.diff(text_ends, prepend=0) + 1
 
 
 @functools.lru_cache(maxsize=1)
 def _tokenizer(definition: str) -> WordTokenizer:
-    """The tokenizer of this Python worker, whose known words serve all its tasks."""
+    """The tokenizer of this Python worker, whose known words serve all tasks that write tokens."""
     return WordTokenizer(definition)
 
 
@@ -153,24 +156,25 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, target: str,
         held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
 
         def shard() -> pa.RecordBatch:
-            ids = np.concatenate([item[2] for item in held])
+            ids = np.concatenate([item[1] for item in held])
             doc_ids = pa.concat_arrays([item[0] for item in held])
-            lengths = np.concatenate([item[1] for item in held])
+            lengths = np.concatenate([item[2] for item in held])
+            held.clear()
+            give_back_memory()
             columns = [pa.array([part], pa.int32()), pa.array([before], pa.int64()), pa.array([len(ids)], pa.int64()),
                        pa.ListArray.from_arrays(pa.array([0, len(doc_ids)], pa.int32()), doc_ids),
                        pa.array([lengths], pa.list_(pa.int64())), pa.array([id_codec.encode(ids)], pa.binary())]
             return pa.RecordBatch.from_arrays(columns, names=schema.fieldNames())
 
         for batch in batches:
-            for piece in slices(batch, "text", 1 << 23):
-                ids, lengths = tokenizer.encode(piece.column(1), end_id)
-                held.append((piece.column(0), lengths, ids))
-                if sum(len(item[2]) for item in held) >= shard_ids:
+            for piece in slices(batch, "text", 1 << 22):
+                held.append((piece.column(0), *tokenizer.encode(piece.column(1), end_id)))
+                if (count := sum(len(item[1]) for item in held)) >= shard_ids:
                     yield shard()
-                    before += sum(len(item[2]) for item in held)
-                    held.clear()
+                    before += count
         if held:
             yield shard()
+        give_back_memory()
 
     packed = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack, schema)
     packed.write.parquet(target)
@@ -190,6 +194,9 @@ def read_tokens(spark: SparkSession, source: str) -> DataFrame:
                            T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Tokens are read once all are written: this worker's words have served.
+        _tokenizer.cache_clear()
+        give_back_memory()
         for batch in batches:
             for row in range(batch.num_rows):
                 part, before, _, doc_ids, lengths, payload = (batch.column(i).slice(row, 1) for i in range(6))

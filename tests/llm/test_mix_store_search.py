@@ -3,6 +3,7 @@
 import math
 import os
 import struct
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -103,6 +104,17 @@ def test_stored_tokens_match_the_tokenizer(spark, scratch):
         start += len(ids)
 
 
+def test_coding_takes_little_memory_beside_the_ids():
+    ids = (np.arange(1 << 20) * 7919 % 49_000).astype(np.int32)
+    id_codec.encode(ids[:5000])
+    tracemalloc.start()
+    data = id_codec.encode(ids)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 36 * len(ids)
+    assert (id_codec.decode(data) == ids).all()
+
+
 def test_empty_token_store(spark, scratch):
     token_store.write_tokens(frame(spark, []), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1, f"{scratch}/ids")
     assert token_store.read_tokens(spark, f"{scratch}/ids").count() == 0
